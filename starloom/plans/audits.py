@@ -46,8 +46,8 @@ RESTATED_SALES_SQL = f"""
 WITH v AS (SELECT DISTINCT Sale_ID, updated_at, {sql.REVENUE_BIGINT} AS rev, Units_Sold FROM sale_records),
 s AS (SELECT Sale_ID, count(*) AS n_versions, min(updated_at) AS first_updated_at,
              max(updated_at) AS last_updated_at,
-             arg_min({'r': rev, 'u': Units_Sold}, updated_at) AS f,
-             arg_max({'r': rev, 'u': Units_Sold}, updated_at) AS l
+             arg_min({{'r': rev, 'u': Units_Sold}}, updated_at) AS f,
+             arg_max({{'r': rev, 'u': Units_Sold}}, updated_at) AS l
       FROM v GROUP BY Sale_ID HAVING count(*) >= 2)
 SELECT Sale_ID, n_versions, first_updated_at, last_updated_at, f.r AS first_revenue, l.r AS last_revenue,
        l.r - f.r AS revenue_change, f.u AS first_units, l.u AS last_units FROM s
