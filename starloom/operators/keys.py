@@ -49,11 +49,20 @@ def _ordered_ranges(df: DataFrame, order: Sequence[Column], n_rows: int,
 
 
 def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, base: int = 0,
-                rows_per_range: int = ROWS_PER_RANGE, n_rows: int | None = None) -> DataFrame:
+                rows_per_range: int = ROWS_PER_RANGE, n_rows: int | None = None,
+                at_most: int | None = None) -> DataFrame:
     """Add ``key`` = base + 1, base + 2, ... in ``order``, which must be total
     over the rows (for instance a unique natural key).
+
+    ``n_rows`` is the row count if known. ``at_most`` is a known upper bound
+    on it (such as the size of the batch the rows come from): when it fits
+    in one range, the rows are numbered in one sorted range without being
+    counted first.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if n_rows is None and at_most is not None and at_most <= rows_per_range:
+        one_range = df.repartition(1).sortWithinPartitions(*order_cols)
+        return one_range.withColumn(key, F.lit(base) + F.monotonically_increasing_id() + F.lit(1))
     if n_rows is None:
         n_rows = df.count()
     if n_rows == 0:

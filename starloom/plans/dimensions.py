@@ -62,8 +62,15 @@ def incoming_members(spec: DimensionSpec, silver: DataFrame, order: str = "updat
 
 
 def refresh_dimension(spec: DimensionSpec, incoming: DataFrame, current: DataFrame | None,
-                      max_key: int, rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, int]:
-    """The refreshed dimension and its new greatest key."""
+                      max_key: int, rows_per_range: int = ROWS_PER_RANGE,
+                      at_most: int | None = None) -> tuple[DataFrame, int | None]:
+    """The refreshed dimension and its new greatest key.
+
+    When ``at_most`` (an upper bound on the number of incoming members, such
+    as the batch's row count) fits in one key range, new members are not
+    counted in advance and the new greatest key is returned as None: read it
+    from the written table instead.
+    """
     if current is None:
         new = incoming
         kept = None
@@ -73,11 +80,16 @@ def refresh_dimension(spec: DimensionSpec, incoming: DataFrame, current: DataFra
         new = incoming.join(keys, spec.key_column, "left_anti")
         untouched = current.join(incoming.select(spec.key_column), spec.key_column, "left_anti")
         kept = untouched.select(*spec.columns).unionByName(existing.select(*spec.columns))
-    n_new = new.count()
-    keyed = assign_keys(new, [spec.key_column], spec.surrogate, max_key,
-                        rows_per_range=rows_per_range, n_rows=n_new)
+    if at_most is not None and at_most <= rows_per_range:
+        n_new = None
+        keyed = assign_keys(new, [spec.key_column], spec.surrogate, max_key,
+                            rows_per_range=rows_per_range, at_most=at_most)
+    else:
+        n_new = new.count()
+        keyed = assign_keys(new, [spec.key_column], spec.surrogate, max_key,
+                            rows_per_range=rows_per_range, n_rows=n_new)
     result = keyed.select(*spec.columns) if kept is None else kept.unionByName(keyed.select(*spec.columns))
-    return result, max_key + n_new
+    return result, None if n_new is None else max_key + n_new
 
 
 def build_dimension(spec: DimensionSpec, silver: DataFrame,

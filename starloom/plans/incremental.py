@@ -75,9 +75,11 @@ class WatermarkStore:
         """Append watermark rows (source, batch_id, last_value, recorded_at)."""
         rows.select(*WATERMARK_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
 
-    def advance(self, source: str, batch_id: str, batch_max):
-        """Store the greater of the current watermark and ``batch_max``."""
-        current = self.current(source)
+    def advance(self, source: str, batch_id: str, batch_max, current=...):
+        """Store the greater of the current watermark and ``batch_max``.
+        ``current`` may be passed when the caller already read it."""
+        if current is ...:
+            current = self.current(source)
         if batch_max is None:
             return current
         new = batch_max if current is None or batch_max > current else current

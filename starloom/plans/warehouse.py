@@ -43,6 +43,8 @@ from starloom.sources.tables import VersionedTable
 FACT_MEASURES = ["Revenue", "Units_Sold", "Revenue_Per_Unit_Sold"]
 FACT_KEYS = ["dim_branch_key", "dim_dealer_key", "dim_model_key", "dim_date_key"]
 FACT_COLUMNS = FACT_MEASURES + FACT_KEYS
+FACT_SCHEMA = ("Revenue bigint, Units_Sold bigint, Revenue_Per_Unit_Sold double, dim_branch_key bigint, "
+               "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, date_bucket bigint")
 SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
 
@@ -81,6 +83,15 @@ class Warehouse:
         self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales")
         self.watermarks = WatermarkStore(spark, f"{self.root}/control/watermarks")
 
+    def _watermark(self):
+        """The stored watermark, read once per warehouse object and then kept
+        in step with every advance this object makes."""
+        cached = getattr(self, "_cached_watermark", None)
+        if cached is None:
+            cached = (True, self.watermarks.current(SOURCE_NAME))
+            self._cached_watermark = cached
+        return cached[1]
+
     # -- tables ---------------------------------------------------------
     def dimension_table(self, spec: DimensionSpec) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/gold/{spec.name}", f"{self.gold_schema}.{spec.name}")
@@ -90,7 +101,7 @@ class Warehouse:
 
     def read_fact(self) -> DataFrame | None:
         path = self.fact.current_path()
-        return None if path is None else self.spark.read.parquet(path).select(*FACT_COLUMNS)
+        return None if path is None else self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
     def create_schemas(self) -> None:
         for schema in (self.silver_schema, self.gold_schema):
@@ -103,16 +114,22 @@ class Warehouse:
                                        "request a full refresh to replace it")
 
     # -- steps ----------------------------------------------------------
-    def refresh_dimensions(self, silver: DataFrame, publish: bool = True) -> dict[str, int]:
-        """Refresh every dimension from a silver batch; returns new members per dimension."""
+    def refresh_dimensions(self, silver: DataFrame, batch_rows: int | None = None,
+                           publish: bool = True) -> dict[str, int]:
+        """Refresh every dimension from a silver batch of ``batch_rows`` rows;
+        returns new members per dimension. The four refreshes are independent
+        Spark jobs and run concurrently."""
         def one(spec: DimensionSpec):
             table = self.dimension_table(spec)
             pub = table.published()
             current = table.read()
             max_key = int(pub.meta.get("max_key", 0)) if pub else 0
             result, new_max = refresh_dimension(spec, incoming_members(spec, silver), current, max_key,
-                                                self.rows_per_range)
-            version = table.write(result)
+                                                self.rows_per_range, at_most=batch_rows)
+            seen = Observation(f"{spec.name}_keys")
+            version = table.write(result.observe(seen, F.max(spec.surrogate).alias("max_key")))
+            if new_max is None:
+                new_max = max(max_key, seen.get["max_key"] or 0)
             return spec, table, version, new_max, new_max - max_key
 
         if self.parallel_dimensions:
@@ -138,12 +155,19 @@ class Warehouse:
         """Merge a batch on the four keys: its rows replace every stored row
         with the same keys (NULL equal to NULL), in the touched buckets only.
         """
-        batch = self.fact_rows(silver)
         path = self.fact.current_path()
         if path is None:
-            self.fact.write_and_publish(batch, partition_by=["date_bucket"])
+            self.fact.write_and_publish(self.fact_rows(silver), partition_by=["date_bucket"])
             return
-        touched = [r[0] for r in batch.select("date_bucket").distinct().collect()]
+        # The batch's fact rows are materialized once; the buckets they touch
+        # (at most one per date_bucket_width dates) are gathered on the way.
+        seen = Observation("fact_buckets")
+        batch = (self.fact_rows(silver).observe(seen, F.collect_set("date_bucket").alias("buckets"),
+                                                F.max(F.col("date_bucket").isNull()).alias("null_bucket"))
+                 .checkpoint(eager=True))
+        touched = list(seen.get["buckets"])
+        if seen.get["null_bucket"]:
+            touched.append(None)
         if not touched:
             return
         bucket = F.col("date_bucket")
@@ -151,12 +175,11 @@ class Warehouse:
         scope = bucket.isin(values) if values else F.lit(False)
         if None in touched:
             scope = scope | bucket.isNull()
-        stored = self.spark.read.parquet(path).where(scope)
+        stored = self.spark.read.schema(FACT_SCHEMA).parquet(path).where(scope)
         merged = replace_by_keys(stored, batch, FACT_KEYS)
-        # The merged buckets are materialized before the overwrite replaces
-        # the files they were read from.
-        staged = merged.checkpoint(eager=True)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Dynamic partition overwrite stages the new bucket files and swaps
+        # them in at commit, after the stored buckets have been read.
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_bucket").parquet(path))
         if self.fact.qualified_name and self.spark.catalog.tableExists(self.fact.qualified_name):
             self.spark.catalog.refreshTable(self.fact.qualified_name)
@@ -176,7 +199,7 @@ class Warehouse:
                 raise LoadStopped(f"stopped after {step} of batch {batch_id}")
 
         self.create_schemas()
-        stored = self.watermarks.current(SOURCE_NAME) if use_watermark else None
+        stored = self._watermark() if use_watermark else None
         if low is None:
             low = stored
         if low is not None and high <= low:
@@ -194,14 +217,15 @@ class Warehouse:
         self.silver.write_and_publish(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
         checkpoint_step("silver")
         silver = self.silver.read()
-        new_members = self.refresh_dimensions(silver)
+        new_members = self.refresh_dimensions(silver, batch_rows=metrics["rows"])
         checkpoint_step("dimensions")
         if with_fact:
             self.merge_fact(silver)
         checkpoint_step("fact")
         mark = stored
         if use_watermark:
-            mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(metrics["max_updated"]))
+            mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(metrics["max_updated"]), stored)
+            self._cached_watermark = (True, mark)
         checkpoint_step("watermark")
         return BatchResult(batch_id, metrics["rows"], mark, new_members)
 
