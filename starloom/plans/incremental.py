@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from starloom.functions import instant_of_date, utc_month_start
 from starloom.sources import storage
-from starloom.sources.files import land_bronze, read_table
+from starloom.sources.files import land_bronze, read_bronze_batch, read_table
 
 UTC = dt.timezone.utc
 
@@ -97,7 +97,7 @@ def ingest_batch(spark: SparkSession, source: DataFrame, bronze_path: str, water
     low = watermarks.current(source_name)
     batch = extract_incremental(source, column, low, high)
     land_bronze(batch, bronze_path, batch_id)
-    landed = spark.read.parquet(bronze_path).where(F.col("batch_id") == batch_id)
+    landed = read_bronze_batch(spark, bronze_path, batch_id)
     batch_max = from_micros(landed.agg(F.unix_micros(F.max(column))).first()[0])
     watermarks.advance(source_name, batch_id, batch_max)
     return landed

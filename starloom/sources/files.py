@@ -68,7 +68,16 @@ def land_bronze(df: DataFrame, path: str, batch_id: str, batch_column: str = "ba
     return out
 
 
+BRONZE_SCHEMA = T.StructType(SALE_SCHEMA.fields + [T.StructField("batch_id", T.StringType())])
+
+
+def read_bronze(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
+    """All bronze batches. The declared schema keeps batch ids as text
+    instead of letting partition discovery guess a number type."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_bronze_batch(spark: SparkSession, path: str, batch_id: str,
-                      batch_column: str = "batch_id") -> DataFrame:
+                      batch_column: str = "batch_id", schema: T.StructType = BRONZE_SCHEMA) -> DataFrame:
     """The rows of one bronze batch; the batch filter prunes to one folder."""
-    return spark.read.parquet(path).where(F.col(batch_column) == batch_id)
+    return read_bronze(spark, path, schema).where(F.col(batch_column) == batch_id)
