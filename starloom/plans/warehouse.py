@@ -21,6 +21,7 @@ overwrite), so the merge cost follows the batch, not the table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -126,7 +127,7 @@ class Warehouse:
             max_key = int(pub.meta.get("max_key", 0)) if pub else 0
             result, new_max = refresh_dimension(spec, incoming_members(spec, silver), current, max_key,
                                                 self.rows_per_range, at_most=batch_rows)
-            seen = Observation(f"{spec.name}_keys")
+            seen = Observation(f"{spec.name}_keys_{uuid.uuid4().hex}")
             version = table.write(result.observe(seen, F.max(spec.surrogate).alias("max_key")))
             if new_max is None:
                 new_max = max(max_key, seen.get["max_key"] or 0)
@@ -161,7 +162,7 @@ class Warehouse:
             return
         # The batch's fact rows are materialized once; the buckets they touch
         # (at most one per date_bucket_width dates) are gathered on the way.
-        seen = Observation("fact_buckets")
+        seen = Observation(f"fact_buckets_{uuid.uuid4().hex}")
         batch = (self.fact_rows(silver).observe(seen, F.collect_set("date_bucket").alias("buckets"),
                                                 F.max(F.col("date_bucket").isNull()).alias("null_bucket"))
                  .checkpoint(eager=True))
@@ -185,6 +186,30 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.fact.qualified_name)
 
     # -- one batch ----------------------------------------------------------
+    def land(self, rows: DataFrame, batch_id: str) -> dict:
+        """Land rows in bronze under ``batch_id``; returns their count and
+        greatest ``updated_at`` (epoch microseconds), gathered while writing."""
+        seen = Observation(f"batch_{uuid.uuid4().hex}")
+        land_bronze(rows.select(*SALE_COLUMNS).observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("updated_at")).alias("max_updated")),
+            self.bronze_path, batch_id)
+        return seen.get
+
+    def apply_landed(self, batch_id: str, batch_rows: int, with_fact: bool = True,
+                     checkpoint_step=lambda step: None) -> dict[str, int]:
+        """Silver, the four dimensions and the fact from one landed bronze
+        batch. Every step can be repeated without changing its result."""
+        self.create_schemas()
+        self.silver.write_and_publish(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
+        checkpoint_step("silver")
+        silver = self.silver.read()
+        new_members = self.refresh_dimensions(silver, batch_rows=batch_rows)
+        checkpoint_step("dimensions")
+        if with_fact:
+            self.merge_fact(silver)
+        checkpoint_step("fact")
+        return new_members
+
     def load_batch(self, source: DataFrame, batch_id: str, high: dt.datetime,
                    low: dt.datetime | None = None, use_watermark: bool = True, with_fact: bool = True,
                    stop_after: tuple[str, str] | None = None) -> BatchResult:
@@ -206,22 +231,11 @@ class Warehouse:
             return BatchResult(batch_id, 0, stored)
         self._refuse_unpublished([self.silver, self.fact] + [self.dimension_table(s) for s in self.dimensions])
         batch = extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, high)
-        seen = Observation(f"batch_{batch_id}")
-        land_bronze(batch.observe(seen, F.count(F.lit(1)).alias("rows"),
-                                  F.unix_micros(F.max("updated_at")).alias("max_updated")),
-                    self.bronze_path, batch_id)
-        metrics = seen.get
+        metrics = self.land(batch, batch_id)
         if metrics["rows"] == 0:
             return BatchResult(batch_id, 0, stored)
         checkpoint_step("bronze")
-        self.silver.write_and_publish(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
-        checkpoint_step("silver")
-        silver = self.silver.read()
-        new_members = self.refresh_dimensions(silver, batch_rows=metrics["rows"])
-        checkpoint_step("dimensions")
-        if with_fact:
-            self.merge_fact(silver)
-        checkpoint_step("fact")
+        new_members = self.apply_landed(batch_id, metrics["rows"], with_fact, checkpoint_step)
         mark = stored
         if use_watermark:
             mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(metrics["max_updated"]), stored)
