@@ -98,6 +98,15 @@ def warehouse_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_fact()
 
 
+def star_kpi_by_branch_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and revenue per unit per branch name over the star after
+    a full refresh: the fact joined to the branch dimension, so each branch
+    reports under its latest name and branches sharing a name are pooled."""
+    wh = _warehouse(spark, "star-kpi")
+    wh.full_refresh(_sales(spark, data_dir), full_refresh=True)
+    return wh.kpis(["BranchName"])
+
+
 STOP_BATCH = ("2021-12", "fact")
 
 
@@ -215,3 +224,10 @@ SELECT dimension, members, members AS key_rows, members AS distinct_keys,
        0 AS bad_keys
 FROM (UNPIVOT m ON branch, dealer, model, date INTO NAME dimension VALUE members)
 """
+
+STAR_KPI_BY_BRANCH_NAME_SQL = _dims_sql("0") + """
+SELECT kb.attr AS BranchName, count(*) AS n_rows, CAST(sum(s.rev) AS BIGINT) AS total_revenue,
+       CAST(sum(s.Units_Sold) AS BIGINT) AS total_units,
+       CASE WHEN sum(s.Units_Sold) <> 0 THEN CAST(sum(s.rev) AS DOUBLE) / sum(s.Units_Sold) END AS revenue_per_unit
+FROM s LEFT JOIN k_branch kb ON kb.nk = s.Branch_ID GROUP BY kb.attr
+"""

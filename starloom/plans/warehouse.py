@@ -29,6 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import safe_ratio
 from starloom.operators.keys import ROWS_PER_RANGE
 from starloom.operators.lookup import star_join_left
 from starloom.operators.merge import replace_by_keys
@@ -282,6 +283,23 @@ class Warehouse:
             table.publish(version, {"max_key": max_key})
         self.fact.publish(fact_version)
 
+    # -- reporting --------------------------------------------------------
+    def kpis(self, by: Sequence[str]) -> DataFrame:
+        """Revenue, units, revenue per unit and row count over the loaded
+        star, grouped by dimension attributes (for instance ``BranchName``,
+        ``Model_Category``) or natural keys. Only the dimensions that hold a
+        grouping column are joined, each on its surrogate key."""
+        out = self.read_fact()
+        for spec in STAR_DIMENSIONS:
+            wanted = [c for c in by if c in (spec.key_column, *spec.attributes)]
+            if wanted:
+                dim = self.read_dimension(spec).select(spec.surrogate, *wanted)
+                out = out.join(dim, spec.surrogate, "left")
+        agg = out.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"),
+                                   F.sum("Revenue").alias("total_revenue"),
+                                   F.sum("Units_Sold").alias("total_units"))
+        return agg.withColumn("revenue_per_unit", safe_ratio("total_revenue", "total_units"))
+
     # -- checks -----------------------------------------------------------
     def key_integrity(self, sales: DataFrame) -> list[dict]:
         """Key statistics per dimension against the natural keys in ``sales``."""

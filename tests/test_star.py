@@ -15,6 +15,7 @@ YEARLY = [
     (star.full_refresh_star, star.FULL_REFRESH_STAR_SQL),
     (star.dim_key_integrity, star.DIM_KEY_INTEGRITY_SQL),
     (star.fact_foreign_key_check, star.FACT_FOREIGN_KEY_CHECK_SQL),
+    (star.star_kpi_by_branch_name, star.STAR_KPI_BY_BRANCH_NAME_SQL),
 ]
 
 
