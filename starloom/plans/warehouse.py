@@ -5,7 +5,7 @@ Layout under one root folder::
     bronze/sale_records/batch_id=<id>/     raw batches, replaced per batch
     silver/carsales/v000001/ ...            the batch being loaded
     gold/dim_branch/v000001/ ...            four Type 1 dimensions
-    gold/factsales/v000001/date_bucket=<b>/ the fact, merged in place
+    gold/factsales/v000001/date_bucket=<b>/key_bucket=<k>/  the fact, merged in place
     control/watermarks/                     append-only watermark log
 
 One batch runs: extract by watermark, land bronze, build silver, refresh
@@ -13,9 +13,10 @@ the four dimensions, merge the fact, and advance the watermark last, so a
 stop at any step is repaired by running the batch again.
 
 Dimensions and silver are rewritten as new versions and published by a
-pointer file; the fact is partitioned by a bucket of the date key, and a
-batch rewrites only the buckets its rows fall in (dynamic partition
-overwrite), so the merge cost follows the batch, not the table.
+pointer file; the fact is partitioned by a bucket of the date key and a hash
+bucket of its four keys, and a batch rewrites only the partitions its rows
+fall in (dynamic partition overwrite), so the merge cost follows the batch,
+not the table, even when one date holds a large share of all rows.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ FACT_MEASURES = ["Revenue", "Units_Sold", "Revenue_Per_Unit_Sold"]
 FACT_KEYS = ["dim_branch_key", "dim_dealer_key", "dim_model_key", "dim_date_key"]
 FACT_COLUMNS = FACT_MEASURES + FACT_KEYS
 FACT_SCHEMA = ("Revenue bigint, Units_Sold bigint, Revenue_Per_Unit_Sold double, dim_branch_key bigint, "
-               "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, date_bucket bigint")
+               "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, date_bucket bigint, key_bucket bigint")
+FACT_PARTITIONS = ["date_bucket", "key_bucket"]
 SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
 
@@ -70,7 +72,7 @@ class BatchResult:
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, silver_schema: str = "silver",
                  gold_schema: str = "gold", dimensions: Sequence[DimensionSpec] = STAR_DIMENSIONS,
-                 date_bucket_width: int = 32, rows_per_range: int = ROWS_PER_RANGE,
+                 date_bucket_width: int = 32, key_buckets: int = 4, rows_per_range: int = ROWS_PER_RANGE,
                  parallel_dimensions: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -78,6 +80,7 @@ class Warehouse:
         self.gold_schema = gold_schema
         self.dimensions = tuple(dimensions)
         self.date_bucket_width = date_bucket_width
+        self.key_buckets = key_buckets
         self.rows_per_range = rows_per_range
         self.parallel_dimensions = parallel_dimensions
         self.bronze_path = f"{self.root}/bronze/sale_records"
@@ -150,8 +153,15 @@ class Warehouse:
         for spec in STAR_DIMENSIONS:
             dim = self.read_dimension(spec)
             dims.append((dim, spec.key_column, spec.source_key, spec.surrogate))
-        rows = star_join_left(silver, dims).select(*FACT_COLUMNS)
-        return rows.withColumn("date_bucket", F.floor(F.col("dim_date_key") / self.date_bucket_width))
+        return self._with_buckets(star_join_left(silver, dims).select(*FACT_COLUMNS))
+
+    def _with_buckets(self, fact: DataFrame) -> DataFrame:
+        """Partition columns: a bucket of consecutive date keys and a hash
+        bucket of the four keys (NULL keys hash like any value)."""
+        return fact.withColumns({
+            "date_bucket": F.floor(F.col("dim_date_key") / self.date_bucket_width),
+            "key_bucket": F.pmod(F.xxhash64(*FACT_KEYS), F.lit(self.key_buckets)),
+        })
 
     def merge_fact(self, silver: DataFrame) -> None:
         """Merge a batch on the four keys: its rows replace every stored row
@@ -159,30 +169,29 @@ class Warehouse:
         """
         path = self.fact.current_path()
         if path is None:
-            self.fact.write_and_publish(self.fact_rows(silver), partition_by=["date_bucket"])
+            self.fact.write_and_publish(self.fact_rows(silver), partition_by=FACT_PARTITIONS)
             return
-        # The batch's fact rows are materialized once; the buckets they touch
-        # (at most one per date_bucket_width dates) are gathered on the way.
+        # The batch's fact rows are materialized once; the partitions they
+        # touch (at most date buckets times key buckets) are gathered on the way.
         seen = Observation(f"fact_buckets_{uuid.uuid4().hex}")
-        batch = (self.fact_rows(silver).observe(seen, F.collect_set("date_bucket").alias("buckets"),
-                                                F.max(F.col("date_bucket").isNull()).alias("null_bucket"))
+        batch = (self.fact_rows(silver)
+                 .observe(seen, F.collect_set(F.struct(*FACT_PARTITIONS)).alias("touched"))
                  .checkpoint(eager=True))
-        touched = list(seen.get["buckets"])
-        if seen.get["null_bucket"]:
-            touched.append(None)
+        touched: dict = {}
+        for date_bucket, key_bucket in seen.get["touched"]:
+            touched.setdefault(date_bucket, []).append(key_bucket)
         if not touched:
             return
-        bucket = F.col("date_bucket")
-        values = [b for b in touched if b is not None]
-        scope = bucket.isin(values) if values else F.lit(False)
-        if None in touched:
-            scope = scope | bucket.isNull()
+        scope = F.lit(False)
+        for date_bucket, key_buckets in touched.items():
+            scope = scope | (F.col("date_bucket").eqNullSafe(F.lit(date_bucket).cast("bigint"))
+                             & F.col("key_bucket").isin(key_buckets))
         stored = self.spark.read.schema(FACT_SCHEMA).parquet(path).where(scope)
         merged = replace_by_keys(stored, batch, FACT_KEYS)
         # Dynamic partition overwrite stages the new bucket files and swaps
         # them in at commit, after the stored buckets have been read.
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date_bucket").parquet(path))
+         .partitionBy(*FACT_PARTITIONS).parquet(path))
         if self.fact.qualified_name and self.spark.catalog.tableExists(self.fact.qualified_name):
             self.spark.catalog.refreshTable(self.fact.qualified_name)
 
@@ -275,9 +284,8 @@ class Warehouse:
             written = list(pool.map(one, self.dimensions))
         dims = [(self.spark.read.parquet(t.path_of(v)), s.key_column, s.source_key, s.surrogate)
                 for s, t, v, _ in written]
-        fact = (star_join_left(silver, dims).select(*FACT_COLUMNS)
-                .withColumn("date_bucket", F.floor(F.col("dim_date_key") / self.date_bucket_width)))
-        fact_version = self.fact.write(fact, partition_by=["date_bucket"])
+        fact = self._with_buckets(star_join_left(silver, dims).select(*FACT_COLUMNS))
+        fact_version = self.fact.write(fact, partition_by=FACT_PARTITIONS)
         self.silver.publish(silver_version)
         for spec, table, version, max_key in written:
             table.publish(version, {"max_key": max_key})
