@@ -328,3 +328,24 @@ LEFT JOIN branch_master b ON b.Branch_ID = s.Branch_ID
 LEFT JOIN dealer_master d ON d.Dealer_ID = s.Dealer_ID
 LEFT JOIN car_models m ON m.Model_ID = s.Model_ID
 """
+
+
+def member_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name a branch or dealer ID has carried, with the first and last
+    update that carried it and its row count: the history a Type 1 dimension
+    overwrites, kept as an audit trail."""
+    names = _sales(spark, data_dir).select("updated_at", F.expr(
+        "stack(2, 'branch', Branch_ID, BranchName, 'dealer', Dealer_ID, DealerName) AS (dimension, natural_key, name)"))
+    return (names.where(F.col("natural_key").isNotNull() & F.col("name").isNotNull())
+            .groupBy("dimension", "natural_key", "name")
+            .agg(F.min("updated_at").alias("first_updated_at"), F.max("updated_at").alias("last_updated_at"),
+                 F.count(F.lit(1)).alias("n_rows")))
+
+
+MEMBER_NAME_HISTORY_SQL = """
+WITH n AS (SELECT 'branch' AS dimension, Branch_ID AS natural_key, BranchName AS name, updated_at FROM sale_records
+           UNION ALL SELECT 'dealer', Dealer_ID, DealerName, updated_at FROM sale_records)
+SELECT dimension, natural_key, name, min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
+       count(*) AS n_rows
+FROM n WHERE natural_key IS NOT NULL AND name IS NOT NULL GROUP BY ALL
+"""

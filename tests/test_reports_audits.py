@@ -30,6 +30,7 @@ CASES = [
     (audits.revenue_reconciliation, audits.REVENUE_RECONCILIATION_SQL),
     (audits.master_name_mismatches, audits.MASTER_NAME_MISMATCHES_SQL),
     (audits.enrich_sales_with_masters, audits.ENRICH_SALES_WITH_MASTERS_SQL),
+    (audits.member_name_history, audits.MEMBER_NAME_HISTORY_SQL),
 ]
 
 
