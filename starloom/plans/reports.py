@@ -29,11 +29,18 @@ def current_sales(sales: DataFrame, columns: Sequence[str] | None = None) -> Dat
     needed = ["Sale_ID", "updated_at", "Revenue"] + [c for c in (columns or []) if c not in
                                                       ("Sale_ID", "updated_at", "Revenue")]
     current = latest_versions(sales.select(*needed)) if columns is not None else latest_versions(sales)
+    return with_revenue(current)
+
+
+def with_revenue(current: DataFrame) -> DataFrame:
+    """A current-sales table (such as the one the landing stream maintains)
+    made ready for ``kpis``: the revenue text parsed into ``_revenue``."""
     return current.withColumn("_revenue", parse_whole_number("Revenue"))
 
 
 def kpis(current: DataFrame, by: Sequence[str | Column], ratio: bool = True) -> DataFrame:
-    """Sale count, revenue, units and (optionally) revenue per unit per group."""
+    """Sale count, revenue, units and (optionally) revenue per unit per group
+    of current sales (one row per sale, ``_revenue`` parsed)."""
     agg = current.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.sum("_revenue").alias("total_revenue"),
