@@ -2,7 +2,7 @@
 
 ``row_number()`` over a window without ``partitionBy`` moves every row into
 one task. Instead, rows are range-partitioned on the ordering columns and
-sorted within each range, the range is materialized with ``checkpoint()`` so
+sorted within each range, the range is materialized with a checkpoint so
 its boundaries cannot change between passes, and each row's number is the
 count of rows in earlier ranges plus its position in its own range. The
 only values that reach the driver are one count per range.
@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.staging import checkpoint_cached
+
 ROWS_PER_RANGE = 1_000_000
 # Copies of one row are expanded at most this many per generated row.
 EXPAND_CHUNK = 100_000
@@ -43,7 +45,7 @@ def _ordered_ranges(df: DataFrame, order: Sequence[Column], n_rows: int,
     n_ranges = max(1, math.ceil(n_rows / rows_per_range))
     if n_ranges == 1:
         return df.repartition(1).sortWithinPartitions(*order), [n_rows]
-    ranged = df.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = checkpoint_cached(df.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order))
     per_range = dict(ranged.groupBy(F.spark_partition_id().alias("p")).count().collect())
     return ranged, [per_range.get(p, 0) for p in range(ranged.rdd.getNumPartitions())]
 

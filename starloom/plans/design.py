@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions import model_name, revenue_decimal, sale_date
 from starloom.operators.keys import ROWS_PER_RANGE, assign_keys, number_rows
 from starloom.operators.lookup import star_join_inner
+from starloom.operators.staging import stage
 from starloom.plans import sql
 from starloom.plans.quality import IntegrityError, check_foreign_keys
 from starloom.sources import storage
@@ -115,7 +116,7 @@ class DesignStar:
         self.declare()
         base = self._max_key("fact_sales", "Sale_Id")
         numbered = number_rows(self.fact_rows(raw), FACT_ORDER, "Sale_Id", base, self.rows_per_range)
-        numbered = numbered.checkpoint(eager=True)
+        numbered = stage(numbered, "design-fact")
         append_rows(self.spark, self.name("fact_sales"), numbered)
         return self._max_key("fact_sales", "Sale_Id") - base
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import ROWS_PER_RANGE, assign_keys
@@ -97,3 +97,49 @@ def build_dimension(spec: DimensionSpec, silver: DataFrame,
     """A dimension built from scratch: keys 1..N in natural-key order."""
     result, _ = refresh_dimension(spec, incoming_members(spec, silver), None, 0, rows_per_range)
     return result
+
+
+def stackable(specs) -> bool:
+    """Dimensions with at most one attribute can be refreshed in one pass."""
+    return all(len(s.attributes) <= 1 for s in specs)
+
+
+def stacked_current(spec: DimensionSpec, dim: DataFrame) -> DataFrame:
+    """A dimension as (_dim, _nk, _attr, _key) rows, to stack with the others."""
+    attr = F.col(spec.attributes[0]).cast("string") if spec.attributes else F.lit(None).cast("string")
+    return dim.select(F.lit(spec.label).alias("_dim"), F.col(spec.key_column).alias("_nk"),
+                      attr.alias("_attr"), F.col(spec.surrogate).alias("_key"))
+
+
+def refresh_stacked(specs, silver: DataFrame, current: DataFrame | None, max_keys: dict[str, int],
+                    order: str = "updated_at") -> DataFrame:
+    """Refresh several single-attribute dimensions in one pass over silver.
+
+    The natural keys of all dimensions are stacked into one column, so the
+    batch is scanned and aggregated once, and joined once with the stacked
+    current dimensions. New members are numbered per dimension by a window
+    over that dimension's new members only; callers use this when the batch
+    size bounds that count. Returns (_dim, _nk, _attr, _key) rows.
+    """
+    def attr_sql(s: DimensionSpec) -> str:
+        return f"CAST(`{s.attributes[0]}` AS STRING)" if s.attributes else "CAST(NULL AS STRING)"
+
+    args = ", ".join(f"'{s.label}', `{s.source_key}`, {attr_sql(s)}" for s in specs)
+    rows = (silver.select(F.col(order), F.expr(f"stack({len(specs)}, {args}) AS (_dim, _nk, _attr)"))
+            .where(F.col("_nk").isNotNull()))
+    incoming = (rows.groupBy("_dim", "_nk").agg(F.max(F.struct(F.col(order), F.col("_attr"))).alias("_l"))
+                .select("_dim", "_nk", F.col("_l._attr").alias("_attr")))
+    on = ["_dim", "_nk"]
+    if current is None:
+        new, kept = incoming, None
+    else:
+        keys = current.select("_dim", "_nk", "_key")
+        existing = incoming.join(keys, on, "inner")
+        new = incoming.join(keys, on, "left_anti")
+        untouched = current.join(incoming.select(*on), on, "left_anti")
+        kept = untouched.select("_dim", "_nk", "_attr", "_key").unionByName(existing.select("_dim", "_nk", "_attr", "_key"))
+    base_map = F.create_map(*[x for s in specs for x in (F.lit(s.label), F.lit(max_keys.get(s.label, 0)).cast("long"))])
+    numbered = new.withColumn("_key", F.element_at(base_map, F.col("_dim"))
+                              + F.row_number().over(Window.partitionBy("_dim").orderBy("_nk")))
+    numbered = numbered.select("_dim", "_nk", "_attr", "_key")
+    return numbered if kept is None else kept.unionByName(numbered)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions import instant_of_date, utc_month_start
+from starloom.operators.staging import stage
 from starloom.sources import storage
 from starloom.sources.files import land_bronze, read_bronze_batch, read_table
 
@@ -192,7 +193,7 @@ def watermark_progression(spark: SparkSession, data_dir: str, first_run: dt.date
     """
     sales = read_table(spark, data_dir, "sale_records")
     report, _ = replay_schedule(sales, first_run, last_run)
-    report = report.checkpoint(eager=True)
+    report = stage(report, "watermark-runs")
     store = WatermarkStore(spark, storage.new_work_dir(spark, "watermarks") + "/log")
     store.record(report.where(F.col("rows_taken") > 0).select(
         F.lit("sale_records").alias("source"), F.date_format("run_month", "yyyy-MM").alias("batch_id"),
