@@ -35,22 +35,14 @@ from starloom.operators.keys import ROWS_PER_RANGE
 from starloom.operators.lookup import star_join_left
 from starloom.operators.merge import replace_by_keys
 from starloom.operators.staging import stage
-from starloom.plans.dimensions import (
-    STAR_DIMENSIONS,
-    DimensionSpec,
-    incoming_members,
-    refresh_dimension,
-    refresh_stacked,
-    stackable,
-    stacked_current,
-)
+from starloom.plans.dimensions import STAR_DIMENSIONS, DimensionSpec, incoming_members, refresh_dimension
 from starloom.plans.incremental import WatermarkStore, extract_incremental, from_micros
 from starloom.plans.quality import IntegrityError, check_foreign_keys, surrogate_key_report
 from starloom.plans.silver import build_silver
 from starloom.schema import SALE_COLUMNS
 from starloom.sources import storage
 from starloom.sources.files import land_bronze, read_bronze_batch
-from starloom.sources.tables import VersionedTable
+from starloom.sources.tables import VersionedTable, rebalanced
 
 FACT_MEASURES = ["Revenue", "Units_Sold", "Revenue_Per_Unit_Sold"]
 FACT_KEYS = ["dim_branch_key", "dim_dealer_key", "dim_model_key", "dim_date_key"]
@@ -131,14 +123,9 @@ class Warehouse:
     def refresh_dimensions(self, silver: DataFrame, batch_rows: int | None = None,
                            publish: bool = True) -> dict[str, int]:
         """Refresh every dimension from a silver batch of ``batch_rows`` rows;
-        returns new members per dimension.
-
-        When the batch is small enough for one task to number a dimension's
-        new members, all dimensions are refreshed in one pass over silver
-        and written from one checkpoint; otherwise each is refreshed on its
-        own with distributed key numbering, the four jobs running at once."""
-        if batch_rows is not None and batch_rows <= self.rows_per_range and stackable(self.dimensions):
-            return self._refresh_stacked(silver, publish)
+        returns new members per dimension. The refreshes are independent
+        Spark jobs and run at once; when the batch size bounds the number of
+        new members, they are numbered without being counted first."""
 
         def one(spec: DimensionSpec):
             table = self.dimension_table(spec)
@@ -163,35 +150,6 @@ class Warehouse:
                 table.publish(version, {"max_key": new_max})
         return {spec.label: n_new for spec, _, _, _, n_new in done}
 
-    def _refresh_stacked(self, silver: DataFrame, publish: bool) -> dict[str, int]:
-        tables = {s.label: self.dimension_table(s) for s in self.dimensions}
-        pubs = {label: t.published() for label, t in tables.items()}
-        max_keys = {label: int(p.meta.get("max_key", 0)) if p else 0 for label, p in pubs.items()}
-        currents = [stacked_current(s, tables[s.label].read()) for s in self.dimensions if pubs[s.label]]
-        current = None
-        for c in currents:
-            current = c if current is None else current.unionByName(c)
-        seen = Observation(f"dims_{uuid.uuid4().hex}")
-        staged = (refresh_stacked(self.dimensions, silver, current, max_keys)
-                  .observe(seen, *[F.max(F.when(F.col("_dim") == s.label, F.col("_key"))).alias(s.label)
-                                   for s in self.dimensions]))
-        staged = stage(staged, "dimensions")
-        new_max = {label: max(max_keys[label], seen.get[label] or 0) for label in tables}
-
-        def write(spec: DimensionSpec) -> tuple[DimensionSpec, str]:
-            cols = [F.col("_nk").alias(spec.key_column)]
-            if spec.attributes:
-                cols.append(F.col("_attr").alias(spec.attributes[0]))
-            cols.append(F.col("_key").alias(spec.surrogate))
-            return spec, tables[spec.label].write(staged.where(F.col("_dim") == spec.label).select(*cols))
-
-        with ThreadPoolExecutor(max_workers=len(self.dimensions)) as pool:
-            written = list(pool.map(write, self.dimensions))
-        if publish:
-            for spec, version in written:
-                tables[spec.label].publish(version, {"max_key": new_max[spec.label]})
-        return {label: new_max[label] - max_keys[label] for label in tables}
-
     def fact_rows(self, silver: DataFrame) -> DataFrame:
         """Silver rows with their natural keys swapped for the published surrogate keys."""
         dims = []
@@ -235,7 +193,7 @@ class Warehouse:
         merged = replace_by_keys(stored, batch, FACT_KEYS)
         # Dynamic partition overwrite stages the new bucket files and swaps
         # them in at commit, after the stored buckets have been read.
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(merged, FACT_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*FACT_PARTITIONS).parquet(path))
         if self.fact.qualified_name and self.spark.catalog.tableExists(self.fact.qualified_name):
             self.spark.catalog.refreshTable(self.fact.qualified_name)

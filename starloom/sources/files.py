@@ -61,7 +61,7 @@ def land_bronze(df: DataFrame, path: str, batch_id: str, batch_column: str = "ba
     frame that was written, with the batch id column.
     """
     out = df.withColumn(batch_column, F.lit(batch_id))
-    (out.write.mode("overwrite")
+    (out.hint("rebalance").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_column)
         .parquet(path))

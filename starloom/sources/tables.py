@@ -24,6 +24,12 @@ _VERSION = re.compile(r"^v(\d{6,})$")
 POINTER = "_current"
 
 
+def rebalanced(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """``df`` with a rebalance hint: one exchange whose partitions adaptive
+    execution coalesces to the advisory size and splits when skewed."""
+    return df.hint("rebalance", *columns)
+
+
 def register_table(spark: SparkSession, qualified_name: str, path: str) -> None:
     """Register or re-point an external Parquet table in the session catalog."""
     schema = qualified_name.split(".")[0]
@@ -79,9 +85,13 @@ class VersionedTable:
         return f"v{(max(numbers) + 1) if numbers else 1:06d}"
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as a new, unpublished version and return its name."""
+        """Write ``df`` as a new, unpublished version and return its name.
+
+        The rows are rebalanced first (by the partition columns, if any), so
+        adaptive execution sizes the output files: small tables become few
+        files and a skewed partition is split across tasks."""
         version = self.next_version()
-        writer = df.write.mode("errorifexists")
+        writer = rebalanced(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path_of(version))
