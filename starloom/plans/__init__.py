@@ -1 +1 @@
-"""Jobs: silver, star schema, design-note star, incremental loads, reports and audits."""
+"""Jobs: silver, star schema, name-keyed star, incremental loads, reports and audits."""

@@ -1,5 +1,7 @@
-"""The design note's star schema: dimensions keyed by name and by calendar
-date, and an append-only fact with an identity ``Sale_Id``.
+"""The name-keyed star schema: dimensions keyed by branch, dealer and model
+name and by calendar date, and an append-only fact with an identity
+``Sale_Id``. It suits reporting by names as they appear on sales, where the
+ID-keyed warehouse reports by current member.
 
 Tables are declared with their types before the first insert and then only
 appended to. Dimensions insert only names (or dates) not present yet,
