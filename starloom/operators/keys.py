@@ -33,6 +33,11 @@ ROWS_PER_RANGE = 1_000_000
 EXPAND_CHUNK = 100_000
 
 
+def max_key(dim: DataFrame, key: str) -> int:
+    """The greatest surrogate key in use, 0 for an empty table."""
+    return dim.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+
+
 def _offset_lookup(offsets: list[int]) -> Column:
     """The offset of the current range, from a literal array of per-range offsets."""
     return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import model_name, revenue_decimal, sale_date
-from starloom.operators.keys import ROWS_PER_RANGE, assign_keys, number_rows
+from starloom.operators.keys import ROWS_PER_RANGE, assign_keys, max_key, number_rows
 from starloom.operators.lookup import star_join_inner
 from starloom.operators.staging import stage
 from starloom.plans import sql
@@ -70,7 +70,7 @@ class DesignStar:
         return self.spark.table(self.name(table))
 
     def _max_key(self, table: str, key: str) -> int:
-        return self.table(table).agg(F.max(key)).first()[0] or 0
+        return max_key(self.table(table), key)
 
     def _insert_new(self, table: str, key: str, members: DataFrame, order: list[str | Column]) -> int:
         """Append members not yet present (matched on all member columns),

@@ -27,6 +27,7 @@ from starloom.operators.cleanse import (
     standardize_categories,
     validate_rows,
 )
+from starloom.operators.staging import stage
 from starloom.operators.versions import dedupe_exact, latest_versions
 from starloom.plans import sql
 from starloom.schema import NAME_COLUMNS, NATURAL_KEYS, SALE_COLUMNS
@@ -67,7 +68,8 @@ def cleanse_silver(sales: DataFrame, aliases: DataFrame) -> tuple[DataFrame, Dat
     standardized, and the date and revenue per unit derived.
     """
     current = latest_versions(sales)
-    annotated = validate_rows(current, sales_row_checks())
+    # Both outputs come from one validated pass, written once.
+    annotated = stage(validate_rows(current, sales_row_checks()), "validated")
     valid, rejected = split_valid(annotated)
     typed = (valid.drop("is_valid", "reasons")
              .withColumn("Revenue", parse_whole_number("Revenue"))
@@ -262,7 +264,7 @@ SELECT Sale_ID, updated_at, Revenue AS Revenue_Text, {sql.REVENUE_BIGINT} AS Rev
 def validate_sales_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row checked against the load rules. Valid rows are written on to
     silver and rejected rows, with their reasons, to a quarantine table."""
-    annotated = validate_rows(_sales(spark, data_dir), sales_row_checks())
+    annotated = stage(validate_rows(_sales(spark, data_dir), sales_row_checks()), "validated")
     valid, rejected = split_valid(annotated)
     root = storage.new_work_dir(spark, "validated")
     write_silver(build_silver(valid.drop("is_valid", "reasons")), f"{root}/carsales")

@@ -22,6 +22,11 @@ def scan_path_sql(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     return spark.sql(f"SELECT {cols} FROM parquet.`{path}`")
 
 
+def scan_table(spark: SparkSession, qualified_name: str) -> DataFrame:
+    """A table registered in the session catalog, such as ``gold.dim_branch``."""
+    return spark.table(qualified_name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
