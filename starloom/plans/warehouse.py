@@ -22,6 +22,7 @@ not the table, even when one date holds a large share of all rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -73,7 +74,8 @@ class BatchResult:
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, silver_schema: str = "silver",
                  gold_schema: str = "gold", dimensions: Sequence[DimensionSpec] = STAR_DIMENSIONS,
-                 date_bucket_width: int = 32, key_buckets: int = 4, rows_per_range: int = ROWS_PER_RANGE,
+                 date_bucket_width: int = 32, key_buckets: int | None = None,
+                 rows_per_fact_partition: int = 5_000_000, rows_per_range: int = ROWS_PER_RANGE,
                  parallel_dimensions: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -82,6 +84,7 @@ class Warehouse:
         self.dimensions = tuple(dimensions)
         self.date_bucket_width = date_bucket_width
         self.key_buckets = key_buckets
+        self.rows_per_fact_partition = rows_per_fact_partition
         self.rows_per_range = rows_per_range
         self.parallel_dimensions = parallel_dimensions
         self.bronze_path = f"{self.root}/bronze/sale_records"
@@ -150,20 +153,41 @@ class Warehouse:
                 table.publish(version, {"max_key": new_max})
         return {spec.label: n_new for spec, _, _, _, n_new in done}
 
-    def fact_rows(self, silver: DataFrame) -> DataFrame:
+    def keyed_rows(self, silver: DataFrame) -> DataFrame:
         """Silver rows with their natural keys swapped for the published surrogate keys."""
         dims = []
         for spec in STAR_DIMENSIONS:
             dim = self.read_dimension(spec)
             dims.append((dim, spec.key_column, spec.source_key, spec.surrogate))
-        return self._with_buckets(star_join_left(silver, dims).select(*FACT_COLUMNS))
-
-    def _with_buckets(self, fact: DataFrame) -> DataFrame:
+        return star_join_left(silver, dims).select(*FACT_COLUMNS)
+
+    def fact_layout(self) -> dict:
+        """The stored fact's partition layout (fixed when the table is made)."""
+        pub = self.fact.published()
+        return {"date_bucket_width": int(pub.meta["date_bucket_width"]), "key_buckets": int(pub.meta["key_buckets"])}
+
+    def choose_layout(self, rows: DataFrame) -> dict:
+        """Partition layout for a new fact table. Unless fixed by the caller,
+        the number of key buckets is chosen so that one (date bucket, key
+        bucket) partition of the first load holds about
+        ``rows_per_fact_partition`` rows: one bucket for small tables,
+        thousands for very large ones."""
+        width = self.date_bucket_width
+        if self.key_buckets is not None:
+            return {"date_bucket_width": width, "key_buckets": self.key_buckets}
+        n_rows, n_dates = rows.agg(F.count(F.lit(1)),
+                                   F.count_distinct(F.floor(F.col("dim_date_key") / width))).first()
+        per_bucket = n_rows / max(1, n_dates)
+        buckets = min(4096, max(1, math.ceil(per_bucket / self.rows_per_fact_partition)))
+        return {"date_bucket_width": width, "key_buckets": buckets}
+
+    @staticmethod
+    def with_buckets(fact: DataFrame, layout: dict) -> DataFrame:
         """Partition columns: a bucket of consecutive date keys and a hash
         bucket of the four keys (NULL keys hash like any value)."""
         return fact.withColumns({
-            "date_bucket": F.floor(F.col("dim_date_key") / self.date_bucket_width),
-            "key_bucket": F.pmod(F.xxhash64(*FACT_KEYS), F.lit(self.key_buckets)),
+            "date_bucket": F.floor(F.col("dim_date_key") / layout["date_bucket_width"]),
+            "key_bucket": F.pmod(F.xxhash64(*FACT_KEYS), F.lit(layout["key_buckets"])),
         })
 
     def merge_fact(self, silver: DataFrame) -> None:
@@ -172,12 +196,15 @@ class Warehouse:
         """
         path = self.fact.current_path()
         if path is None:
-            self.fact.write_and_publish(self.fact_rows(silver), partition_by=FACT_PARTITIONS)
+            rows = self.keyed_rows(silver)
+            layout = self.choose_layout(rows)
+            self.fact.write_and_publish(self.with_buckets(rows, layout), meta=layout, partition_by=FACT_PARTITIONS)
             return
+        layout = self.fact_layout()
         # The batch's fact rows are materialized once; the partitions they
         # touch (at most date buckets times key buckets) are gathered on the way.
         seen = Observation(f"fact_buckets_{uuid.uuid4().hex}")
-        batch = (self.fact_rows(silver)
+        batch = (self.with_buckets(self.keyed_rows(silver), layout)
                  .observe(seen, F.collect_set(F.struct(*FACT_PARTITIONS)).alias("touched")))
         batch = stage(batch, "fact-batch")
         touched: dict = {}
@@ -287,12 +314,13 @@ class Warehouse:
             written = list(pool.map(one, self.dimensions))
         dims = [(self.spark.read.parquet(t.path_of(v)), s.key_column, s.source_key, s.surrogate)
                 for s, t, v, _ in written]
-        fact = self._with_buckets(star_join_left(silver, dims).select(*FACT_COLUMNS))
-        fact_version = self.fact.write(fact, partition_by=FACT_PARTITIONS)
+        fact = star_join_left(silver, dims).select(*FACT_COLUMNS)
+        layout = self.choose_layout(fact)
+        fact_version = self.fact.write(self.with_buckets(fact, layout), partition_by=FACT_PARTITIONS)
         self.silver.publish(silver_version)
         for spec, table, version, max_key in written:
             table.publish(version, {"max_key": max_key})
-        self.fact.publish(fact_version)
+        self.fact.publish(fact_version, layout)
 
     # -- reporting --------------------------------------------------------
     def kpis(self, by: Sequence[str]) -> DataFrame:

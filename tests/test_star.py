@@ -29,3 +29,29 @@ def test_monthly_run_matches_reference_sql(spark, sf001):
     fact = star.warehouse_batch_run(spark, sf001)
     print("monthly run", time.time() - t)
     assert_same_rows(fact, duck(sf001), star.WAREHOUSE_BATCH_RUN_SQL)
+
+
+def test_fact_merge_is_right_for_any_partition_layout(spark, odd):
+    from starloom.plans.warehouse import Warehouse
+    from starloom.sources import storage
+    from starloom.sources.files import read_table
+    sales = read_table(spark, odd, "sale_records")
+    wh = Warehouse(spark, storage.new_work_dir(spark, "layout"), date_bucket_width=7, key_buckets=3)
+    wh.run(sales, star.yearly_batches(sales))
+    assert wh.fact_layout() == {"date_bucket_width": 7, "key_buckets": 3}
+    assert_same_rows(wh.read_fact(), duck(odd), star.LOAD_FACT_SALES_SQL)
+
+
+def test_layout_follows_first_load_size(spark, sf001):
+    from starloom.plans.warehouse import Warehouse
+    from starloom.sources import storage
+    from starloom.sources.files import read_table
+    sales = read_table(spark, sf001, "sale_records")
+    small = Warehouse(spark, storage.new_work_dir(spark, "auto"))
+    small.full_refresh(sales, full_refresh=True)
+    assert small.fact_layout()["key_buckets"] == 1
+    many = Warehouse(spark, storage.new_work_dir(spark, "auto"), rows_per_fact_partition=10)
+    many.full_refresh(sales, full_refresh=True)
+    assert many.fact_layout()["key_buckets"] > 1
+    assert sorted(map(tuple, many.read_fact().collect()), key=repr) == \
+        sorted(map(tuple, small.read_fact().collect()), key=repr)
