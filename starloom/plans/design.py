@@ -11,6 +11,7 @@ inner joins on name and date, so a sale missing any of them is dropped.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,15 +88,16 @@ class DesignStar:
         """Insert names and dates not present yet; returns rows inserted per table."""
         self.declare()
         rows = with_design_columns(raw)
-        out = {}
-        for dim in (DESIGN_BRANCH, DESIGN_DEALER, DESIGN_MODEL):
-            members = rows.select(dim.name).where(F.col(dim.name).isNotNull()).distinct()
-            out[dim.table] = self._insert_new(dim.table, dim.key, members, [dim.name])
+        loads = [(dim.table, dim.key, rows.select(dim.name).where(F.col(dim.name).isNotNull()).distinct(),
+                  [dim.name]) for dim in (DESIGN_BRANCH, DESIGN_DEALER, DESIGN_MODEL)]
         dates = (rows.select("Date").where(F.col("Date").isNotNull()).distinct()
                  .select("Date", F.dayofmonth("Date").alias("Day"), F.month("Date").alias("Month"),
                          F.year("Date").alias("Year")))
-        out["dim_date"] = self._insert_new("dim_date", "Date_Id", dates, ["Date"])
-        return out
+        loads.append(("dim_date", "Date_Id", dates, ["Date"]))
+        # The four tables are independent, so their loads run at once.
+        with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+            counts = list(pool.map(lambda load: self._insert_new(*load), loads))
+        return {load[0]: n for load, n in zip(loads, counts)}
 
     def fact_rows(self, raw: DataFrame) -> DataFrame:
         """Sales with the four design keys, decimal revenue and int units;
