@@ -87,6 +87,8 @@ class Warehouse:
         self.rows_per_fact_partition = rows_per_fact_partition
         self.rows_per_range = rows_per_range
         self.parallel_dimensions = parallel_dimensions
+        self._in_run = False
+        self._schemas_made = False
         self.bronze_path = f"{self.root}/bronze/sale_records"
         self.silver = VersionedTable(spark, f"{self.root}/silver/carsales", f"{silver_schema}.carsales")
         self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales")
@@ -113,8 +115,11 @@ class Warehouse:
         return None if path is None else self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
 
     def create_schemas(self) -> None:
+        if self._schemas_made:
+            return
         for schema in (self.silver_schema, self.gold_schema):
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        self._schemas_made = True
 
     def _refuse_unpublished(self, tables: Iterable[VersionedTable]) -> None:
         for t in tables:
@@ -150,7 +155,7 @@ class Warehouse:
             done = [one(spec) for spec in self.dimensions]
         if publish:
             for spec, table, version, new_max, _ in done:
-                table.publish(version, {"max_key": new_max})
+                table.publish(version, {"max_key": new_max}, register=not self._in_run)
         return {spec.label: n_new for spec, _, _, _, n_new in done}
 
     def keyed_rows(self, silver: DataFrame) -> DataFrame:
@@ -198,7 +203,8 @@ class Warehouse:
         if path is None:
             rows = self.keyed_rows(silver)
             layout = self.choose_layout(rows)
-            self.fact.write_and_publish(self.with_buckets(rows, layout), meta=layout, partition_by=FACT_PARTITIONS)
+            version = self.fact.write(self.with_buckets(rows, layout), partition_by=FACT_PARTITIONS)
+            self.fact.publish(version, layout, register=not self._in_run)
             return
         layout = self.fact_layout()
         # The batch's fact rows are materialized once; the partitions they
@@ -222,8 +228,8 @@ class Warehouse:
         # them in at commit, after the stored buckets have been read.
         (rebalanced(merged, FACT_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*FACT_PARTITIONS).parquet(path))
-        if self.fact.qualified_name and self.spark.catalog.tableExists(self.fact.qualified_name):
-            self.spark.catalog.refreshTable(self.fact.qualified_name)
+        if not self._in_run:
+            self.fact.register()
 
     # -- one batch ----------------------------------------------------------
     def land(self, rows: DataFrame, batch_id: str) -> dict:
@@ -240,7 +246,8 @@ class Warehouse:
         """Silver, the four dimensions and the fact from one landed bronze
         batch. Every step can be repeated without changing its result."""
         self.create_schemas()
-        self.silver.write_and_publish(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
+        silver_version = self.silver.write(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
+        self.silver.publish(silver_version, register=not self._in_run)
         checkpoint_step("silver")
         silver = self.silver.read()
         new_members = self.refresh_dimensions(silver, batch_rows=batch_rows)
@@ -285,9 +292,23 @@ class Warehouse:
 
     def run(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]], with_fact: bool = True,
             stop_after: tuple[str, str] | None = None) -> list[BatchResult]:
-        """Load batches in order, each bounded above by its ``high`` instant."""
-        return [self.load_batch(source, batch_id, high, with_fact=with_fact, stop_after=stop_after)
-                for batch_id, high in batches]
+        """Load batches in order, each bounded above by its ``high`` instant.
+
+        Every batch publishes its tables; the session catalog is re-pointed
+        once at the end, also when the run stops early."""
+        self._in_run = True
+        try:
+            return [self.load_batch(source, batch_id, high, with_fact=with_fact, stop_after=stop_after)
+                    for batch_id, high in batches]
+        finally:
+            self._in_run = False
+            self.register_tables()
+
+    def register_tables(self) -> None:
+        """Point the session catalog at the published version of every table."""
+        self.create_schemas()
+        for table in [self.silver, self.fact] + [self.dimension_table(s) for s in self.dimensions]:
+            table.register()
 
     # -- full refresh ---------------------------------------------------------
     def full_refresh(self, source: DataFrame, full_refresh: bool = False, batch_id: str = "full") -> None:

@@ -36,9 +36,13 @@ def register_table(spark: SparkSession, qualified_name: str, path: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
     if spark.catalog.tableExists(qualified_name):
         spark.sql(f"ALTER TABLE {qualified_name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(qualified_name)
     else:
         spark.sql(f"CREATE TABLE {qualified_name} USING parquet LOCATION '{path}'")
+    # A partitioned table keeps its partition list in the catalog, so the
+    # folders present now are added to it.
+    if any(c.isPartition for c in spark.catalog.listColumns(qualified_name)):
+        spark.sql(f"ALTER TABLE {qualified_name} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(qualified_name)
 
 
 @dataclass
@@ -97,11 +101,20 @@ class VersionedTable:
         writer.parquet(self.path_of(version))
         return version
 
-    def publish(self, version: str, meta: dict | None = None) -> None:
+    def publish(self, version: str, meta: dict | None = None, register: bool = True) -> None:
+        """Point readers at ``version``. The pointer file is what readers
+        follow; ``register=False`` leaves re-pointing the session catalog to
+        ``register()``, for loops that publish many versions in a row."""
         storage.write_text(self.spark, f"{self.location}/{POINTER}",
                            json.dumps({"version": version, "meta": meta or {}}))
-        if self.qualified_name:
-            register_table(self.spark, self.qualified_name, self.path_of(version))
+        if register:
+            self.register()
+
+    def register(self) -> None:
+        """Register the published version in the session catalog."""
+        path = self.current_path()
+        if self.qualified_name and path:
+            register_table(self.spark, self.qualified_name, path)
 
     def write_and_publish(self, df: DataFrame, meta: dict | None = None,
                           partition_by: Sequence[str] = ()) -> str:

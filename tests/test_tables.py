@@ -44,6 +44,7 @@ def test_gold_tables_are_registered_in_the_catalog(spark, sf001):
         assert spark.catalog.tableExists(f"gold_catalog_test.{name}")
     assert spark.table("gold_catalog_test.dim_branch").count() == \
         sales.select("Branch_ID").where(F.col("Branch_ID").isNotNull()).distinct().count()
+    assert spark.table("gold_catalog_test.factsales").count() == sales.count()
 
 
 def test_declared_table_keeps_types_on_append(spark):
@@ -52,3 +53,12 @@ def test_declared_table_keeps_types_on_append(spark):
     append_rows(spark, "declared_test.t", spark.createDataFrame([("a", 1)], "name string, k int"))
     assert spark.table("declared_test.t").schema.simpleString() == "struct<k:bigint,name:string>"
     assert [tuple(r) for r in spark.table("declared_test.t").collect()] == [(1, "a")]
+
+
+def test_catalog_follows_a_batch_run(spark, sf001):
+    from starloom.plans import star
+    sales = read_table(spark, sf001, "sale_records")
+    wh = Warehouse(spark, storage.new_work_dir(spark, "catalog-run"), gold_schema="gold_run_test")
+    wh.run(sales, star.yearly_batches(sales)[:2])
+    assert spark.table("gold_run_test.factsales").count() == wh.read_fact().count()
+    assert spark.table("gold_run_test.dim_dealer").count() == wh.read_dimension(wh.dimensions[1]).count()
