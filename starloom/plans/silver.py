@@ -35,9 +35,6 @@ from starloom.sources import storage
 from starloom.sources.files import overwrite_parquet, read_table
 from starloom.sources.tables import VersionedTable
 
-SILVER_EXTRA = ["Model_Category", "Model_Name", "Revenue_Per_Unit_Sold"]
-
-
 def build_silver(bronze: DataFrame) -> DataFrame:
     """Rows unchanged except ``Revenue`` (text to bigint, NULL if malformed),
     plus model category, model name and revenue per unit.

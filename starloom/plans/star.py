@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.plans.dimensions import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, STAR_DIMENSIONS, DimensionSpec
 from starloom.plans.incremental import month_end_schedule, updated_range, year_end_schedule

@@ -266,6 +266,9 @@ class Warehouse:
         changes no table. ``stop_after=(batch_id, step)`` raises
         ``LoadStopped`` after that step, to exercise recovery.
         """
+        if stop_after is not None and stop_after[1] not in STEPS:
+            raise ValueError(f"unknown step {stop_after[1]!r}; steps are {STEPS}")
+
         def checkpoint_step(step: str) -> None:
             if stop_after == (batch_id, step):
                 raise LoadStopped(f"stopped after {step} of batch {batch_id}")

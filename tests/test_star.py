@@ -1,7 +1,6 @@
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.plans import star
 from tests.helpers import assert_same_rows, duck
