@@ -349,3 +349,30 @@ SELECT dimension, natural_key, name, min(updated_at) AS first_updated_at, max(up
        count(*) AS n_rows
 FROM n WHERE natural_key IS NOT NULL AND name IS NOT NULL GROUP BY ALL
 """
+
+
+def restatement_rate_by_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer of each sale's latest version: how many sales the source
+    restated (two or more versions), their share, and the mean change of
+    revenue from the first to the latest version of a restated sale."""
+    sales = _sales(spark, data_dir).select("Sale_ID", "updated_at", "Revenue", "Dealer_ID")
+    summary = version_summary(sales, carry=["Revenue", "Dealer_ID"])
+    change = parse_whole_number("last_Revenue") - parse_whole_number("first_Revenue")
+    restated = F.col("n_versions") >= 2
+    per_dealer = summary.groupBy(F.col("last_Dealer_ID").alias("Dealer_ID")).agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.sum(F.when(restated, 1).otherwise(0)).cast("long").alias("n_restated"),
+        F.avg(F.when(restated, change)).alias("mean_revenue_change"))
+    return per_dealer.withColumn("restated_share", F.col("n_restated") / F.col("n_sales")).select(
+        "Dealer_ID", "n_sales", "n_restated", "restated_share", "mean_revenue_change")
+
+
+RESTATEMENT_RATE_BY_DEALER_SQL = f"""
+WITH v AS (SELECT DISTINCT Sale_ID, updated_at, {sql.REVENUE_BIGINT} AS rev, Dealer_ID FROM sale_records),
+s AS (SELECT Sale_ID, count(*) AS n_versions, arg_min({{'r': rev}}, updated_at).r AS first_rev,
+             arg_max({{'r': rev, 'd': Dealer_ID}}, updated_at) AS l FROM v GROUP BY Sale_ID)
+SELECT l.d AS Dealer_ID, count(*) AS n_sales, CAST(count_if(n_versions >= 2) AS BIGINT) AS n_restated,
+       count_if(n_versions >= 2) / count(*) AS restated_share,
+       avg(CASE WHEN n_versions >= 2 THEN l.r - first_rev END) AS mean_revenue_change
+FROM s GROUP BY l.d
+"""

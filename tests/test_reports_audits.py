@@ -31,6 +31,7 @@ CASES = [
     (audits.master_name_mismatches, audits.MASTER_NAME_MISMATCHES_SQL),
     (audits.enrich_sales_with_masters, audits.ENRICH_SALES_WITH_MASTERS_SQL),
     (audits.member_name_history, audits.MEMBER_NAME_HISTORY_SQL),
+    (audits.restatement_rate_by_dealer, audits.RESTATEMENT_RATE_BY_DEALER_SQL),
 ]
 
 
