@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions import instant_of_date, utc_month_start
+from starloom.functions import instant_of_date, utc_date, utc_month_start
 from starloom.operators.staging import stage
 from starloom.sources import storage
 from starloom.sources.files import land_bronze, read_bronze_batch, read_table
@@ -261,3 +261,26 @@ INGEST_SALES_BATCH_SQL = """
 SELECT *, '2021' AS batch_id FROM sale_records
 WHERE updated_at > TIMESTAMPTZ '2021-01-01 00:00:00+00' AND updated_at <= TIMESTAMPTZ '2022-01-01 00:00:00+00'
 """
+
+
+def late_arrival_lag_profile(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """How late rows land, per UTC month of ``landed_at``: row count, rows
+    landing more than a day after their update, the greatest lag, and the
+    estimated median and 99th percentile lag in seconds. The 99th percentile
+    sizes the overlap a watermark run should re-read to stop missing rows.
+
+    Percentiles come from mergeable sketches (rank error about
+    1/``accuracy`` of the month's rows), so a month with a huge number of
+    rows is not collected into one task."""
+    sales = read_table(spark, data_dir, "sale_records")
+    lag = F.floor((F.unix_micros("landed_at") - F.unix_micros("updated_at")) / F.lit(1_000_000)).cast("long")
+    rows = sales.select(F.format_string("%04d-%02d", F.year(utc_date("landed_at")),
+                                        F.month(utc_date("landed_at"))).alias("landed_month"),
+                        lag.alias("lag"))
+    profile = rows.groupBy("landed_month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(F.when(F.col("lag") > 86_400, 1).otherwise(0)).cast("long").alias("n_over_one_day"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.percentile_approx("lag", [0.5, 0.99], accuracy).alias("_q"))
+    return profile.select("landed_month", "n_rows", "n_over_one_day", "max_lag_seconds",
+                          F.col("_q")[0].alias("p50_lag_seconds"), F.col("_q")[1].alias("p99_lag_seconds"))

@@ -51,3 +51,21 @@ def test_rerun_of_a_batch_replaces_only_its_partition(spark, sf001):
     bronze = read_bronze(spark, path)
     assert bronze.where(F.col("batch_id") == "2020").count() == sales.where(F.col("Year") == 2020).count()
     assert bronze.where(F.col("batch_id") == "2019").count() == sales.where(F.col("Year") == 2019).count()
+
+
+def test_lag_profile_against_exact_values(spark, odd):
+    import math
+    got = {r.landed_month: r for r in incremental.late_arrival_lag_profile(spark, odd).collect()}
+    months = duck(odd).execute("""
+        SELECT strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m') AS m,
+               list(CAST(floor((epoch_us(landed_at) - epoch_us(updated_at)) / 1000000) AS BIGINT)) AS lags
+        FROM sale_records GROUP BY 1""").fetchall()
+    assert set(got) == {m for m, _ in months}
+    for m, lags in months:
+        lags = sorted(lags)
+        r = got[m]
+        assert r.n_rows == len(lags) and r.max_lag_seconds == lags[-1]
+        assert r.n_over_one_day == sum(1 for x in lags if x > 86_400)
+        for q, est in ((0.5, r.p50_lag_seconds), (0.99, r.p99_lag_seconds)):
+            ranks = [i + 1 for i, x in enumerate(lags) if x == est]
+            assert ranks and min(abs(k - math.ceil(q * len(lags))) for k in ranks) <= max(1, 0.01 * len(lags))
