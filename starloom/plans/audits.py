@@ -17,6 +17,7 @@ from starloom.functions import (
     normalize_name,
     parse_whole_number,
     sale_date,
+    utc_date,
     utc_month_start,
 )
 from starloom.operators.lookup import enrich_join
@@ -376,3 +377,26 @@ SELECT l.d AS Dealer_ID, count(*) AS n_sales, CAST(count_if(n_versions >= 2) AS
        avg(CASE WHEN n_versions >= 2 THEN l.r - first_rev END) AS mean_revenue_change
 FROM s GROUP BY l.d
 """
+
+
+def dimension_growth_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New branches per sales region and UTC quarter of their first sale
+    update: how fast the branch dimension grows where. Regions come from the
+    branch master; a branch without one counts under a NULL region."""
+    first = (_sales(spark, data_dir).where(F.col("Branch_ID").isNotNull())
+             .groupBy("Branch_ID").agg(F.min("updated_at").alias("first_seen")))
+    regions = read_table(spark, data_dir, "branch_master").select(F.col("Branch_ID").alias("_b"), "Region")
+    joined = first.join(regions, first["Branch_ID"] == regions["_b"], "left")
+    day = utc_date("first_seen")
+    quarter = F.format_string("%04d-Q%d", F.year(day), F.quarter(day))
+    return joined.groupBy("Region", quarter.alias("first_quarter")).agg(F.count(F.lit(1)).alias("new_branches"))
+
+
+DIMENSION_GROWTH_BY_REGION_SQL = """
+WITH f AS (SELECT Branch_ID, min(updated_at) AS first_seen FROM sale_records
+           WHERE Branch_ID IS NOT NULL GROUP BY Branch_ID)
+SELECT b.Region, strftime(f.first_seen AT TIME ZONE 'UTC', '%Y') || '-Q'
+         || CAST(quarter(f.first_seen AT TIME ZONE 'UTC') AS VARCHAR) AS first_quarter,
+       count(*) AS new_branches
+FROM f LEFT JOIN branch_master b ON b.Branch_ID = f.Branch_ID GROUP BY ALL
+"""

@@ -32,6 +32,7 @@ CASES = [
     (audits.enrich_sales_with_masters, audits.ENRICH_SALES_WITH_MASTERS_SQL),
     (audits.member_name_history, audits.MEMBER_NAME_HISTORY_SQL),
     (audits.restatement_rate_by_dealer, audits.RESTATEMENT_RATE_BY_DEALER_SQL),
+    (audits.dimension_growth_by_region, audits.DIMENSION_GROWTH_BY_REGION_SQL),
 ]
 
 
