@@ -30,6 +30,7 @@ from starloom.sources.tables import append_rows, declare_table
 
 @dataclass(frozen=True)
 class NameDimension:
+    """A dimension keyed by a name column, with a bigint surrogate key."""
     table: str
     key: str
     name: str
@@ -51,6 +52,9 @@ def with_design_columns(raw: DataFrame) -> DataFrame:
 
 
 class DesignStar:
+    """The name-keyed star under one folder, its tables declared in
+    ``schema`` of the session catalog: ``dim_branch``, ``dim_dealer``,
+    ``dim_car_model``, ``dim_date`` and the append-only ``fact_sales``."""
     def __init__(self, spark: SparkSession, root: str, schema: str = "design",
                  rows_per_range: int = ROWS_PER_RANGE):
         self.spark = spark

@@ -26,6 +26,7 @@ from starloom.operators.keys import ROWS_PER_RANGE, assign_keys
 
 @dataclass(frozen=True)
 class DimensionSpec:
+    """How one Type 1 dimension is built from silver."""
     name: str                      # table name, e.g. "dim_branch"
     source_key: str                # natural key column in silver
     key_column: str                # natural key column in the dimension

@@ -65,6 +65,8 @@ class FirstLoadRefused(RuntimeError):
 
 @dataclass
 class BatchResult:
+    """What one batch did: rows landed, the watermark after it, and new
+    members per dimension."""
     batch_id: str
     rows: int
     watermark: dt.datetime | None
@@ -72,6 +74,12 @@ class BatchResult:
 
 
 class Warehouse:
+    """Bronze, silver and the gold star of one warehouse under ``root``.
+
+    ``load_batch`` and ``run`` load watermark batches, ``land`` and
+    ``apply_landed`` serve micro-batches, ``full_refresh`` rebuilds from a
+    whole history; ``read_dimension``, ``read_fact`` and ``kpis`` read the
+    published tables, and the ``verify_*`` checks fail on broken keys."""
     def __init__(self, spark: SparkSession, root: str, silver_schema: str = "silver",
                  gold_schema: str = "gold", dimensions: Sequence[DimensionSpec] = STAR_DIMENSIONS,
                  date_bucket_width: int = 32, key_buckets: int | None = None,

@@ -47,6 +47,7 @@ def register_table(spark: SparkSession, qualified_name: str, path: str) -> None:
 
 @dataclass
 class Published:
+    """The published version of a table and the metadata stored with it."""
     version: str
     meta: dict
 
