@@ -39,7 +39,7 @@ PLACEHOLDERS = ("", "<number>", "<unit>", "<name>")
 #: takes 1 MB whatever the questions; more of them only let more windows through
 #: to the exact join.
 FILTER_BITS = 23
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 _NUMBER = regex.compile(r"[$€£]?[+-]?\d[\d.,:/]*(%|\p{L}{0,3})")
 _EDGES = ".,;:!?\"'()[]{}«»„“”¿¡"

@@ -22,7 +22,7 @@ def raw(texts: pa.Array) -> Iterator[bytes | None]:
 
 
 #: Chunks that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class ChunkEncoder:
