@@ -174,7 +174,7 @@ class Trainer:
 
     def __init__(self, rows: np.ndarray, class_counts: np.ndarray):
         self.model = LogBilinear(rows.copy())
-        self.squares = np.full_like(rows, 1e-2)
+        self.squares = np.full_like(rows, 1e-6)
         self.noise = _frequencies(class_counts)
         self.log_noise = np.log(NOISE * self.noise).astype(np.float32)
         self.random = np.random.default_rng(1)

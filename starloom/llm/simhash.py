@@ -102,16 +102,14 @@ class _Ring:
             F.bit_count(difference.bitwiseAND(self.mask_of(start, length))) <= length * self.distance // self.segments
             for length in range(3, self.segments + 1)))
 
-    def flips(self) -> Column:
+    def flips(self) -> list[tuple[int, int, int]]:
         """For each start, the changes of up to half the distance (rounded up)
-        outside its first two segments: ``bits`` to flip and their ``number``."""
-        def of(start: int) -> Column:
-            free = [1 << i for i in range(BITS) if not self.mask(start, 2) >> i & 1]
-            changes = [c for n in range((self.distance + 1) // 2 + 1) for c in combinations(free, n)]
-            return F.array(*(F.struct(F.lit(_signed(sum(c))).alias("bits"), F.lit(len(c)).alias("number"))
-                             for c in changes))
-
-        return F.array(*(of(s) for s in range(self.segments)))
+        outside its first two segments: (start, bits to flip, their number)."""
+        return [(start, _signed(sum(changed)), number)
+                for start in range(self.segments)
+                for free in [[1 << i for i in range(BITS) if not self.mask(start, 2) >> i & 1]]
+                for number in range((self.distance + 1) // 2 + 1)
+                for changed in combinations(free, number)]
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -139,10 +137,10 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
                       & ring.chain_holds(F.col("l.bits").bitwiseXOR(F.col("r.bits")), F.col("l.start"))
                       ).select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b"))
 
-    near = (buckets.where(F.col("members") >= CROWDED)
-            .select("start", "bits", F.explode(ring.flips()[F.col("start")]).alias("flip"))
-            .select("start", "bits", F.col("bits").bitwiseXOR(F.col("flip.bits")).alias("point"),
-                    (F.col("flip.number") <= max_distance // 2).alias("close")))
+    flips = fingerprints.sparkSession.createDataFrame(ring.flips(), "start int, flip long, number int")
+    near = (buckets.where(F.col("members") >= CROWDED).join(F.broadcast(flips), "start")
+            .select("start", "bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("point"),
+                    (F.col("number") <= max_distance // 2).alias("close")))
     centres = (near.groupBy("start", "point")
                .agg(F.min(F.when(F.col("close"), F.col("bits"))).alias("centre"), F.count("*").alias("members"))
                .where("members > 1 AND centre IS NOT NULL"))
