@@ -72,6 +72,16 @@ class WatermarkStore:
         micros = log.where(F.col("source") == source).agg(F.unix_micros(F.max("last_value"))).first()[0]
         return from_micros(micros)
 
+    def log(self, source: str) -> list[tuple[str, dt.datetime]]:
+        """(batch id, watermark after it) of a source's batches in the order
+        they were recorded: one short entry per batch."""
+        history = self.history()
+        if history is None:
+            return []
+        rows = (history.where(F.col("source") == source).orderBy("recorded_at", "last_value")
+                .select("batch_id", F.unix_micros("last_value")).collect())
+        return [(batch_id, from_micros(micros)) for batch_id, micros in rows]
+
     def record(self, rows: DataFrame) -> None:
         """Append watermark rows (source, batch_id, last_value, recorded_at)."""
         rows.select(*WATERMARK_SCHEMA.fieldNames()).write.mode("append").parquet(self.path)
@@ -90,12 +100,22 @@ class WatermarkStore:
         return new
 
 
+def batch_low(log: list[tuple[str, dt.datetime]], batch_id: str) -> dt.datetime | None:
+    """The watermark a batch starts above. A batch in the log starts where it
+    did the first time, so that a rerun finds all its rows again; a new one
+    starts at the current watermark."""
+    known = [batch for batch, _ in log]
+    before = log[:known.index(batch_id)] if batch_id in known else log
+    return max((mark for _, mark in before), default=None)
+
+
 def ingest_batch(spark: SparkSession, source: DataFrame, bronze_path: str, watermarks: WatermarkStore,
                  source_name: str, batch_id: str, high, column: str = "updated_at") -> DataFrame:
     """Extract one batch by the stored watermark, land it in bronze under
     ``batch_id`` (replacing only that batch) and advance the watermark after
-    the batch is stored. Returns the landed batch as read from bronze."""
-    low = watermarks.current(source_name)
+    the batch is stored. A rerun takes the batch's own range again, with rows
+    that have arrived in it since. Returns the landed batch as read from bronze."""
+    low = batch_low(watermarks.log(source_name), batch_id)
     batch = extract_incremental(source, column, low, high)
     land_bronze(batch, bronze_path, batch_id)
     landed = read_bronze_batch(spark, bronze_path, batch_id)

@@ -37,7 +37,7 @@ from starloom.operators.lookup import star_join_left
 from starloom.operators.merge import replace_by_keys
 from starloom.operators.staging import stage
 from starloom.plans.dimensions import STAR_DIMENSIONS, DimensionSpec, incoming_members, refresh_dimension
-from starloom.plans.incremental import WatermarkStore, extract_incremental, from_micros
+from starloom.plans.incremental import WatermarkStore, batch_low, extract_incremental, from_micros
 from starloom.plans.quality import IntegrityError, check_foreign_keys, surrogate_key_report
 from starloom.plans.silver import build_silver
 from starloom.schema import SALE_COLUMNS
@@ -97,19 +97,18 @@ class Warehouse:
         self.parallel_dimensions = parallel_dimensions
         self._in_run = False
         self._schemas_made = False
+        self._cached_log: list[tuple[str, dt.datetime]] | None = None
         self.bronze_path = f"{self.root}/bronze/sale_records"
         self.silver = VersionedTable(spark, f"{self.root}/silver/carsales", f"{silver_schema}.carsales")
         self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales")
         self.watermarks = WatermarkStore(spark, f"{self.root}/control/watermarks")
 
-    def _watermark(self):
-        """The stored watermark, read once per warehouse object and then kept
-        in step with every advance this object makes."""
-        cached = getattr(self, "_cached_watermark", None)
-        if cached is None:
-            cached = (True, self.watermarks.current(SOURCE_NAME))
-            self._cached_watermark = cached
-        return cached[1]
+    def _log(self) -> list[tuple[str, dt.datetime]]:
+        """The watermark log, read once per warehouse object and then kept in
+        step with every advance this object makes."""
+        if self._cached_log is None:
+            self._cached_log = self.watermarks.log(SOURCE_NAME)
+        return self._cached_log
 
     # -- tables ---------------------------------------------------------
     def dimension_table(self, spec: DimensionSpec) -> VersionedTable:
@@ -191,7 +190,7 @@ class Warehouse:
         n_rows, n_dates = rows.agg(F.count(F.lit(1)),
                                    F.count_distinct(F.floor(F.col("dim_date_key") / width))).first()
         per_bucket = n_rows / max(1, n_dates)
-        buckets = min(4096, max(1, math.ceil(per_bucket / self.rows_per_fact_partition)))
+        buckets = max(1, math.ceil(per_bucket / self.rows_per_fact_partition))
         return {"date_bucket_width": width, "key_buckets": buckets}
 
     @staticmethod
@@ -270,8 +269,9 @@ class Warehouse:
                    stop_after: tuple[str, str] | None = None) -> BatchResult:
         """Load the rows of ``source`` with ``low < updated_at <= high``.
 
-        ``low`` defaults to the stored watermark. A batch with no rows
-        changes no table. ``stop_after=(batch_id, step)`` raises
+        ``low`` defaults to the stored watermark, or for a batch loaded before
+        to where it started then, so that a rerun keeps all its rows. A batch
+        with no rows changes no table. ``stop_after=(batch_id, step)`` raises
         ``LoadStopped`` after that step, to exercise recovery.
         """
         if stop_after is not None and stop_after[1] not in STEPS:
@@ -282,9 +282,10 @@ class Warehouse:
                 raise LoadStopped(f"stopped after {step} of batch {batch_id}")
 
         self.create_schemas()
-        stored = self._watermark() if use_watermark else None
+        log = self._log() if use_watermark else []
+        stored = max((mark for _, mark in log), default=None)
         if low is None:
-            low = stored
+            low = batch_low(log, batch_id)
         if low is not None and high <= low:
             return BatchResult(batch_id, 0, stored)
         self._refuse_unpublished([self.silver, self.fact] + [self.dimension_table(s) for s in self.dimensions])
@@ -297,19 +298,22 @@ class Warehouse:
         mark = stored
         if use_watermark:
             mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(metrics["max_updated"]), stored)
-            self._cached_watermark = (True, mark)
+            log.append((batch_id, mark))
         checkpoint_step("watermark")
         return BatchResult(batch_id, metrics["rows"], mark, new_members)
 
     def run(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]], with_fact: bool = True,
             stop_after: tuple[str, str] | None = None) -> list[BatchResult]:
         """Load batches in order, each bounded above by its ``high`` instant.
+        Batches that the watermark log has are done and are passed over.
 
         Every batch publishes its tables; the session catalog is re-pointed
         once at the end, also when the run stops early."""
         self._in_run = True
         try:
-            return [self.load_batch(source, batch_id, high, with_fact=with_fact, stop_after=stop_after)
+            done = dict(self._log())
+            return [BatchResult(batch_id, 0, done[batch_id]) if batch_id in done else
+                    self.load_batch(source, batch_id, high, with_fact=with_fact, stop_after=stop_after)
                     for batch_id, high in batches]
         finally:
             self._in_run = False

@@ -22,6 +22,8 @@ from starloom.sources import storage
 
 _VERSION = re.compile(r"^v(\d{6,})$")
 POINTER = "_current"
+#: Says that the versions beside it were written by this class.
+MARKER = "_versions"
 
 
 def rebalanced(df: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +84,10 @@ class VersionedTable:
         return None if path is None else self.spark.read.parquet(path)
 
     def has_unpublished_data(self) -> bool:
-        return storage.has_data(self.spark, self.location) and not self.exists()
+        """True for data from elsewhere. A version left by a load that stopped
+        before it was published does not count; the next write goes beside it."""
+        return (storage.has_data(self.spark, self.location) and not self.exists()
+                and not storage.exists(self.spark, f"{self.location}/{MARKER}"))
 
     def next_version(self) -> str:
         numbers = [int(m.group(1)) for n in storage.list_names(self.spark, self.location)
@@ -96,6 +101,8 @@ class VersionedTable:
         adaptive execution sizes the output files: small tables become few
         files and a skewed partition is split across tasks."""
         version = self.next_version()
+        if not storage.has_data(self.spark, self.location):
+            storage.write_text(self.spark, f"{self.location}/{MARKER}", "")
         writer = rebalanced(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
