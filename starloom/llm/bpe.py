@@ -150,7 +150,9 @@ def load(ranks_path: str) -> ByteBPE:
 
 
 def encode(text: Column | str, ranks_path: str) -> Column:
-    """Token ids of each whole text as an array of int; NULL encodes as empty."""
+    """Token ids of each whole text as an array of int; NULL encodes as empty.
+    Marked as not deterministic, since Spark would otherwise encode a text again
+    for each expression that uses its ids."""
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
         bpe = load(ranks_path)
@@ -159,7 +161,7 @@ def encode(text: Column | str, ranks_path: str) -> Column:
         values = np.frombuffer(b"".join(ids), np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
-    return of(text)
+    return of.asNondeterministic()(text)
 
 
 def decode(ids: Column | str, ranks_path: str) -> Column:
