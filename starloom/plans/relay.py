@@ -1,0 +1,47 @@
+"""Running the steps of several batches at once, each step in batch order.
+
+While one batch merges its fact rows, the next can refresh the dimensions and
+the one after it can land. No step of a batch starts before the batch ahead has
+finished the same step, so every table sees the batches one by one.
+"""
+
+from __future__ import annotations
+
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+
+class Relay:
+    """Hands each step from one batch to the next.
+
+    When a batch fails, the batches ahead of it finish and those behind it stop
+    at their next step."""
+
+    def __init__(self):
+        self._finished: Counter = Counter()
+        self._changed = threading.Condition()
+        self._failed: tuple[int, BaseException] | None = None
+
+    @contextmanager
+    def turn(self, position: int, step: str) -> Iterator[None]:
+        """Waits until the batch at ``position`` may take ``step``."""
+        with self._changed:
+            self._changed.wait_for(lambda: self._stopped(position) or self._finished[step] == position)
+            if self._stopped(position):
+                raise self._failed[1]
+        try:
+            yield
+        except BaseException as error:
+            with self._changed:
+                if self._failed is None or position < self._failed[0]:
+                    self._failed = position, error
+                self._changed.notify_all()
+            raise
+        with self._changed:
+            self._finished[step] += 1
+            self._changed.notify_all()
+
+    def _stopped(self, position: int) -> bool:
+        return self._failed is not None and position > self._failed[0]

@@ -10,13 +10,17 @@ Layout under one root folder::
 
 One batch runs: extract by watermark, land bronze, build silver, refresh
 the four dimensions, merge the fact, and advance the watermark last, so a
-stop at any step is repaired by running the batch again.
+stop at any step is repaired by running the batch again. A run overlaps the
+steps of successive batches, each step in batch order.
 
 Dimensions and silver are rewritten as new versions and published by a
 pointer file; the fact is partitioned by a bucket of the date key and a hash
 bucket of its four keys, and a batch rewrites only the partitions its rows
 fall in (dynamic partition overwrite), so the merge cost follows the batch,
-not the table, even when one date holds a large share of all rows.
+not the table, even when one date holds a large share of all rows. The merged
+partitions are stored apart and recorded before they replace the old ones, so
+a merge that stops half-way loses nothing: readers take the recorded
+partitions, and the next merge puts them in place first.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ import math
 import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,6 +44,7 @@ from starloom.operators.staging import stage
 from starloom.plans.dimensions import STAR_DIMENSIONS, DimensionSpec, incoming_members, refresh_dimension
 from starloom.plans.incremental import WatermarkStore, batch_low, extract_incremental, from_micros
 from starloom.plans.quality import IntegrityError, check_foreign_keys, surrogate_key_report
+from starloom.plans.relay import Relay
 from starloom.plans.silver import build_silver
 from starloom.schema import SALE_COLUMNS
 from starloom.sources import storage
@@ -53,6 +59,10 @@ FACT_SCHEMA = ("Revenue bigint, Units_Sold bigint, Revenue_Per_Unit_Sold double,
 FACT_PARTITIONS = ["date_bucket", "key_bucket"]
 SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
+#: Names the stored partitions of a merge that are still to be put in place.
+PENDING_MERGE = "_pending_merge"
+#: Batches of a run that are worked on at once.
+BATCHES_AT_ONCE = 4
 
 
 class LoadStopped(RuntimeError):
@@ -98,6 +108,7 @@ class Warehouse:
         self._in_run = False
         self._schemas_made = False
         self._cached_log: list[tuple[str, dt.datetime]] | None = None
+        self._landed_mark: dt.datetime | None = None
         self.bronze_path = f"{self.root}/bronze/sale_records"
         self.silver = VersionedTable(spark, f"{self.root}/silver/carsales", f"{silver_schema}.carsales")
         self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales")
@@ -119,7 +130,17 @@ class Warehouse:
 
     def read_fact(self) -> DataFrame | None:
         path = self.fact.current_path()
-        return None if path is None else self.spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+        return None if path is None else self._stored_fact(path).select(*FACT_COLUMNS)
+
+    def _stored_fact(self, path: str) -> DataFrame:
+        """The fact with its partition columns. Partitions of a merge that
+        stopped before they were all in place are read from where it stored them."""
+        rows = self.spark.read.schema(FACT_SCHEMA).parquet(path)
+        pending = storage.read_text(self.spark, f"{path}/{PENDING_MERGE}")
+        if not pending:
+            return rows
+        merged = self.spark.read.schema(FACT_SCHEMA).parquet(pending)
+        return replace_by_keys(rows, merged, FACT_PARTITIONS)
 
     def create_schemas(self) -> None:
         if self._schemas_made:
@@ -202,26 +223,21 @@ class Warehouse:
             "key_bucket": F.pmod(F.xxhash64(*FACT_KEYS), F.lit(layout["key_buckets"])),
         })
 
-    def merge_fact(self, silver: DataFrame) -> None:
-        """Merge a batch on the four keys: its rows replace every stored row
-        with the same keys (NULL equal to NULL), in the touched buckets only.
+    def merge_fact(self, rows: DataFrame) -> None:
+        """Merge a batch's fact rows on the four keys: they replace every
+        stored row with the same keys (NULL equal to NULL), in the touched
+        buckets only. ``rows`` must be stored already; they are read twice.
         """
         path = self.fact.current_path()
         if path is None:
-            rows = self.keyed_rows(silver)
             layout = self.choose_layout(rows)
             version = self.fact.write(self.with_buckets(rows, layout), partition_by=FACT_PARTITIONS)
             self.fact.publish(version, layout, register=not self._in_run)
             return
-        layout = self.fact_layout()
-        # The batch's fact rows are materialized once; the partitions they
-        # touch (at most date buckets times key buckets) are gathered on the way.
-        seen = Observation(f"fact_buckets_{uuid.uuid4().hex}")
-        batch = (self.with_buckets(self.keyed_rows(silver), layout)
-                 .observe(seen, F.collect_set(F.struct(*FACT_PARTITIONS)).alias("touched")))
-        batch = stage(batch, "fact-batch")
+        self._finish_merge(path)
+        batch = self.with_buckets(rows, self.fact_layout())
         touched: dict = {}
-        for date_bucket, key_bucket in seen.get["touched"]:
+        for date_bucket, key_bucket in batch.select(*FACT_PARTITIONS).distinct().collect():
             touched.setdefault(date_bucket, []).append(key_bucket)
         if not touched:
             return
@@ -230,14 +246,26 @@ class Warehouse:
             scope = scope | (F.col("date_bucket").eqNullSafe(F.lit(date_bucket).cast("bigint"))
                              & F.col("key_bucket").isin(key_buckets))
         stored = self.spark.read.schema(FACT_SCHEMA).parquet(path).where(scope)
-        merged = replace_by_keys(stored, batch, FACT_KEYS)
-        # Dynamic partition overwrite stages the new bucket files and swaps
-        # them in at commit, after the stored buckets have been read.
-        (rebalanced(merged, FACT_PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*FACT_PARTITIONS).parquet(path))
+        merged = f"{self.root}/control/merges/{uuid.uuid4().hex}"
+        (rebalanced(replace_by_keys(stored, batch, FACT_KEYS), FACT_PARTITIONS)
+         .write.partitionBy(*FACT_PARTITIONS).parquet(merged))
+        storage.write_text(self.spark, f"{path}/{PENDING_MERGE}", merged)
+        self._finish_merge(path)
+        storage.remove_scratch(self.spark, merged)
         if not self._in_run:
             self.fact.register()
 
+    def _finish_merge(self, path: str) -> None:
+        """Put the partitions of a recorded merge in place. Doing it again
+        changes nothing."""
+        pending = storage.read_text(self.spark, f"{path}/{PENDING_MERGE}")
+        if not pending:
+            return
+        (self.spark.read.schema(FACT_SCHEMA).parquet(pending)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*FACT_PARTITIONS).parquet(path))
+        storage.write_text(self.spark, f"{path}/{PENDING_MERGE}", "")
+
     # -- one batch ----------------------------------------------------------
     def land(self, rows: DataFrame, batch_id: str) -> dict:
         """Land rows in bronze under ``batch_id``; returns their count and
@@ -249,74 +277,100 @@ class Warehouse:
         return seen.get
 
     def apply_landed(self, batch_id: str, batch_rows: int, with_fact: bool = True,
-                     checkpoint_step=lambda step: None) -> dict[str, int]:
+                     turn=lambda step: nullcontext()) -> dict[str, int]:
         """Silver, the four dimensions and the fact from one landed bronze
-        batch. Every step can be repeated without changing its result."""
+        batch. Every step can be repeated without changing its result. Each
+        step runs inside ``turn(step)``."""
         self.create_schemas()
-        silver_version = self.silver.write(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
-        self.silver.publish(silver_version, register=not self._in_run)
-        checkpoint_step("silver")
-        silver = self.silver.read()
-        new_members = self.refresh_dimensions(silver, batch_rows=batch_rows)
-        checkpoint_step("dimensions")
-        if with_fact:
-            self.merge_fact(silver)
-        checkpoint_step("fact")
+        with turn("silver"):
+            version = self.silver.write(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
+            self.silver.publish(version, register=not self._in_run)
+        silver = self.silver.read_written(version)
+        with turn("dimensions"):
+            new_members = self.refresh_dimensions(silver, batch_rows=batch_rows)
+        # Keys never change, so dimensions that a later batch has refreshed serve as well.
+        rows = stage(self.keyed_rows(silver), "fact-batch") if with_fact else None
+        with turn("fact"):
+            if with_fact:
+                self.merge_fact(rows)
         return new_members
 
     def load_batch(self, source: DataFrame, batch_id: str, high: dt.datetime,
                    low: dt.datetime | None = None, use_watermark: bool = True, with_fact: bool = True,
-                   stop_after: tuple[str, str] | None = None) -> BatchResult:
+                   stop_after: tuple[str, str] | None = None, relay: Relay | None = None,
+                   position: int = 0) -> BatchResult:
         """Load the rows of ``source`` with ``low < updated_at <= high``.
 
         ``low`` defaults to the stored watermark, or for a batch loaded before
         to where it started then, so that a rerun keeps all its rows. A batch
         with no rows changes no table. ``stop_after=(batch_id, step)`` raises
-        ``LoadStopped`` after that step, to exercise recovery.
+        ``LoadStopped`` after that step, to exercise recovery. In a run, the
+        batch takes its steps at its ``position`` in the ``relay``.
         """
         if stop_after is not None and stop_after[1] not in STEPS:
             raise ValueError(f"unknown step {stop_after[1]!r}; steps are {STEPS}")
-
-        def checkpoint_step(step: str) -> None:
-            if stop_after == (batch_id, step):
-                raise LoadStopped(f"stopped after {step} of batch {batch_id}")
-
-        self.create_schemas()
-        log = self._log() if use_watermark else []
-        stored = max((mark for _, mark in log), default=None)
-        if low is None:
-            low = batch_low(log, batch_id)
-        if low is not None and high <= low:
-            return BatchResult(batch_id, 0, stored)
-        self._refuse_unpublished([self.silver, self.fact] + [self.dimension_table(s) for s in self.dimensions])
-        batch = extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, high)
-        metrics = self.land(batch, batch_id)
-        if metrics["rows"] == 0:
-            return BatchResult(batch_id, 0, stored)
-        checkpoint_step("bronze")
-        new_members = self.apply_landed(batch_id, metrics["rows"], with_fact, checkpoint_step)
-        mark = stored
-        if use_watermark:
-            mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(metrics["max_updated"]), stored)
-            log.append((batch_id, mark))
-        checkpoint_step("watermark")
-        return BatchResult(batch_id, metrics["rows"], mark, new_members)
+        relay = relay or Relay()
+
+        @contextmanager
+        def turn(step: str):
+            with relay.turn(position, step):
+                yield
+                if stop_after == (batch_id, step) and rows:
+                    raise LoadStopped(f"stopped after {step} of batch {batch_id}")
+
+        rows = 0
+        with turn("bronze"):
+            self.create_schemas()
+            log = self._log() if use_watermark else []
+            if low is None:
+                low = batch_low(log, batch_id)
+                if self._landed_mark and batch_id not in dict(log):
+                    low = max(low or self._landed_mark, self._landed_mark)
+            if low is None or high > low:
+                if position == 0:
+                    self._refuse_unpublished([self.silver, self.fact]
+                                             + [self.dimension_table(s) for s in self.dimensions])
+                landed = self.land(extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, high), batch_id)
+                rows = landed["rows"]
+            if rows and self._in_run:
+                self._landed_mark = from_micros(landed["max_updated"])
+        if rows:
+            new_members = self.apply_landed(batch_id, rows, with_fact, turn)
+        else:
+            new_members = {}
+            for step in STEPS[1:-1]:
+                with turn(step):
+                    pass
+        with turn("watermark"):
+            mark = max((mark for _, mark in log), default=None)
+            if rows and use_watermark:
+                mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(landed["max_updated"]), mark)
+                log.append((batch_id, mark))
+        return BatchResult(batch_id, rows, mark, new_members)
 
     def run(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]], with_fact: bool = True,
             stop_after: tuple[str, str] | None = None) -> list[BatchResult]:
         """Load batches in order, each bounded above by its ``high`` instant.
         Batches that the watermark log has are done and are passed over.
 
-        Every batch publishes its tables; the session catalog is re-pointed
-        once at the end, also when the run stops early."""
-        self._in_run = True
+        Up to ``BATCHES_AT_ONCE`` batches are under way at a time, every step in
+        batch order and the watermark last. After a failure the watermark stands
+        at the last batch before it. Every batch publishes its tables; the
+        session catalog is re-pointed once at the end, also when the run stops
+        early."""
+        self._in_run, self._landed_mark = True, None
         try:
-            done = dict(self._log())
-            return [BatchResult(batch_id, 0, done[batch_id]) if batch_id in done else
-                    self.load_batch(source, batch_id, high, with_fact=with_fact, stop_after=stop_after)
-                    for batch_id, high in batches]
+            results = {batch_id: BatchResult(batch_id, 0, mark) for batch_id, mark in self._log()}
+            todo = [(batch_id, high) for batch_id, high in batches if batch_id not in results]
+            relay = Relay()
+            with ThreadPoolExecutor(max_workers=BATCHES_AT_ONCE) as pool:
+                loads = [pool.submit(self.load_batch, source, batch_id, high, with_fact=with_fact,
+                                     stop_after=stop_after, relay=relay, position=position)
+                         for position, (batch_id, high) in enumerate(todo)]
+            results.update((load.result().batch_id, load.result()) for load in loads)
+            return [results[batch_id] for batch_id, _ in batches]
         finally:
-            self._in_run = False
+            self._in_run, self._landed_mark = False, None
             self.register_tables()
 
     def register_tables(self) -> None:

@@ -55,6 +55,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller itself made in this run."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from starloom.sources import storage
 
@@ -49,9 +50,11 @@ def register_table(spark: SparkSession, qualified_name: str, path: str) -> None:
 
 @dataclass
 class Published:
-    """The published version of a table and the metadata stored with it."""
+    """The published version of a table, the metadata stored with it and its
+    schema, which saves readers a job that looks it up in the files."""
     version: str
     meta: dict
+    schema: T.StructType | None = None
 
 
 class VersionedTable:
@@ -61,13 +64,15 @@ class VersionedTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self.qualified_name = qualified_name
+        self._written: dict[str, T.StructType] = {}
 
     def published(self) -> Published | None:
         text = storage.read_text(self.spark, f"{self.location}/{POINTER}")
         if text is None:
             return None
         info = json.loads(text)
-        return Published(info["version"], info.get("meta", {}))
+        schema = info.get("schema")
+        return Published(info["version"], info.get("meta", {}), schema and T.StructType.fromJson(schema))
 
     def exists(self) -> bool:
         return self.published() is not None
@@ -80,8 +85,15 @@ class VersionedTable:
         return None if pub is None else self.path_of(pub.version)
 
     def read(self) -> DataFrame | None:
-        path = self.current_path()
-        return None if path is None else self.spark.read.parquet(path)
+        pub = self.published()
+        if pub is None:
+            return None
+        reader = self.spark.read.schema(pub.schema) if pub.schema else self.spark.read
+        return reader.parquet(self.path_of(pub.version))
+
+    def read_written(self, version: str) -> DataFrame:
+        """A version that this object wrote, published or not."""
+        return self.spark.read.schema(self._written[version]).parquet(self.path_of(version))
 
     def has_unpublished_data(self) -> bool:
         """True for data from elsewhere. A version left by a load that stopped
@@ -107,14 +119,16 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path_of(version))
+        self._written[version] = df.schema
         return version
 
     def publish(self, version: str, meta: dict | None = None, register: bool = True) -> None:
         """Point readers at ``version``. The pointer file is what readers
         follow; ``register=False`` leaves re-pointing the session catalog to
         ``register()``, for loops that publish many versions in a row."""
-        storage.write_text(self.spark, f"{self.location}/{POINTER}",
-                           json.dumps({"version": version, "meta": meta or {}}))
+        schema = self._written.get(version)
+        storage.write_text(self.spark, f"{self.location}/{POINTER}", json.dumps(
+            {"version": version, "meta": meta or {}, "schema": schema and schema.jsonValue()}))
         if register:
             self.register()
 
