@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions import model_name, revenue_decimal, sale_date
+from starloom.functions import model_name, revenue_decimal, safe_ratio, sale_date
 from starloom.operators.keys import ROWS_PER_RANGE, assign_keys, max_key, number_rows
 from starloom.operators.lookup import star_join_inner
 from starloom.operators.staging import stage
@@ -200,6 +200,20 @@ def design_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.table("fact_sales")
 
 
+def design_star_kpi_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and revenue per unit per calendar month over the loaded
+    name-keyed star. The fact is summed per date before the date dimension
+    gives each date its month."""
+    star, raw = _star(spark, data_dir, "dkpi")
+    star.append_fact(raw)
+    per_date = star.table("fact_sales").groupBy("Date_Id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("Revenue").alias("revenue"), F.sum("Units_Sold").alias("units"))
+    return (per_date.join(star.table("dim_date"), "Date_Id").groupBy("Year", "Month")
+            .agg(F.sum("rows").alias("fact_rows"), F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+                 F.sum("units").alias("total_units"))
+            .withColumn("revenue_per_unit", safe_ratio("total_revenue", "total_units")))
+
+
 def design_fact_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lost by the design star's inner joins, per first failing join."""
     return dropped_rows(read_table(spark, data_dir, "sale_records"))
@@ -245,3 +259,11 @@ WITH r AS (SELECT CASE WHEN BranchName IS NULL THEN 'no_branch' WHEN DealerName
 SELECT reason, count(*) AS rows, CAST(sum(rev) AS DECIMAL(28,2)) AS revenue FROM r
 WHERE reason IS NOT NULL GROUP BY reason
 """
+
+DESIGN_STAR_KPI_BY_MONTH_SQL = f"""
+WITH f AS ({DESIGN_FACT_SALES_SQL}), t AS ({DESIGN_DIM_CALENDAR_SQL})
+SELECT t.Year, t.Month, count(*) AS fact_rows, CAST(sum(f.Revenue) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(sum(f.Units_Sold) AS BIGINT) AS total_units,
+       CASE WHEN sum(f.Units_Sold) <> 0 THEN CAST(sum(f.Revenue) AS DOUBLE) / sum(f.Units_Sold) END AS revenue_per_unit
+FROM f JOIN t USING (Date_Id) GROUP BY ALL
+"""
