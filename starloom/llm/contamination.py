@@ -2,9 +2,9 @@
 
 Both sides are turned into templates: numbers, units after a number, and
 capitalised words inside a sentence become typed placeholders. Windows of
-template words are joined by equality. A match counts when every value of the
-question is replaced by one value throughout, as it is in a re-parameterised
-copy, and in a plain copy by itself.
+template words are joined by equality. A match counts when enough of its words
+are those of the question, whatever became of the others, or when every value of
+the question is replaced by one value throughout, as in a re-parameterised copy.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,8 +86,9 @@ _known = _Words()
 
 
 def _windows(text: bytes | None, size: int, filled: np.ndarray | None) -> Iterator[tuple]:
-    """(position, words in the text, filter slot, template, placeholder values)
-    of each window, or only of those whose slot is in the filter."""
+    """(position, words in the text, filter slot, template, the value of each
+    placeholder and None for each plain word) of each window, or only of those
+    whose slot is in the filter."""
     words = text.split() if text else []
     if len(words) < size:
         return
@@ -102,7 +103,7 @@ def _windows(text: bytes | None, size: int, filled: np.ndarray | None) -> Iterat
     for start in starts:
         span = [(kinds[i], _known.core[at[i]]) for i in range(start, start + size)]
         yield (start, len(words), int(slots[start]), " ".join(PLACEHOLDERS[k] or core for k, core in span),
-               [f"{PLACEHOLDERS[k]}{core}" for k, core in span if k != PLAIN])
+               [f"{PLACEHOLDERS[k]}{core}" if k != PLAIN else None for k, core in span])
 
 
 def _scan(size: int, filled: bytes | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,6 +140,11 @@ def _filter(windows: DataFrame) -> bytes:
     return filled.tobytes()
 
 
+def _covered(starts: str, size: Column | int) -> Column:
+    """How many words the windows of ``size`` words at ``starts`` cover."""
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + size - 1)))))
+
+
 def find_questions(docs: DataFrame, questions: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
                    min_words: int = MIN_WORDS) -> DataFrame:
@@ -154,15 +160,21 @@ def find_questions(docs: DataFrame, questions: DataFrame, id_col: str = "doc_id"
         "slot", "template", F.col("values").alias("item_values"))
     held = _template_windows(docs, id_col, text_col, window, _filter(asked)).select(
         "id", "text_hash", "at", "template", "values")
-    pairs = held.join(asked, "template").withColumn(
-        "slots", F.arrays_zip("item_values", "values"))
+    slots = F.filter(F.transform(F.arrays_zip("item_values", "values"), lambda slot, i: F.struct(
+        (F.col("item_at") + i).alias("at"), slot["item_values"].alias("item"), slot["values"].alias("copy"))),
+        lambda slot: slot["item"].isNotNull())
+    pairs = held.join(asked, "template").withColumn("slots", slots)
     aligned = pairs.groupBy("id", "text_hash", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        (F.count_distinct("at") + window - 1).alias("matched_words"),
+        F.collect_set("item_at").alias("starts"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda slot: slot["item_values"])))
-    enough = F.col("matched_words") >= F.least(F.lit(min_words), F.col("item_words"))
-    return (aligned.where(consistent & enough)
-            .withColumn("changed", F.exists("slots", lambda slot: slot["item_values"] != slot["values"]))
+    judged = (aligned.withColumn("matched_words", _covered("starts", window))
+              .withColumn("changes", F.size(F.filter("slots", lambda slot: slot["item"] != slot["copy"]))))
+    values = F.array_distinct(F.transform("slots", lambda slot: F.struct(slot["item"], slot["copy"])))
+    consistent = F.size(values) == F.size(F.array_distinct(F.transform("slots", lambda slot: slot["item"])))
+    needed = F.least(F.lit(min_words), F.col("item_words"))
+    return (judged.where((F.col("matched_words") - F.col("changes") >= needed)
+                         | (consistent & (F.col("matched_words") >= needed)))
+            .withColumn("changed", F.col("changes") > 0)
             .groupBy("id", "text_hash", "item_id")
             .agg(F.max("matched_words").alias("matched_words"), F.min("changed").alias("changed")))
 

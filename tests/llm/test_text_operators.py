@@ -115,13 +115,22 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
 def test_questions_are_found_with_other_numbers_and_names(spark):
     question = "if Tom has 12 red apples and gives 5 km of rope to Ann then how many apples does Tom have left today"
     changed = question.replace("Tom", "Bob").replace("12", "30")
-    broken = question.replace("Tom", "Bob", 1)  # one Tom became another name, one did not
-    texts = [f"well {question} indeed", f"well {changed} indeed", f"well {broken} indeed", "nothing to see here " * 9, None, ""]
+    edited = question.replace("Tom", "Bob", 1)  # one Tom became another name, one did not
+    texts = [f"well {question} indeed", f"well {changed} indeed", f"well {edited} indeed", "nothing to see here " * 9, None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(7, question), (8, None), (9, "short")], "item_id long, text string")
     found = {(r.id, r.item_id): r.changed for r in contamination.find_questions(docs, items).collect()}
-    assert found == {(0, 7): False, (1, 7): True}
-    assert {r.doc_id for r in contamination.drop_contaminated(docs, items).collect()} == {2, 3, 4, 5}
+    assert found == {(0, 7): False, (1, 7): True, (2, 7): True}
+    assert {r.doc_id for r in contamination.drop_contaminated(docs, items).collect()} == {3, 4, 5}
+
+
+def test_mixed_up_values_count_only_beside_enough_unchanged_words(spark):
+    question = "so Tom and Ann and Tom and Eva and Tom and Ian saw 12 or 15 or 12 birds"
+    mixed = "so Bob and Ann and Leo and Eva and Kim and Ian saw 13 or 15 or 14 birds"
+    docs = spark.createDataFrame([(1, mixed), (2, question.replace("12", "13", 1))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, question)], "item_id long, text string")
+    found = {r.id: r.matched_words for r in contamination.find_questions(docs, items, min_words=15).collect()}
+    assert found == {2: 19}
 
 
 def test_bpe_equals_tiktoken_and_decodes(spark, odd_docs):
