@@ -2,14 +2,17 @@
 
 Both sides are turned into templates: numbers, units after a number, and
 capitalised words inside a sentence become typed placeholders. Windows of
-template words are joined by equality. A match counts when enough of its words
+template words are joined by equality, and so are windows of the plain words in
+lower case, since capitals and the word before decide what is a name. A match counts when enough of its words
 are those of the question, whatever became of the others, or when every value of
 the question is replaced by one value throughout, as in a re-parameterised copy.
+A question shorter than a window is one window of plain words: as a template it
+would fit too much.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from functools import partial
 
 import numpy as np
@@ -44,7 +47,7 @@ REMEMBERED = 200_000
 _NUMBER = regex.compile(r"[$€£]?[+-]?\d[\d.,:/]*(%|\p{L}{0,3})")
 _EDGES = ".,;:!?\"'()[]{}«»„“”¿¡"
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_WINDOWS = "at int, total int, slot long, template string, values array<string>"
+_WINDOWS = "at int, total int, slot long, words string, values array<string>"
 
 
 class _Words:
@@ -72,41 +75,68 @@ class _Words:
         self.core.append(core.lower())
         self.index[word] = at
 
-    def template(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For a text's word indices: the kind of each word and its hash, which
-        is that of the placeholder for all but plain words."""
+    def template(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For a text's word indices: the kind of each word, its hash, and its
+        hash in the template, which is that of the placeholder for all but
+        plain words."""
         hashes, number, unit, capital, ends = self._rows[at].T
         after = np.concatenate([[False], number[:-1] > 0])
         begins = np.concatenate([[True], ends[:-1] > 0])
         kinds = np.select([number > 0, (unit > 0) & after, (capital > 0) & ~begins], [NUMBER, UNIT, NAME], PLAIN)
-        return kinds, np.where(kinds == PLAIN, hashes, kinds.astype(np.uint64))
+        return kinds, hashes, np.where(kinds == PLAIN, hashes, kinds.astype(np.uint64))
 
 
 _known = _Words()
 
 
-def _windows(text: bytes | None, size: int, filled: np.ndarray | None) -> Iterator[tuple]:
-    """(position, words in the text, filter slot, template, the value of each
+def _mixed(hashes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The hashes of all windows of one word, of two words, and so on to ``size``."""
+    mixed = np.zeros(len(hashes), np.uint64)
+    for i in range(min(size, len(hashes))):
+        mixed = (mixed[:len(hashes) - i] ^ hashes[i:]) * _FACTOR
+        yield mixed
+
+
+def _windows(text: bytes | None, size: int, short: Set[int], filled: np.ndarray | None) -> Iterator[tuple]:
+    """(position, words in the text, filter slot, words, the value of each
     placeholder and None for each plain word) of each window, or only of those
-    whose slot is in the filter."""
+    whose slot is in the filter. Windows with placeholders come a second time
+    with their plain words and no values. So do windows of the ``short`` sizes,
+    once a text; without a filter, only the whole of a text below ``size``.
+    """
     words = text.split() if text else []
-    if len(words) < size:
+    if not words:
         return
+    if filled is None:
+        short = {len(words)} if len(words) < size else set()
     at = _known[words]
-    kinds, hashes = _known.template(at)
-    last = len(words) - size + 1
-    mixed = np.zeros(last, np.uint64)
-    for i in range(size):
-        mixed = (mixed ^ hashes[i:i + last]) * _FACTOR
-    slots = (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    starts = range(last) if filled is None else np.flatnonzero(filled[slots >> 3] >> (slots & 7) & 1).tolist()
-    for start in starts:
-        span = [(kinds[i], _known.core[at[i]]) for i in range(start, start + size)]
-        yield (start, len(words), int(slots[start]), " ".join(PLACEHOLDERS[k] or core for k, core in span),
+    kinds, plain, template = _known.template(at)
+
+    def chosen(mixed: np.ndarray, among: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+        slots = (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+        wanted = np.ones(len(slots), bool) if filled is None else (filled[slots >> 3] >> (slots & 7) & 1) > 0
+        starts = np.flatnonzero(wanted if among is None else wanted & among)
+        return zip(starts.tolist(), slots[starts].tolist())
+
+    def cores(start: int, n: int) -> list[str]:
+        return [_known.core[i] for i in at[start:start + n]]
+
+    for n, mixed in enumerate(_mixed(plain, size), 1):
+        if n in short:
+            found = {" ".join(cores(start, n)): (start, slot) for start, slot in chosen(mixed)}
+            yield from ((start, len(words), slot, key, None) for key, (start, slot) in found.items())
+    if len(words) < size:
+        return
+    *_, patterns = _mixed(template, size)
+    for start, slot in chosen(patterns):
+        span = list(zip(kinds[start:start + size].tolist(), cores(start, size)))
+        yield (start, len(words), slot, " ".join(PLACEHOLDERS[k] or core for k, core in span),
                [f"{PLACEHOLDERS[k]}{core}" if k != PLAIN else None for k, core in span])
+    for start, slot in chosen(mixed, mixed != patterns):
+        yield start, len(words), slot, " ".join(cores(start, size)), None
 
 
-def _scan(size: int, filled: bytes | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(size: int, short: Set[int], filled: bytes | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bits = None if filled is None else np.frombuffer(filled, np.uint8)
     names = [f.split()[0] for f in _WINDOWS.split(", ")]
     kinds = [pa.int32(), pa.int32(), pa.int64(), pa.string(), pa.list_(pa.string())]
@@ -114,7 +144,7 @@ def _scan(size: int, filled: bytes | None, batches: Iterator[pa.RecordBatch]) ->
         rows, found = [], []
         for row, text in enumerate(raw(batch.column(2))):
             before = len(found)
-            found.extend(_windows(text, size, bits))
+            found.extend(_windows(text, size, short, bits))
             rows.extend([row] * (len(found) - before))
             if len(found) > 20_000 or row == batch.num_rows - 1:
                 columns = list(zip(*found)) or [[]] * len(names)
@@ -124,10 +154,11 @@ def _scan(size: int, filled: bytes | None, batches: Iterator[pa.RecordBatch]) ->
                 rows, found = [], []
 
 
-def _template_windows(table: DataFrame, id_col: str, text_col: str, size: int, filled: bytes | None) -> DataFrame:
+def _word_windows(table: DataFrame, id_col: str, text_col: str, size: int,
+                  short: Set[int] = frozenset(), filled: bytes | None = None) -> DataFrame:
     source = table.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     schema = T.StructType([*source.schema.fields[:2], *T._parse_datatype_string(_WINDOWS).fields])
-    return source.mapInArrow(partial(_scan, size, filled), schema)
+    return source.mapInArrow(partial(_scan, size, short, filled), schema)
 
 
 def _filter(windows: DataFrame) -> bytes:
@@ -140,7 +171,7 @@ def _filter(windows: DataFrame) -> bytes:
     return filled.tobytes()
 
 
-def _covered(starts: str, size: Column | int) -> Column:
+def _covered(starts: str, size: Column) -> Column:
     """How many words the windows of ``size`` words at ``starts`` cover."""
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + size - 1)))))
 
@@ -152,28 +183,31 @@ def find_questions(docs: DataFrame, questions: DataFrame, id_col: str = "doc_id"
     text), ``item_id``, ``matched_words`` and ``changed``, whether the copy has
     other numbers, units or names.
 
-    Texts and questions with fewer words than a window match nothing, NULL ones
-    neither. Repeated questions are reported under each of their ids.
+    A question with fewer words than a window must stand there word for word.
+    NULL texts and questions, and those without words, match nothing. Repeated questions are reported under each of their ids.
     """
-    asked = stage(_template_windows(questions, item_col, item_text_col, window, None), "questions").select(
+    asked = stage(_word_windows(questions, item_col, item_text_col, window), "questions").select(
         F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("total").alias("item_words"),
-        "slot", "template", F.col("values").alias("item_values"))
-    held = _template_windows(docs, id_col, text_col, window, _filter(asked)).select(
-        "id", "text_hash", "at", "template", "values")
+        "slot", "words", F.col("values").alias("item_values"))
+    short = {n for n, in asked.where(F.col("item_words") < window).select("item_words").distinct().collect()}
+    held = _word_windows(docs, id_col, text_col, window, short, _filter(asked)).select(
+        "id", "text_hash", "at", "words", "values")
     slots = F.filter(F.transform(F.arrays_zip("item_values", "values"), lambda slot, i: F.struct(
         (F.col("item_at") + i).alias("at"), slot["item_values"].alias("item"), slot["values"].alias("copy"))),
         lambda slot: slot["item"].isNotNull())
-    pairs = held.join(asked, "template").withColumn("slots", slots)
+    pairs = held.join(asked, "words").withColumn("slots", slots)
     aligned = pairs.groupBy("id", "text_hash", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("starts"),
+        F.collect_set(F.when(F.col("slots").isNotNull(), F.col("item_at"))).alias("template_starts"),
         F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    judged = (aligned.withColumn("matched_words", _covered("starts", window))
+    size = F.least(F.lit(window), F.col("item_words"))
+    judged = (aligned.withColumn("matched_words", _covered("starts", size))
               .withColumn("changes", F.size(F.filter("slots", lambda slot: slot["item"] != slot["copy"]))))
     values = F.array_distinct(F.transform("slots", lambda slot: F.struct(slot["item"], slot["copy"])))
     consistent = F.size(values) == F.size(F.array_distinct(F.transform("slots", lambda slot: slot["item"])))
     needed = F.least(F.lit(min_words), F.col("item_words"))
     return (judged.where((F.col("matched_words") - F.col("changes") >= needed)
-                         | (consistent & (F.col("matched_words") >= needed)))
+                         | (consistent & (_covered("template_starts", size) >= needed)))
             .withColumn("changed", F.col("changes") > 0)
             .groupBy("id", "text_hash", "item_id")
             .agg(F.max("matched_words").alias("matched_words"), F.min("changed").alias("changed")))

@@ -133,6 +133,17 @@ def test_mixed_up_values_count_only_beside_enough_unchanged_words(spark):
     assert found == {2: 19}
 
 
+def test_exact_copies_of_short_questions_are_found_in_any_capitals(spark):
+    questions = {1: "What is a red shift?", 2: "Where did Ann meet Tom before the war ended?", 3: "Yes", 4: " ", 5: "a b c d e f g h"}
+    texts = {1: f"so {questions[1]} Nobody knows", 2: questions[1].lower(), 3: "what is a blue shift", 4: f"then {questions[2]} There",
+             5: f"then {questions[2].lower()} there", 6: questions[2].replace("meet", "leave"), 7: "yes, yes", 8: "x a b c d e f g h x"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    found = sorted(tuple(r) for r in contamination.find_questions(docs, items).select(
+        "id", "item_id", "matched_words", "changed").collect())
+    assert found == [(1, 1, 5, False), (2, 1, 5, False), (4, 2, 9, False), (5, 2, 9, False), (7, 3, 1, False), (8, 5, 8, False)]
+
+
 def test_bpe_equals_tiktoken_and_decodes(spark, odd_docs):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     own = bpe.load(path)
