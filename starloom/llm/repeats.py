@@ -2,7 +2,9 @@
 
 A text is cut into clauses: at line ends, after a sentence, and before a
 capitalised word, so that a passage pasted into the middle of a sentence still
-starts a clause of its own. Clauses are normalised and hashed, digests are
+starts a clause of its own. Where no such border comes for some words, the
+hashes of neighbouring words choose one, so that equal passages are cut alike
+whatever surrounds them. Clauses are normalised and hashed, digests are
 grouped over all documents, and the earliest occurrence (smallest document id,
 then offset) keeps its text. Short clauses repeat by chance, so the others are
 removed only in runs of adjacent repeated clauses with enough words.
@@ -11,6 +13,7 @@ removed only in runs of adjacent repeated clauses with enough words.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import regex
@@ -23,23 +26,60 @@ from starloom.llm.text import read_documents
 from starloom.operators.staging import stage
 
 #: Least words in a run of repeated clauses for its removal. A shared passage
-#: of 50 words or more reaches it even when its first sentence is cut.
+#: of 50 words or more reaches it, since it loses at most SPAN words at each end.
 MIN_WORDS = 25
+#: Of so many neighbouring gaps between words, at least one is a border.
+SPAN = 12
 
 _BREAK = regex.compile(r"\s*\n\s*|(?<=[.!?])\s+|\s+(?=\p{Lu}\p{Ll})")
+#: Scripts without spaces between words: each letter counts as a word.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_WORD = regex.compile(rf"[{_UNSPACED}][^\w\s]*|[^\s{_UNSPACED}]+")
 _EDGES = " \t\r\x0b\x0c.,;:!?\"'()[]"
 _CLAUSES = "index int, start int, end int, words int, digest binary, again boolean"
 
 
-def clauses(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and text of each clause that has anything but white space."""
+def clauses(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and lower-cased words of each clause that has any."""
     start = 0
     for gap in _BREAK.finditer(text):
         if gap.start() > start:
-            yield start, gap.start(), text[start:gap.start()]
+            yield from _pieces(text, start, gap.start())
         start = gap.end()
-    if text[start:].strip():
-        yield start, len(text), text[start:]
+    yield from _pieces(text, start, len(text))
+
+
+def _pieces(text: str, start: int, end: int) -> Iterator[tuple[int, int, list[str]]]:
+    """A clause, cut at the gap with the smallest hash among any SPAN in a row."""
+    clause = text[start:end]
+    parts = clause.lower().split()
+    if not parts:
+        return
+    if len(parts) <= SPAN and clause.isascii():
+        yield start, end, parts
+        return
+    found = list(_WORD.finditer(text, start, end))
+    parts = [word.group().lower() for word in found]
+    hashes = [xxhash.xxh32_intdigest(f"{a} {b}") for a, b in pairwise(parts)]
+    first = 0
+    for cut_at in _smallest(hashes):
+        yield start, found[cut_at].end(), parts[first:cut_at + 1]
+        first, start = cut_at + 1, found[cut_at + 1].start()
+    yield start, end, parts[first:]
+
+
+def _smallest(hashes: list[int]) -> Iterator[int]:
+    """Where the smallest of each SPAN neighbours stands, the last one if equal."""
+    best = -1
+    for last in range(SPAN - 1, len(hashes)):
+        begin = last - SPAN + 1
+        if best < begin:
+            at = min(range(last, begin - 1, -1), key=hashes.__getitem__)
+        elif hashes[last] <= hashes[best]:
+            at = last
+        else:
+            continue
+        yield (best := at)
 
 
 def _hash_clauses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +90,7 @@ def _hash_clauses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             rows, found = [], []
             for row, text in enumerate(piece.column(2).to_pylist()):
                 seen: set[bytes] = set()
-                for index, (start, end, clause) in enumerate(clauses(text or "")):
-                    parts = clause.lower().split()
+                for index, (start, end, parts) in enumerate(clauses(text or "")):
                     digest = xxhash.xxh128_digest(" ".join(parts).strip(_EDGES))
                     found.append((index, start, end, len(parts), digest, digest in seen))
                     seen.add(digest)

@@ -112,6 +112,27 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert len(found[3].text) + len(removed) == len(texts[3])
 
 
+@pytest.mark.parametrize("kind", ["lower case", "capitals", "chinese"])
+def test_passages_without_clause_borders_go_whatever_surrounds_them(spark, kind):
+    rnd = random.Random(8)
+
+    def words(n):
+        if kind == "chinese":
+            return "".join(chr(rnd.randrange(0x4E00, 0x9000)) for _ in range(n))
+        text = _prose(rnd, n).replace(".", "")
+        return text.upper() if kind == "capitals" else text
+
+    gap = "" if kind == "chinese" else " "
+    for size in (50, 70):
+        shared = words(size)
+        texts = {i: gap.join([words(10 * i + 3), shared, words(17)]) for i in (1, 2)}
+        docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        found = {r.row.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+        assert found[1].text == texts[1]
+        removed = "".join(texts[2][s.start:s.end] for s in found[2].spans)
+        assert removed in shared and sum(s.words for s in found[2].spans) >= size - 2 * repeats.SPAN
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     question = "if Tom has 12 red apples and gives 5 km of rope to Ann then how many apples does Tom have left today"
     changed = question.replace("Tom", "Bob").replace("12", "30")
