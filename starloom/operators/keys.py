@@ -21,9 +21,11 @@ bounded chunks spread over all tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.staging import checkpoint_cached
@@ -38,21 +40,31 @@ def max_key(dim: DataFrame, key: str) -> int:
     return dim.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
 
 
-def _offset_lookup(offsets: list[int]) -> Column:
-    """The offset of the current range, from a literal array of per-range offsets."""
-    return F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]),
-                        F.spark_partition_id() + 1)
+def running_totals(spark: SparkSession, sizes: Mapping[int, int]) -> DataFrame:
+    """``_range`` and ``_before``: how many rows the ranges ahead of it hold. One
+    short row per range, so the table can be broadcast whatever the data size."""
+    ranges = sorted(sizes)
+    before = list(accumulate((sizes[r] for r in ranges), initial=0))[:-1]
+    return spark.createDataFrame(pa.table({"_range": pa.array(ranges, pa.int32()),
+                                           "_before": pa.array(before, pa.int64())}))
 
 
-def _ordered_ranges(df: DataFrame, order: Sequence[Column], n_rows: int,
-                    rows_per_range: int) -> tuple[DataFrame, list[int]]:
-    """Range-partition and sort ``df``; return it with the row count per range."""
+def _ordered_ranges(df: DataFrame, order: Sequence[Column], n_rows: int, rows_per_range: int,
+                    size: Column) -> DataFrame:
+    """``df`` sorted within ranges of ``order``. Each row gets its ``_range``, its
+    ``_position`` there, from 0, and ``_before``, the total ``size`` of the ranges ahead."""
     n_ranges = max(1, math.ceil(n_rows / rows_per_range))
     if n_ranges == 1:
-        return df.repartition(1).sortWithinPartitions(*order), [n_rows]
-    ranged = checkpoint_cached(df.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order))
-    per_range = dict(ranged.groupBy(F.spark_partition_id().alias("p")).count().collect())
-    return ranged, [per_range.get(p, 0) for p in range(ranged.rdd.getNumPartitions())]
+        ranged = df.repartition(1).sortWithinPartitions(*order)
+    else:
+        ranged = checkpoint_cached(df.repartitionByRange(n_ranges, *order).sortWithinPartitions(*order))
+    ranged = ranged.withColumns({
+        "_range": F.spark_partition_id(),
+        "_position": F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)})
+    if n_ranges == 1:
+        return ranged.withColumn("_before", F.lit(0).cast("long"))
+    sizes = dict(ranged.groupBy("_range").agg(size).collect())
+    return ranged.join(F.broadcast(running_totals(df.sparkSession, sizes)), "_range")
 
 
 def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, base: int = 0,
@@ -74,10 +86,8 @@ def assign_keys(df: DataFrame, order: Sequence[str | Column], key: str, base: in
         n_rows = df.count()
     if n_rows == 0:
         return df.withColumn(key, F.lit(None).cast("long")).limit(0)
-    ranged, counts = _ordered_ranges(df, order_cols, n_rows, rows_per_range)
-    offsets = [sum(counts[:i]) for i in range(len(counts))]
-    position = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return ranged.withColumn(key, F.lit(base) + _offset_lookup(offsets) + position + F.lit(1))
+    ranged = _ordered_ranges(df, order_cols, n_rows, rows_per_range, F.count(F.lit(1)))
+    return ranged.select(*df.columns, (F.lit(base) + F.col("_before") + F.col("_position") + F.lit(1)).alias(key))
 
 
 def number_rows(df: DataFrame, order: Sequence[str], key: str, base: int = 0,
@@ -92,18 +102,11 @@ def number_rows(df: DataFrame, order: Sequence[str], key: str, base: int = 0,
     n_distinct, max_copies = counted.agg(F.count(F.lit(1)), F.max("_copies")).first()
     if n_distinct == 0:
         return df.withColumn(key, F.lit(None).cast("long")).limit(0)
-    ranged, _ = _ordered_ranges(counted, order_cols, n_distinct, rows_per_range)
-    copies_per_range = dict(ranged.groupBy(F.spark_partition_id().alias("p"))
-                            .agg(F.sum("_copies")).collect())
-    n_ranges = ranged.rdd.getNumPartitions()
-    sizes = [copies_per_range.get(p, 0) for p in range(n_ranges)]
-    offsets = [sum(sizes[:i]) for i in range(n_ranges)]
-    within = (Window.partitionBy("_range").orderBy(*order_cols)
+    ranged = _ordered_ranges(counted, order_cols, n_distinct, rows_per_range, F.sum("_copies"))
+    within = (Window.partitionBy("_range").orderBy("_position")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    started = (ranged.withColumn("_range", F.spark_partition_id())
-               .withColumn("_offset", _offset_lookup(offsets))
-               .withColumn("_first", F.lit(base) + F.col("_offset")
-                           + F.sum("_copies").over(within) - F.col("_copies") + F.lit(1)))
+    started = ranged.withColumn("_first", F.lit(base) + F.col("_before")
+                                + F.sum("_copies").over(within) - F.col("_copies") + F.lit(1))
     # Split each row's copies into chunks of at most ``expand_chunk``; the
     # chunk rows are spread round-robin before they are expanded.
     chunks = (started
@@ -113,6 +116,6 @@ def number_rows(df: DataFrame, order: Sequence[str], key: str, base: int = 0,
               .withColumn("_hi", F.least(F.col("_first") + F.col("_copies") - 1,
                                          F.col("_lo") + expand_chunk - 1)))
     if max_copies > expand_chunk:
-        chunks = chunks.repartition(max(1, n_ranges))
+        chunks = chunks.repartition(math.ceil(n_distinct / rows_per_range))
     expanded = chunks.withColumn(key, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
     return expanded.select(*df.columns, key)

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +15,7 @@ from starloom.functions import (
     sale_date,
     utc_date,
 )
-from starloom.operators.keys import assign_keys, number_rows
+from starloom.operators.keys import assign_keys, number_rows, running_totals
 from starloom.operators.merge import replace_by_keys, scd1_upsert
 from starloom.operators.versions import latest_versions
 from starloom.plans.dimensions import DIM_BRANCH, incoming_members, refresh_dimension
@@ -158,3 +159,12 @@ def test_number_rows_numbers_copies_densely(spark, rows, per_range, chunk):
     assert sorted(r.id for r in got) == list(range(11, 11 + len(rows)))
     ordered = sorted(((r.a is not None, r.a or 0, r.b), r.id) for r in got)
     assert [i for _, i in ordered] == sorted(i for _, i in ordered)
+
+
+def test_running_totals_take_many_ranges(spark):
+    running_totals(spark, {0: 1}).collect()  # the session's first such table is slower
+    start = time.perf_counter()
+    totals = running_totals(spark, {r: r % 3 for r in range(100_000)}).collect()
+    assert time.perf_counter() - start < 2
+    assert [(r._range, r._before) for r in totals[:5]] == [(0, 0), (1, 0), (2, 1), (3, 3), (4, 3)]
+    assert totals[-1]._before == sum(r % 3 for r in range(99_999))
