@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import pairwise
 
@@ -23,12 +24,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.text import REMEMBERED, ChunkEncoder, read_documents, tokenizer_file
+from starloom.llm.text import SHORT, ChunkEncoder, id_lists, map_texts, read_documents, tokenizer_file
 
 #: Splits a text into pieces that are encoded one by one: contractions, letters,
 #: numbers and other signs with a space before them, and white space.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Token pairs and pieces that a worker remembers: some 10 MB each.
+PAIRS = PIECES = 50_000
 #: A rank above all others.
 NEVER = 1 << 62
 
@@ -44,7 +47,7 @@ class ByteBPE:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self.automaton.make_automaton()
-        self.compatible = lru_cache(REMEMBERED)(self._compatible)
+        self.compatible = lru_cache(PAIRS)(self._compatible)
         self.edge = lru_cache(None)(self._edge)  # these two have an entry or two a token at most
         self.shorter = lru_cache(None)(self._shorter)
         self._pieces: dict[str, bytes] = {}
@@ -129,10 +132,10 @@ class ByteBPE:
         for piece in self.split(text):
             ids = known.get(piece)
             if ids is None:
-                if len(known) >= REMEMBERED:
+                if len(known) >= PIECES:
                     known.clear()
                 ids = array("I", self.encode_piece(piece.encode())).tobytes()
-                if len(piece) < 64:
+                if len(piece) <= SHORT:
                     known[piece] = ids
             found.append(ids)
         return b"".join(found)
@@ -156,10 +159,7 @@ def encode(text: Column | str, ranks_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
         bpe = load(ranks_path)
-        ids = [bpe.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int64)
-        values = np.frombuffer(b"".join(ids), np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        return id_lists([bpe.encode(t.as_py() or "") for t in texts])
 
     return of.asNondeterministic()(text)
 
@@ -175,14 +175,19 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     return of(ids)
 
 
-def little_endian(ids: Column | str) -> Column:
-    """An array of int as the bytes of its little-endian 32-bit integers."""
-    @F.arrow_udf("binary")
-    def of(arrays: pa.Array) -> pa.Array:
-        return pa.array((None if a.values is None else a.values.to_numpy(zero_copy_only=False).astype("<i4").tobytes()
-                         for a in arrays), pa.binary())
+def encode_and_decode(docs: DataFrame, keep: Sequence[str], ranks_path: str, text_col: str = "text",
+                      packed: bool = False) -> DataFrame:
+    """The columns ``keep`` of ``docs``, the token ``ids`` of each whole text and the
+    bytes ``decoded`` from them, in one pass. ``packed`` ids are little-endian 32-bit
+    integers in one binary value, not an array of int. NULL encodes as empty."""
+    def derive(texts: list[str | None]) -> list[pa.Array]:
+        bpe = load(ranks_path)
+        ids = [bpe.encode(text or "") for text in texts]
+        arrays = [np.frombuffer(i, np.uint32) for i in ids]
+        shown = pa.array([a.astype("<u4").tobytes() for a in arrays], pa.binary()) if packed else id_lists(ids)
+        return [shown, pa.array([bpe.decode(a.tolist()) for a in arrays], pa.binary())]
 
-    return of(ids)
+    return map_texts(docs, keep, text_col, f"ids {'binary' if packed else 'array<int>'}, decoded binary", derive)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -190,8 +195,6 @@ def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None
     ids and of the text decoded from them, to compare runs and vocabularies. The
     vocabulary defaults to byte_bpe_50k.tiktoken of TOKENIZER_DIR."""
     ranks_path = ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = read_documents(spark, data_dir).select("doc_id", encode("text", ranks_path).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", ranks_path), 256).alias("decoded_sha256"))
+    encoded = encode_and_decode(read_documents(spark, data_dir), ["doc_id"], ranks_path, packed=True)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

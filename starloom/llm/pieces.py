@@ -13,22 +13,21 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.text import read_documents, tokenizer_file
+from starloom.llm.text import id_lists, map_texts, read_documents, tokenizer_file
 
 MARKER = "▁"
-#: Letters in a chunk, and chunks, that a task remembers: some 60 MB at most.
-SHORT, REMEMBERED = 24, 300_000
-#: Texts whose chunks are looked up together.
-TEXTS = 256
+#: Letters in a chunk, and chunks, that a task remembers: some 50 MB at most.
+SHORT, REMEMBERED = 24, 200_000
 
 _chunks = re.compile(" +[^ ]*").findall
 
@@ -67,31 +66,16 @@ def load(model_path: str) -> PieceTable:
     return PieceTable(model_path)
 
 
-def encode(text: Column | str, model_path: str) -> Column:
-    """Ids of each whole text as an array of int, without begin or end ids; NULL
-    encodes as empty. Marked as not deterministic, so that Spark encodes a text once
-    however often its ids are used. Every machine must be able to read the model."""
-    @F.arrow_udf("array<int>")
-    def of(texts: pa.Array) -> pa.Array:
-        table, found = load(model_path), []
-        for i in range(0, len(texts), TEXTS):
-            found += table.encode(texts.slice(i, TEXTS).to_pylist())
-        ends = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int64)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+def encode_and_decode(docs: DataFrame, keep: Sequence[str], model_path: str, text_col: str = "text") -> DataFrame:
+    """The columns ``keep`` of ``docs``, the ``ids`` of each whole text, without begin or
+    end ids, and the text ``decoded`` from them. NULL encodes as empty. Bytes that are
+    no UTF-8 decode to replacement characters. Every machine must be able to read the model."""
+    def derive(texts: list[str | None]) -> list[pa.Array]:
+        table = load(model_path)
+        ids = id_lists(table.encode(texts))
+        return [ids, pa.array([table.model.decode(i) if i else "" for i in ids.to_pylist()], pa.string())]
 
-    return of.asNondeterministic()(text)
-
-
-def decode(ids: Column | str, model_path: str) -> Column:
-    """The text that an array of ids stands for; NULL gives NULL. Bytes that are no
-    UTF-8 become replacement characters."""
-    @F.arrow_udf("string")
-    def of(arrays: pa.Array) -> pa.Array:
-        model = load(model_path).model
-        return pa.array((None if a.values is None else model.decode(a.values.to_pylist()) if len(a.values) else ""
-                         for a in arrays), pa.string())
-
-    return of(ids)
+    return map_texts(docs, keep, text_col, "ids array<int>, decoded string", derive)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -99,8 +83,8 @@ def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None
     the text decoded from them, to compare runs and models. The model defaults to
     piece_bpe_32k.model of TOKENIZER_DIR."""
     model_path = model_path or tokenizer_file("piece_bpe_32k.model")
-    encoded = read_documents(spark, data_dir).select("doc_id", encode("text", model_path).alias("ids"))
+    encoded = encode_and_decode(read_documents(spark, data_dir), ["doc_id"], model_path)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode("ids", model_path), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
