@@ -7,46 +7,58 @@ hashes of neighbouring words choose one, so that equal passages are cut alike
 whatever surrounds them. Clauses are normalised and hashed, digests are
 grouped over all documents, and the earliest occurrence (smallest document id,
 then offset) keeps its text. Short clauses repeat by chance, so the others are
-removed only in runs of adjacent repeated clauses with enough words.
+removed only in runs of adjacent repeated clauses with enough words, or as whole
+lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from starloom.llm.text import read_documents
+from starloom.llm.text import TEXTS, read_documents
 from starloom.operators.staging import stage
 
-#: Least words in a run of repeated clauses for its removal. A shared passage
-#: of 50 words or more reaches it, since it loses at most SPAN words at each end.
-MIN_WORDS = 25
 #: Of so many neighbouring gaps between words, at least one is a border.
-SPAN = 12
+SPAN = 16
+#: Least words in a run of repeated clauses for its removal: too many to repeat by
+#: chance. A shared passage of 50 words has more, since it loses SPAN at each end at most.
+MIN_WORDS = 16
+#: Least words in whole repeated lines for their removal.
+LINE_WORDS = 5
 
 _BREAK = regex.compile(r"\s*\n\s*|(?<=[.!?])\s+|\s+(?=\p{Lu}\p{Ll})")
 #: Scripts without spaces between words: each letter counts as a word.
 _UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 _WORD = regex.compile(rf"[{_UNSPACED}][^\w\s]*|[^\s{_UNSPACED}]+")
 _EDGES = " \t\r\x0b\x0c.,;:!?\"'()[]"
-_CLAUSES = "index int, start int, end int, words int, digest binary, again boolean"
-
-
-def clauses(text: str) -> Iterator[tuple[int, int, list[str]]]:
-    """Start, end and lower-cased words of each clause that has any."""
-    start = 0
-    for gap in _BREAK.finditer(text):
-        if gap.start() > start:
-            yield from _pieces(text, start, gap.start())
-        start = gap.end()
-    yield from _pieces(text, start, len(text))
+#: A clause: its place and offsets in the text; ``edges`` is 1 if it begins a line, 2 if it ends one, 3 if both.
+_CLAUSES = T.StructType([T.StructField("digest", T.LongType()),
+                         *(T.StructField(name, T.IntegerType()) for name in ("index", "start", "end", "words", "edges")),
+                         T.StructField("again", T.BooleanType())])
+
+
+def clauses(text: str) -> Iterator[tuple[int, int, list[str], bool, bool]]:
+    """Start, end and lower-cased words of each clause that has any, and whether it
+    begins and ends a line."""
+    start, begins = 0, True
+    for gap in [*_BREAK.finditer(text), None]:
+        stop, ends = (gap.start(), "\n" in gap.group()) if gap else (len(text), True)
+        pieces = list(_pieces(text, start, stop)) if stop > start else []
+        for i, piece in enumerate(pieces, 1):
+            yield *piece, begins and i == 1, ends and i == len(pieces)
+        if pieces or ends:
+            begins = ends
+        start = gap.end() if gap else stop
 
 
 def _pieces(text: str, start: int, end: int) -> Iterator[tuple[int, int, list[str]]]:
@@ -83,80 +95,97 @@ def _smallest(hashes: list[int]) -> Iterator[int]:
 
 
 def _hash_clauses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each clause with the first two columns of its row, for about a batch of
-    rows at a time. ``again``: the same text has had the clause before."""
+    """Each clause with the first two columns of its row. ``again``: the same text has
+    had the clause before."""
     for batch in batches:
-        for piece in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+        for lot in (batch.slice(i, TEXTS) for i in range(0, batch.num_rows, TEXTS)):
             rows, found = [], []
-            for row, text in enumerate(piece.column(2).to_pylist()):
-                seen: set[bytes] = set()
-                for index, (start, end, parts) in enumerate(clauses(text or "")):
-                    digest = xxhash.xxh128_digest(" ".join(parts).strip(_EDGES))
-                    found.append((index, start, end, len(parts), digest, digest in seen))
+            for row, text in enumerate(lot.column(2).to_pylist()):
+                seen: set[int] = set()
+                for index, (start, end, parts, begins, ends) in enumerate(clauses(text or "")):
+                    digest = xxhash.xxh3_64_intdigest(" ".join(parts).strip(_EDGES)) - (1 << 63)
+                    found.append((digest, index, start, end, len(parts), begins + 2 * ends, digest in seen))
                     seen.add(digest)
                     rows.append(row)
-            columns = list(zip(*found)) or [[]] * 6
-            kinds = [pa.int32()] * 4 + [pa.binary(), pa.bool_()]
+            columns = list(zip(*found)) or [[]] * len(_CLAUSES.fields)
             yield pa.RecordBatch.from_arrays(
-                [piece.column(i).take(pa.array(rows, pa.int32())) for i in (0, 1)]
-                + [pa.array(c, k) for c, k in zip(columns, kinds)],
-                ["id", "text_hash", *(f.split()[0] for f in _CLAUSES.split(", "))])
+                [lot.column(i).take(pa.array(rows, pa.int32())) for i in (0, 1)]
+                + [pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, _CLAUSES)],
+                ["id", "text_hash", *_CLAUSES.fieldNames()])
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_words: int = MIN_WORDS) -> DataFrame:
-    """For each text with something to remove: ``id``, ``text_hash`` and
-    ``spans``, an array of (start, end, words) in character offsets.
+def repeated_clauses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For each text with repeated clauses: ``id``, ``text_hash`` and ``clauses``.
 
     A clause counts as repeated when a smaller id has it too, or the same text
     has it earlier. Rows that share an id tie and do not count against each
     other. NULL ids come last. Digests are reduced to their smallest id before
-    any join, so a line found in a third of all documents costs one row a task.
-    """
-    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    schema = T.StructType([*source.schema.fields[:2], *T._parse_datatype_string(_CLAUSES).fields])
-    found = stage(source.mapInArrow(_hash_clauses, schema), "clauses")
-    shared = (found.where("NOT again").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("texts"))
+    any join, so a line found in a third of all documents costs one row a task;
+    only clauses that another text has are then gathered by text."""
+    source = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    found = stage(source.mapInArrow(_hash_clauses, T.StructType([*source.schema.fields[:2], *_CLAUSES])), "clauses")
+    new = found.where("NOT again").drop("again")
+    shared = (new.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("texts"))
               .where("texts > 1 AND first IS NOT NULL").select("digest", "first"))
-    later = found.where("NOT again").join(shared, "digest").where("id IS NULL OR id > first")
-    columns = ["id", "text_hash", "index", "start", "end", "words"]
-    repeated = found.where("again").select(*columns).union(later.select(*columns))
-
-    order = Window.partitionBy("id", "text_hash").orderBy("index")
-    runs = (repeated.withColumn("run", F.col("index") - F.dense_rank().over(order))
-            .groupBy("id", "text_hash", "run", "index").agg(*(F.first(c).alias(c) for c in ("start", "end", "words")))
-            .groupBy("id", "text_hash", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-            .where(F.col("words") >= min_words))
-    return runs.groupBy("id", "text_hash").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end", "words"))).alias("spans"))
-
-
-def cut(text: Column | str, spans: Column | str) -> Column:
-    """``text`` without the given spans; unchanged where they are NULL."""
-    @F.arrow_udf("string")
-    def of(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array([_cut(t, s) for t, s in zip(texts.to_pylist(), removed.to_pylist())], pa.string())
-
-    return F.when(F.col(spans).isNull(), F.col(text)).otherwise(of(text, spans))
-
-
-def _cut(text: str | None, spans: list[dict] | None) -> str | None:
-    if text is None or not spans:
-        return text
+    later = new.join(shared, "digest").where("id IS NULL OR id > first")
+    clause = F.struct("index", "start", "end", "words", "edges")
+    return (later.select("id", "text_hash", clause.alias("clause"))
+            .union(found.where("again").select("id", "text_hash", clause.alias("clause")))
+            .groupBy("id", "text_hash").agg(F.collect_set("clause").alias("clauses")))
+
+
+def removable(repeated: Sequence[dict], min_words: int = MIN_WORDS, line_words: int = LINE_WORDS) -> list[dict]:
+    """The spans to remove from a text: runs of adjacent repeated clauses with
+    ``min_words`` or more, and of other runs the whole lines in them, if these have
+    ``line_words`` or more together."""
+    runs: list[list[dict]] = []
+    for clause in sorted(repeated, key=itemgetter("index")):
+        if runs and runs[-1][-1]["index"] == clause["index"] - 1:
+            runs[-1].append(clause)
+        else:
+            runs.append([clause])
+    spans = []
+    for run in runs:
+        least = min_words
+        if sum(clause["words"] for clause in run) < min_words:
+            first = next((i for i, clause in enumerate(run) if clause["edges"] & 1), len(run))
+            last = next((i for i in range(len(run), 0, -1) if run[i - 1]["edges"] & 2), 0)
+            run, least = run[first:last], line_words
+        words = sum(clause["words"] for clause in run)
+        if run and words >= least:
+            spans.append({"start": run[0]["start"], "end": run[-1]["end"], "words": words})
+    return spans
+
+
+def cut(text: str, spans: Sequence[dict]) -> str:
+    """``text`` without the given spans."""
     edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(text)]
     return "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_words: int = MIN_WORDS) -> DataFrame:
-    """``row`` (all columns of ``docs``), ``text`` without its repeated passages
-    and ``spans``, what was removed at which original offsets (NULL if nothing).
-    Every row stays; a text that was repeated whole ends up empty."""
-    spans = repeated_spans(docs, id_col, text_col, min_words)
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_hash"))
-    joined = rows.join(spans, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    return joined.withColumn("text", F.col(f"row.{text_col}")).select("row", cut("text", "spans").alias("text"), "spans")
+                   min_words: int = MIN_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
+    """``row`` (all columns of ``docs``), ``text`` without its repeated passages and
+    lines, and ``spans``, what was removed at which original offsets, in characters
+    (NULL if nothing). Every row stays; a text that was repeated whole ends up empty."""
+    @F.arrow_udf("struct<text string, spans array<struct<start int, end int, words int>>>")
+    def cleaned(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        rows = []
+        for text, clauses in zip(texts, repeated):
+            text, spans = text.as_py(), removable(clauses.as_py(), min_words, line_words)
+            rows.append({"text": cut(text, spans), "spans": spans or None})
+        return pa.array(rows, pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct(
+            {"start": pa.int32(), "end": pa.int32(), "words": pa.int32()}))}))
+
+    repeated = repeated_clauses(docs, id_col, text_col)
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.hash(text_col).alias("own_hash"))
+    joined = rows.join(repeated, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
+    has_any = F.col("clauses").isNotNull()
+    text = F.col(f"row.{text_col}")
+    # Where nothing repeats, the worker gets NULL in place of the text.
+    done = joined.select("row", has_any.alias("any"), cleaned.asNondeterministic()(
+        F.when(has_any, text).otherwise(""), F.coalesce("clauses", F.array().cast(repeated.schema["clauses"].dataType))).alias("new"))
+    return done.select("row", F.when(F.col("any"), F.col("new.text")).otherwise(text).alias("text"), "new.spans")
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
