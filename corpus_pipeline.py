@@ -42,8 +42,9 @@ def without_benchmark_questions(spark: SparkSession, docs: DataFrame, sf_dir: st
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode("text", ranks).alias("ids"))
-    return encoded.select("*", F.size("ids").alias("n_tokens"), bpe.decode("ids", ranks).cast("string").alias("text"))
+    encoded = bpe.encode_and_decode(docs, ["doc_id", "lang", "source"], ranks)
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
+                          F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
