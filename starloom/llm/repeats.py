@@ -157,6 +157,22 @@ def removable(repeated: Sequence[dict], min_words: int = MIN_WORDS, line_words:
     return spans
 
 
+_SPAN = T.StructType([T.StructField(name, T.IntegerType()) for name in ("start", "end", "words")])
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   min_words: int = MIN_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
+    """``id``, ``text_hash`` and ``spans``, in character offsets, of each text that has
+    something to remove."""
+    @F.arrow_udf(T.ArrayType(_SPAN))
+    def spans(repeated: pa.Array) -> pa.Array:
+        found = (removable(clauses.as_py(), min_words, line_words) for clauses in repeated)
+        return pa.array([removed or None for removed in found], to_arrow_type(T.ArrayType(_SPAN)))
+
+    found = repeated_clauses(docs, id_col, text_col).select("id", "text_hash", spans.asNondeterministic()("clauses").alias("spans"))
+    return found.where("spans IS NOT NULL")
+
+
 def cut(text: str, spans: Sequence[dict]) -> str:
     """``text`` without the given spans."""
     edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(text)]
@@ -167,25 +183,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    min_words: int = MIN_WORDS, line_words: int = LINE_WORDS) -> DataFrame:
     """``row`` (all columns of ``docs``), ``text`` without its repeated passages and
     lines, and ``spans``, what was removed at which original offsets, in characters
-    (NULL if nothing). Every row stays; a text that was repeated whole ends up empty."""
-    @F.arrow_udf("struct<text string, spans array<struct<start int, end int, words int>>>")
-    def cleaned(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        rows = []
-        for text, clauses in zip(texts, repeated):
-            text, spans = text.as_py(), removable(clauses.as_py(), min_words, line_words)
-            rows.append({"text": cut(text, spans), "spans": spans or None})
-        return pa.array(rows, pa.struct({"text": pa.string(), "spans": pa.list_(pa.struct(
-            {"start": pa.int32(), "end": pa.int32(), "words": pa.int32()}))}))
-
-    repeated = repeated_clauses(docs, id_col, text_col)
+    (NULL if nothing). Every row stays; a text that was repeated whole ends up empty.
+
+    The spans are stored first, so that Spark knows their size when it joins them:
+    whole texts are shuffled only if the spans are too many to broadcast."""
+    @F.arrow_udf("string")
+    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array((text.as_py() and cut(text.as_py(), removed.as_py() or ()) for text, removed in zip(texts, spans)), pa.string())
+
+    spans = stage(repeated_spans(docs, id_col, text_col, min_words, line_words), "spans")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.hash(text_col).alias("own_hash"))
-    joined = rows.join(repeated, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
-    has_any = F.col("clauses").isNotNull()
-    text = F.col(f"row.{text_col}")
-    # Where nothing repeats, the worker gets NULL in place of the text.
-    done = joined.select("row", has_any.alias("any"), cleaned.asNondeterministic()(
-        F.when(has_any, text).otherwise(""), F.coalesce("clauses", F.array().cast(repeated.schema["clauses"].dataType))).alias("new"))
-    return done.select("row", F.when(F.col("any"), F.col("new.text")).otherwise(text).alias("text"), "new.spans")
+    joined = rows.join(spans, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash")), "left")
+    text, has_any = F.col(f"row.{text_col}"), F.col("spans").isNotNull()
+    # The worker gets only the texts that change.
+    return joined.select("row", F.when(has_any, without(F.when(has_any, text), "spans")).otherwise(text).alias("text"), "spans")
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:

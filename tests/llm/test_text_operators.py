@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starloom.llm import (bpe, components, contamination, language_id, language_model, preferences, quality, records,
                           repeats, simhash, url_filter)
+from starloom.llm import text as text_module
 from starloom.llm.text import tokenizer_file
 from starloom.sources.storage import new_work_dir
 
@@ -112,6 +113,34 @@ def test_repeated_passages_go_and_clean_texts_stay(spark):
     assert len(found[3].text) + len(removed) == len(texts[3])
 
 
+def test_repeated_lines_and_runs_equal_brute_force(spark):
+    """Texts of whole lines, in which a line is repeated if an earlier document or
+    line has it. Made-up lines of 1 to 20 words, so some are too short to go."""
+    rnd = random.Random(3)
+    pool = [" ".join(_prose(rnd, n).replace(".", "").lower().split()) for n in (1, 2, 3, 5, 7, 9, 12, 16, 20) * 2]
+    docs = {i: "\n".join(rnd.choice(pool) if rnd.random() < .3 else f"unique {i} line {j}" for j in range(12)) for i in range(25)}
+    docs[25] = docs[3]
+    seen, want = set(), {}
+    for i, text in docs.items():
+        lines, repeated = text.split("\n"), []
+        for line in lines:
+            repeated.append(line in seen)
+            seen.add(line)
+        kept, at = [], 0
+        while at < len(lines):
+            end = at
+            while end < len(lines) and repeated[end]:
+                end += 1
+            if sum(len(line.split()) for line in lines[at:end]) < repeats.LINE_WORDS:
+                end = max(end, at + 1)
+                kept += lines[at:end]
+            at = end
+        want[i] = kept
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    got = {r.row.doc_id: [line for line in r.text.split("\n") if line] for r in repeats.remove_repeats(rows).collect()}
+    assert got == want and want[25] == []
+
+
 @pytest.mark.parametrize("kind", ["lower case", "capitals", "chinese"])
 def test_passages_without_clause_borders_go_whatever_surrounds_them(spark, kind):
     rnd = random.Random(8)
@@ -181,6 +210,18 @@ def test_bpe_equals_tiktoken_and_decodes(spark, odd_docs):
         assert row.ids == expected.encode_ordinary(row.text or "") and bytes(row.back) == (row.text or "").encode()
 
 
+def test_bpe_remembers_short_chunks_only_and_replaces_a_column_named_ids(spark, odd_docs):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    own, rnd = bpe.load(path), random.Random(5)
+    for size in (2000, 20000):  # texts with hardly a space
+        own.encode(" ".join("".join(rnd.choices("abcdefgh", k=size)) for _ in range(20)))
+    remembered = [*own.encode._known, *own._pieces]
+    assert max(map(len, remembered), default=0) <= text_module.SHORT
+    rows = bpe.encode_and_decode(odd_docs.withColumn("ids", F.lit("own")), ["doc_id", "ids"], path).collect()
+    assert sorted(bytes(r.decoded) for r in rows) == sorted((r.text or "").encode() for r in odd_docs.collect())
+    assert all(own.decode(r.ids) == bytes(r.decoded) for r in rows)
+
+
 def test_records_round_trip_and_notice_damage(spark, odd_docs, tmp_path):
     folder = new_work_dir(spark, "records")
     index = records.write_records(odd_docs, folder, tokenizer_file("byte_bpe_50k.json"))
