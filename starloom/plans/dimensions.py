@@ -7,7 +7,7 @@ A refresh takes a batch of silver rows and the published dimension:
    attributes come from its row with the greatest ``updated_at`` (ties go
    to the greatest attribute tuple, NULL lowest);
 2. members already present keep their key and take the incoming attributes,
-   NULL included;
+   NULL included, unless those stored are from a later time;
 3. new members get keys ``max + 1, max + 2, ...`` in natural-key order;
 4. members the batch does not mention stay as they are.
 
@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import ROWS_PER_RANGE, assign_keys
+from starloom.operators.staging import stage
+
+#: The time of a stored member's attributes.
+AS_OF = "as_of"
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,10 @@ DIM_DATE = DimensionSpec("dim_date", "Date_ID", "Date_Id", "dim_date_key", (), "
 STAR_DIMENSIONS = (DIM_BRANCH, DIM_DEALER, DIM_MODEL, DIM_DATE)
 
 
-def incoming_members(spec: DimensionSpec, silver: DataFrame, order: str = "updated_at") -> DataFrame:
-    """One row per non-NULL natural key of the batch with its latest attributes.
+def incoming_members(spec: DimensionSpec, silver: DataFrame, order: str = "updated_at",
+                     dated: bool = False) -> DataFrame:
+    """One row per non-NULL natural key of the batch with its latest attributes,
+    and if ``dated`` with their time, ``AS_OF``.
 
     ``max(struct(updated_at, attributes))`` is a partial aggregate, so the
     hot dealer's rows are reduced on every map task before the shuffle.
@@ -57,40 +63,50 @@ def incoming_members(spec: DimensionSpec, silver: DataFrame, order: str = "updat
     if not spec.attributes:
         return rows.select(F.col(spec.source_key).alias(spec.key_column)).distinct()
     latest = rows.groupBy(spec.source_key).agg(
-        F.max(F.struct(F.col(order), *[F.col(a) for a in spec.attributes])).alias("_latest"))
+        F.max(F.struct(F.col(order).alias(AS_OF), *[F.col(a) for a in spec.attributes])).alias("_latest"))
     return latest.select(F.col(spec.source_key).alias(spec.key_column),
-                         *[F.col("_latest." + a).alias(a) for a in spec.attributes])
+                         *[F.col("_latest." + a).alias(a) for a in (*spec.attributes, *[AS_OF] * dated)])
 
 
 def refresh_dimension(spec: DimensionSpec, incoming: DataFrame, current: DataFrame | None,
                       max_key: int, rows_per_range: int = ROWS_PER_RANGE,
                       at_most: int | None = None) -> tuple[DataFrame, int | None]:
-    """The refreshed dimension and its new greatest key.
-
-    When ``at_most`` (an upper bound on the number of incoming members, such
-    as the batch's row count) fits in one key range, new members are not
-    counted in advance and the new greatest key is returned as None: read it
-    from the written table instead.
+    """The refreshed dimension and its new greatest key, by one join.
+
+    Attributes with a time replace only older ones, so dated batches may come in any
+    order; without times the incoming ones always win. When ``at_most`` (an upper
+    bound on the number of incoming members, such as the batch's row count) and the
+    members known so far fit in one key range, one sort numbers the new members
+    behind the others, and the new greatest key is returned as None: read it from
+    the written table instead.
     """
+    dated = AS_OF in incoming.columns
+    values = [*[AS_OF] * dated, *spec.attributes]
+    columns = [*spec.columns, *[AS_OF] * dated]
+    key, surrogate = spec.key_column, spec.surrogate
     if current is None:
-        new = incoming
-        kept = None
-    else:
-        keys = current.select(spec.key_column, spec.surrogate)
-        existing = incoming.join(keys, spec.key_column, "inner")
-        new = incoming.join(keys, spec.key_column, "left_anti")
-        untouched = current.join(incoming.select(spec.key_column), spec.key_column, "left_anti")
-        kept = untouched.select(*spec.columns).unionByName(existing.select(*spec.columns))
-    if at_most is not None and at_most <= rows_per_range:
-        n_new = None
-        keyed = assign_keys(new, [spec.key_column], spec.surrogate, max_key,
-                            rows_per_range=rows_per_range, at_most=at_most)
+        merged = incoming.withColumn(surrogate, F.lit(None).cast("long")).select(*columns)
     else:
-        n_new = new.count()
-        keyed = assign_keys(new, [spec.key_column], spec.surrogate, max_key,
-                            rows_per_range=rows_per_range, n_rows=n_new)
-    result = keyed.select(*spec.columns) if kept is None else kept.unionByName(keyed.select(*spec.columns))
-    return result, None if n_new is None else max_key + n_new
+        if dated and AS_OF not in current.columns:
+            current = current.withColumn(AS_OF, F.lit(None).cast("timestamp"))
+
+        def packed(name: str):  # never NULL for a member of that side
+            return F.struct(F.lit(True).alias("member"), *values).alias(name)
+
+        old = current.select(F.col(key).alias("_key"), surrogate, packed("_old"))
+        joined = incoming.select(key, packed("_new")).join(old, F.col(key) == F.col("_key"), "full")
+        taken = F.greatest("_new", "_old") if dated else F.coalesce("_new", "_old")
+        merged = joined.select(F.coalesce(key, "_key").alias(key), surrogate, taken.alias("_taken")).select(
+            key, surrogate, *[F.col("_taken")[v].alias(v) for v in values]).select(*columns)
+    if at_most is not None and max_key + at_most <= rows_per_range:
+        order = [F.col(surrogate).asc_nulls_last(), F.col(key)]
+        numbered = assign_keys(merged, order, "_number", rows_per_range=rows_per_range, at_most=max_key + at_most)
+        return numbered.withColumn(surrogate, F.coalesce(surrogate, "_number")).select(*columns), None
+    merged = stage(merged, spec.name)
+    new = merged.where(F.col(surrogate).isNull()).drop(surrogate)
+    n_new = new.count()
+    keyed = assign_keys(new, [key], surrogate, max_key, rows_per_range=rows_per_range, n_rows=n_new)
+    return merged.where(F.col(surrogate).isNotNull()).unionByName(keyed), max_key + n_new
 
 
 def build_dimension(spec: DimensionSpec, silver: DataFrame,

@@ -126,7 +126,8 @@ class Warehouse:
         return VersionedTable(self.spark, f"{self.root}/gold/{spec.name}", f"{self.gold_schema}.{spec.name}")
 
     def read_dimension(self, spec: DimensionSpec) -> DataFrame | None:
-        return self.dimension_table(spec).read()
+        stored = self.dimension_table(spec).read()
+        return None if stored is None else stored.select(*spec.columns)
 
     def read_fact(self) -> DataFrame | None:
         path = self.fact.current_path()
@@ -168,7 +169,7 @@ class Warehouse:
             pub = table.published()
             current = table.read()
             max_key = int(pub.meta.get("max_key", 0)) if pub else 0
-            result, new_max = refresh_dimension(spec, incoming_members(spec, silver), current, max_key,
+            result, new_max = refresh_dimension(spec, incoming_members(spec, silver, dated=True), current, max_key,
                                                 self.rows_per_range, at_most=batch_rows)
             seen = Observation(f"{spec.name}_keys_{uuid.uuid4().hex}")
             version = table.write(result.observe(seen, F.max(spec.surrogate).alias("max_key")))
@@ -397,7 +398,8 @@ class Warehouse:
 
         def one(spec: DimensionSpec):
             table = self.dimension_table(spec)
-            result, max_key = refresh_dimension(spec, incoming_members(spec, silver), None, 0, self.rows_per_range)
+            result, max_key = refresh_dimension(spec, incoming_members(spec, silver, dated=True), None, 0,
+                                                self.rows_per_range)
             return spec, table, table.write(result), max_key
 
         with ThreadPoolExecutor(max_workers=len(self.dimensions)) as pool:
