@@ -8,6 +8,8 @@ rows split off to a quarantine table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,14 +37,14 @@ from starloom.sources import storage
 from starloom.sources.files import overwrite_parquet, read_table
 from starloom.sources.tables import VersionedTable
 
-def build_silver(bronze: DataFrame) -> DataFrame:
-    """Rows unchanged except ``Revenue`` (text to bigint, NULL if malformed),
+def build_silver(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The sale columns and those to ``keep``. Rows unchanged except ``Revenue`` (text to bigint, NULL if malformed),
     plus model category, model name and revenue per unit.
 
     One projection over the scan: no shuffle, and the whole stage compiles
     to generated code.
     """
-    return (bronze.select(*SALE_COLUMNS)
+    return (bronze.select(*SALE_COLUMNS, *keep)
             .withColumn("Revenue", parse_whole_number("Revenue"))
             .withColumns({
                 "Model_Category": model_category("Model_ID"),

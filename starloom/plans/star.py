@@ -42,7 +42,7 @@ def monthly_batches(sales: DataFrame, first_month: dt.date = FIRST_MONTH) -> lis
 def load_yearly(spark: SparkSession, data_dir: str, dimensions=STAR_DIMENSIONS,
                 with_fact: bool = False, label: str = "yearly") -> Warehouse:
     sales = _sales(spark, data_dir)
-    wh = _warehouse(spark, label, dimensions=dimensions)
+    wh = _warehouse(spark, label, dimensions=dimensions, period="year")
     wh.run(sales, yearly_batches(sales), with_fact=with_fact)
     return wh
 

@@ -10,17 +10,19 @@ Layout under one root folder::
 
 One batch runs: extract by watermark, land bronze, build silver, refresh
 the four dimensions, merge the fact, and advance the watermark last, so a
-stop at any step is repaired by running the batch again. A run overlaps the
-steps of successive batches, each step in batch order.
+stop at any step is repaired by running the batch again. A run lands all waiting
+batches and builds their silver in one job each, then loads them in order.
+
+Names and fact rows keep the time they are from. A tuple of the four fact keys
+keeps the rows of its latest period (month or year of the update), whatever batch
+they came in, so batches may come late, in any order and of any size.
 
 Dimensions and silver are rewritten as new versions and published by a
 pointer file; the fact is partitioned by a bucket of the date key and a hash
 bucket of its four keys, and a batch rewrites only the partitions its rows
-fall in (dynamic partition overwrite), so the merge cost follows the batch,
-not the table, even when one date holds a large share of all rows. The merged
-partitions are stored apart and recorded before they replace the old ones, so
-a merge that stops half-way loses nothing: readers take the recorded
-partitions, and the next merge puts them in place first.
+fall in, so the merge cost follows the batch, not the table, even when one date
+holds a large share of all rows. A merge that stops half-way loses nothing (see
+``starloom.sources.partitions``).
 """
 
 from __future__ import annotations
@@ -28,41 +30,39 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions import safe_ratio
+from starloom.functions import safe_ratio, utc_date
 from starloom.operators.keys import ROWS_PER_RANGE
 from starloom.operators.lookup import star_join_left
-from starloom.operators.merge import replace_by_keys
 from starloom.operators.staging import stage
 from starloom.plans.dimensions import STAR_DIMENSIONS, DimensionSpec, incoming_members, refresh_dimension
 from starloom.plans.incremental import WatermarkStore, batch_low, extract_incremental, from_micros
 from starloom.plans.quality import IntegrityError, check_foreign_keys, surrogate_key_report
-from starloom.plans.relay import Relay
 from starloom.plans.silver import build_silver
 from starloom.schema import SALE_COLUMNS
 from starloom.sources import storage
-from starloom.sources.files import land_bronze, read_bronze_batch
+from starloom.sources.files import land_bronze, read_bronze, read_bronze_batch
+from starloom.sources.partitions import PENDING as PENDING_MERGE
+from starloom.sources.partitions import PartitionedTable
 from starloom.sources.tables import VersionedTable, rebalanced
 
 FACT_MEASURES = ["Revenue", "Units_Sold", "Revenue_Per_Unit_Sold"]
 FACT_KEYS = ["dim_branch_key", "dim_dealer_key", "dim_model_key", "dim_date_key"]
 FACT_COLUMNS = FACT_MEASURES + FACT_KEYS
 FACT_SCHEMA = ("Revenue bigint, Units_Sold bigint, Revenue_Per_Unit_Sold double, dim_branch_key bigint, "
-               "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, date_bucket bigint, key_bucket bigint")
+               "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, period date, batch_id string, "
+               "date_bucket bigint, key_bucket bigint")
 FACT_PARTITIONS = ["date_bucket", "key_bucket"]
 SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
-#: Names the stored partitions of a merge that are still to be put in place.
-PENDING_MERGE = "_pending_merge"
-#: Batches of a run that are worked on at once.
-BATCHES_AT_ONCE = 4
 
 
 class LoadStopped(RuntimeError):
@@ -83,6 +83,22 @@ class BatchResult:
     new_members: dict = field(default_factory=dict)
 
 
+def latest_periods(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``stored`` and ``batch`` rows together. Of each tuple of the four keys that
+    ``batch`` has, only the rows of the latest period stay.
+
+    Periods are reduced to the latest per tuple before the join, so a tuple with a
+    large share of all rows costs one row a task."""
+    rows = batch.withColumn("_new", F.lit(True))
+    if stored is not None:
+        rows = stored.withColumn("_new", F.lit(False)).unionByName(rows)
+    latest = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in FACT_KEYS]).agg(
+        F.max("period").alias("_latest"), F.max("_new").alias("_touched")).where("_touched")
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in FACT_KEYS])
+    return (rows.join(latest, same, "left").where(F.col("_latest").isNull() | (F.col("period") == F.col("_latest")))
+            .select(*batch.columns))
+
+
 class Warehouse:
     """Bronze, silver and the gold star of one warehouse under ``root``.
 
@@ -94,7 +110,7 @@ class Warehouse:
                  gold_schema: str = "gold", dimensions: Sequence[DimensionSpec] = STAR_DIMENSIONS,
                  date_bucket_width: int = 32, key_buckets: int | None = None,
                  rows_per_fact_partition: int = 5_000_000, rows_per_range: int = ROWS_PER_RANGE,
-                 parallel_dimensions: bool = True):
+                 parallel_dimensions: bool = True, period: str = "month"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.silver_schema = silver_schema
@@ -105,10 +121,10 @@ class Warehouse:
         self.rows_per_fact_partition = rows_per_fact_partition
         self.rows_per_range = rows_per_range
         self.parallel_dimensions = parallel_dimensions
+        self.period = period
         self._in_run = False
         self._schemas_made = False
         self._cached_log: list[tuple[str, dt.datetime]] | None = None
-        self._landed_mark: dt.datetime | None = None
         self.bronze_path = f"{self.root}/bronze/sale_records"
         self.silver = VersionedTable(spark, f"{self.root}/silver/carsales", f"{silver_schema}.carsales")
         self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales")
@@ -133,15 +149,12 @@ class Warehouse:
         path = self.fact.current_path()
         return None if path is None else self._stored_fact(path).select(*FACT_COLUMNS)
 
+    def _fact_partitions(self, path: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, f"{self.root}/control/merges")
+
     def _stored_fact(self, path: str) -> DataFrame:
-        """The fact with its partition columns. Partitions of a merge that
-        stopped before they were all in place are read from where it stored them."""
-        rows = self.spark.read.schema(FACT_SCHEMA).parquet(path)
-        pending = storage.read_text(self.spark, f"{path}/{PENDING_MERGE}")
-        if not pending:
-            return rows
-        merged = self.spark.read.schema(FACT_SCHEMA).parquet(pending)
-        return replace_by_keys(rows, merged, FACT_PARTITIONS)
+        """The fact with its periods, batches and partition columns."""
+        return self._fact_partitions(path).read()
 
     def create_schemas(self) -> None:
         if self._schemas_made:
@@ -193,7 +206,11 @@ class Warehouse:
         for spec in STAR_DIMENSIONS:
             dim = self.read_dimension(spec)
             dims.append((dim, spec.key_column, spec.source_key, spec.surrogate))
-        return star_join_left(silver, dims).select(*FACT_COLUMNS)
+        return star_join_left(silver, dims).select(*FACT_COLUMNS, *self._origin())
+
+    def _origin(self) -> list[Column]:
+        """The period of a silver row's update and the batch it came in."""
+        return [F.trunc(utc_date("updated_at"), self.period).alias("period"), F.col("batch_id")]
 
     def fact_layout(self) -> dict:
         """The stored fact's partition layout (fixed when the table is made)."""
@@ -220,52 +237,34 @@ class Warehouse:
         """Partition columns: a bucket of consecutive date keys and a hash
         bucket of the four keys (NULL keys hash like any value)."""
         return fact.withColumns({
-            "date_bucket": F.floor(F.col("dim_date_key") / layout["date_bucket_width"]),
+            "date_bucket": F.coalesce(F.floor(F.col("dim_date_key") / layout["date_bucket_width"]), F.lit(-1)),
             "key_bucket": F.pmod(F.xxhash64(*FACT_KEYS), F.lit(layout["key_buckets"])),
         })
 
-    def merge_fact(self, rows: DataFrame) -> None:
-        """Merge a batch's fact rows on the four keys: they replace every
-        stored row with the same keys (NULL equal to NULL), in the touched
-        buckets only. ``rows`` must be stored already; they are read twice.
+    def merge_fact(self, rows: DataFrame, batch_id: str) -> None:
+        """Merge the fact rows of a batch: of each tuple of the four keys (NULL equal to
+        NULL) that it has, the rows of the latest period stay, stored or new. Rows that
+        are stored from the same batch go first, so a replay changes nothing.
+        ``rows`` must be stored already; they are read more than once.
         """
         path = self.fact.current_path()
         if path is None:
             layout = self.choose_layout(rows)
-            version = self.fact.write(self.with_buckets(rows, layout), partition_by=FACT_PARTITIONS)
+            version = self.fact.write(self.with_buckets(latest_periods(rows), layout), partition_by=FACT_PARTITIONS)
             self.fact.publish(version, layout, register=not self._in_run)
             return
         self._finish_merge(path)
+        table = self._fact_partitions(path)
         batch = self.with_buckets(rows, self.fact_layout())
-        touched: dict = {}
-        for date_bucket, key_bucket in batch.select(*FACT_PARTITIONS).distinct().collect():
-            touched.setdefault(date_bucket, []).append(key_bucket)
-        if not touched:
-            return
-        scope = F.lit(False)
-        for date_bucket, key_buckets in touched.items():
-            scope = scope | (F.col("date_bucket").eqNullSafe(F.lit(date_bucket).cast("bigint"))
-                             & F.col("key_bucket").isin(key_buckets))
-        stored = self.spark.read.schema(FACT_SCHEMA).parquet(path).where(scope)
-        merged = f"{self.root}/control/merges/{uuid.uuid4().hex}"
-        (rebalanced(replace_by_keys(stored, batch, FACT_KEYS), FACT_PARTITIONS)
-         .write.partitionBy(*FACT_PARTITIONS).parquet(merged))
-        storage.write_text(self.spark, f"{path}/{PENDING_MERGE}", merged)
+        stored = table.touched_by(batch).where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+        apart = table.prepare(latest_periods(batch, stored))
         self._finish_merge(path)
-        storage.remove_scratch(self.spark, merged)
+        storage.remove_scratch(self.spark, apart)
         if not self._in_run:
             self.fact.register()
 
     def _finish_merge(self, path: str) -> None:
-        """Put the partitions of a recorded merge in place. Doing it again
-        changes nothing."""
-        pending = storage.read_text(self.spark, f"{path}/{PENDING_MERGE}")
-        if not pending:
-            return
-        (self.spark.read.schema(FACT_SCHEMA).parquet(pending)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*FACT_PARTITIONS).parquet(path))
-        storage.write_text(self.spark, f"{path}/{PENDING_MERGE}", "")
+        self._fact_partitions(path).finish()
 
     # -- one batch ----------------------------------------------------------
     def land(self, rows: DataFrame, batch_id: str) -> dict:
@@ -278,100 +277,130 @@ class Warehouse:
         return seen.get
 
     def apply_landed(self, batch_id: str, batch_rows: int, with_fact: bool = True,
-                     turn=lambda step: nullcontext()) -> dict[str, int]:
+                     after: Callable[[str], None] = lambda step: None) -> dict[str, int]:
         """Silver, the four dimensions and the fact from one landed bronze
-        batch. Every step can be repeated without changing its result. Each
-        step runs inside ``turn(step)``."""
+        batch. Every step can be repeated without changing its result; ``after``
+        is called with the name of each."""
         self.create_schemas()
-        with turn("silver"):
-            version = self.silver.write(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
-            self.silver.publish(version, register=not self._in_run)
-        silver = self.silver.read_written(version)
-        with turn("dimensions"):
-            new_members = self.refresh_dimensions(silver, batch_rows=batch_rows)
-        # Keys never change, so dimensions that a later batch has refreshed serve as well.
-        rows = stage(self.keyed_rows(silver), "fact-batch") if with_fact else None
-        with turn("fact"):
-            if with_fact:
-                self.merge_fact(rows)
+        bronze = read_bronze_batch(self.spark, self.bronze_path, batch_id)
+        return self._load_silver(self._write_silver(bronze), batch_id, batch_rows, with_fact, after)
+
+    def _write_silver(self, bronze: DataFrame) -> DataFrame:
+        """Silver of one or several bronze batches, as one published version."""
+        version = self.silver.write(build_silver(bronze, keep=["batch_id"]), partition_by=["batch_id"])
+        self.silver.publish(version, register=not self._in_run)
+        return self.silver.read_written(version)
+
+    def _load_silver(self, silver: DataFrame, batch_id: str, batch_rows: int, with_fact: bool,
+                     after: Callable[[str], None]) -> dict[str, int]:
+        """The dimensions and the fact from one batch of ``silver``."""
+        batch = silver.where(F.col("batch_id") == batch_id)
+        after("silver")
+        new_members = self.refresh_dimensions(batch, batch_rows=batch_rows)
+        after("dimensions")
+        if with_fact:
+            self.merge_fact(stage(self.keyed_rows(batch), "fact-batch"), batch_id)
+        after("fact")
         return new_members
 
+    @staticmethod
+    def _stopper(batch_id: str, stop_after: tuple[str, str] | None) -> Callable[[str], None]:
+        if stop_after is not None and stop_after[1] not in STEPS:
+            raise ValueError(f"unknown step {stop_after[1]!r}; steps are {STEPS}")
+
+        def after(step: str) -> None:
+            if stop_after == (batch_id, step):
+                raise LoadStopped(f"stopped after {step} of batch {batch_id}")
+
+        return after
+
+    def _refuse_first_load(self) -> None:
+        self._refuse_unpublished([self.silver, self.fact] + [self.dimension_table(s) for s in self.dimensions])
+
     def load_batch(self, source: DataFrame, batch_id: str, high: dt.datetime,
                    low: dt.datetime | None = None, use_watermark: bool = True, with_fact: bool = True,
-                   stop_after: tuple[str, str] | None = None, relay: Relay | None = None,
-                   position: int = 0) -> BatchResult:
+                   stop_after: tuple[str, str] | None = None) -> BatchResult:
         """Load the rows of ``source`` with ``low < updated_at <= high``.
 
         ``low`` defaults to the stored watermark, or for a batch loaded before
         to where it started then, so that a rerun keeps all its rows. A batch
         with no rows changes no table. ``stop_after=(batch_id, step)`` raises
-        ``LoadStopped`` after that step, to exercise recovery. In a run, the
-        batch takes its steps at its ``position`` in the ``relay``.
+        ``LoadStopped`` after that step, to exercise recovery.
         """
-        if stop_after is not None and stop_after[1] not in STEPS:
-            raise ValueError(f"unknown step {stop_after[1]!r}; steps are {STEPS}")
-        relay = relay or Relay()
-
-        @contextmanager
-        def turn(step: str):
-            with relay.turn(position, step):
-                yield
-                if stop_after == (batch_id, step) and rows:
-                    raise LoadStopped(f"stopped after {step} of batch {batch_id}")
-
-        rows = 0
-        with turn("bronze"):
-            self.create_schemas()
-            log = self._log() if use_watermark else []
-            if low is None:
-                low = batch_low(log, batch_id)
-                if self._landed_mark and batch_id not in dict(log):
-                    low = max(low or self._landed_mark, self._landed_mark)
-            if low is None or high > low:
-                if position == 0:
-                    self._refuse_unpublished([self.silver, self.fact]
-                                             + [self.dimension_table(s) for s in self.dimensions])
-                landed = self.land(extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, high), batch_id)
-                rows = landed["rows"]
-            if rows and self._in_run:
-                self._landed_mark = from_micros(landed["max_updated"])
-        if rows:
-            new_members = self.apply_landed(batch_id, rows, with_fact, turn)
-        else:
-            new_members = {}
-            for step in STEPS[1:-1]:
-                with turn(step):
-                    pass
-        with turn("watermark"):
-            mark = max((mark for _, mark in log), default=None)
-            if rows and use_watermark:
-                mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(landed["max_updated"]), mark)
-                log.append((batch_id, mark))
-        return BatchResult(batch_id, rows, mark, new_members)
+        after = self._stopper(batch_id, stop_after)
+        self.create_schemas()
+        log = self._log() if use_watermark else []
+        low = batch_low(log, batch_id) if low is None else low
+        mark = max((mark for _, mark in log), default=None)
+        if low is not None and high <= low:
+            return BatchResult(batch_id, 0, mark)
+        self._refuse_first_load()
+        landed = self.land(extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, high), batch_id)
+        if not landed["rows"]:
+            return BatchResult(batch_id, 0, mark)
+        after("bronze")
+        new_members = self.apply_landed(batch_id, landed["rows"], with_fact, after)
+        if use_watermark:
+            mark = self._advance(batch_id, landed["max_updated"])
+        after("watermark")
+        return BatchResult(batch_id, landed["rows"], mark, new_members)
+
+    def _advance(self, batch_id: str, max_updated: int) -> dt.datetime:
+        """Store the watermark after a batch; it never moves back."""
+        log = self._log()
+        mark = self.watermarks.advance(SOURCE_NAME, batch_id, from_micros(max_updated), max((m for _, m in log), default=None))
+        log.append((batch_id, mark))
+        return mark
+
+    def land_together(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]],
+                      low: dt.datetime | None) -> dict[str, dict]:
+        """Land several batches in bronze by one job. Each takes the rows above the end
+        of the one before it. Returns ``rows`` and ``max_updated`` of those with any."""
+        rows = extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, batches[-1][1])
+        batch = F.coalesce(*[F.when(F.col("updated_at") <= F.lit(high), F.lit(batch_id)) for batch_id, high in batches])
+        (rebalanced(rows.withColumn("batch_id", batch), ["batch_id"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.bronze_path))
+        landed = self._bronze_of(batches).groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("updated_at")).alias("max_updated"))
+        return {r.batch_id: r.asDict() for r in landed.collect()}
+
+    def _bronze_of(self, batches: Sequence[tuple[str, dt.datetime]]) -> DataFrame:
+        return read_bronze(self.spark, self.bronze_path).where(F.col("batch_id").isin([batch_id for batch_id, _ in batches]))
 
     def run(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]], with_fact: bool = True,
             stop_after: tuple[str, str] | None = None) -> list[BatchResult]:
         """Load batches in order, each bounded above by its ``high`` instant.
         Batches that the watermark log has are done and are passed over.
 
-        Up to ``BATCHES_AT_ONCE`` batches are under way at a time, every step in
-        batch order and the watermark last. After a failure the watermark stands
-        at the last batch before it. Every batch publishes its tables; the
-        session catalog is re-pointed once at the end, also when the run stops
-        early."""
-        self._in_run, self._landed_mark = True, None
+        Bronze and silver of all waiting batches come from one job each, keyed by
+        batch. Then each batch in turn refreshes the dimensions, merges the fact and
+        moves the watermark. After a failure the watermark stands at the last batch
+        before it. The session catalog is re-pointed once at the end, also when the
+        run stops early."""
+        self._stopper("", stop_after)
+        self.create_schemas()
+        log = list(self._log())
+        results = {batch_id: BatchResult(batch_id, 0, mark) for batch_id, mark in log}
+        low = max((mark for _, mark in log), default=None)
+        waiting = [b for b in batches if b[0] not in results and (low is None or b[1] > low)]
+        self._in_run = True
         try:
-            results = {batch_id: BatchResult(batch_id, 0, mark) for batch_id, mark in self._log()}
-            todo = [(batch_id, high) for batch_id, high in batches if batch_id not in results]
-            relay = Relay()
-            with ThreadPoolExecutor(max_workers=BATCHES_AT_ONCE) as pool:
-                loads = [pool.submit(self.load_batch, source, batch_id, high, with_fact=with_fact,
-                                     stop_after=stop_after, relay=relay, position=position)
-                         for position, (batch_id, high) in enumerate(todo)]
-            results.update((load.result().batch_id, load.result()) for load in loads)
-            return [results[batch_id] for batch_id, _ in batches]
+            if waiting:
+                self._refuse_first_load()
+                landed = self.land_together(source, waiting, low)
+                silver = self._write_silver(self._bronze_of(waiting)) if landed else None
+            for batch_id, _ in waiting:
+                if batch_id not in landed:
+                    continue
+                rows, after = landed[batch_id]["rows"], self._stopper(batch_id, stop_after)
+                after("bronze")
+                new_members = self._load_silver(silver, batch_id, rows, with_fact, after)
+                low = self._advance(batch_id, landed[batch_id]["max_updated"])
+                after("watermark")
+                results[batch_id] = BatchResult(batch_id, rows, low, new_members)
+            return [results.get(batch_id, BatchResult(batch_id, 0, low)) for batch_id, _ in batches]
         finally:
-            self._in_run, self._landed_mark = False, None
+            self._in_run = False
             self.register_tables()
 
     def register_tables(self) -> None:
@@ -406,7 +435,7 @@ class Warehouse:
             written = list(pool.map(one, self.dimensions))
         dims = [(self.spark.read.parquet(t.path_of(v)), s.key_column, s.source_key, s.surrogate)
                 for s, t, v, _ in written]
-        fact = star_join_left(silver, dims).select(*FACT_COLUMNS)
+        fact = star_join_left(silver.withColumn("batch_id", F.lit(batch_id)), dims).select(*FACT_COLUMNS, *self._origin())
         layout = self.choose_layout(fact)
         fact_version = self.fact.write(self.with_buckets(fact, layout), partition_by=FACT_PARTITIONS)
         self.silver.publish(silver_version)
