@@ -233,7 +233,7 @@ def late_arrivals_missed(spark: SparkSession, data_dir: str, first_run: dt.date
                     F.floor(lag_us / F.lit(1_000_000)).cast("long").alias("lag_seconds")))
 
 
-_SCHEDULE_SQL = """
+SCHEDULE_SQL = """
 WITH RECURSIVE runs(k, t) AS (
   SELECT 1, TIMESTAMPTZ '2018-02-01 00:00:00+00'
   UNION ALL SELECT k + 1, t + INTERVAL 1 MONTH FROM runs WHERE t < TIMESTAMPTZ '2025-09-01 00:00:00+00'),
@@ -242,7 +242,7 @@ per_run AS (SELECT t, (SELECT max(updated_at) FROM sale_records WHERE landed_at
 marks AS (SELECT t, w, lag(w) OVER (ORDER BY t) AS prior_w FROM per_run)
 """
 
-WATERMARK_PROGRESSION_SQL = _SCHEDULE_SQL + """
+WATERMARK_PROGRESSION_SQL = SCHEDULE_SQL + """
 SELECT m.t AS run_at,
        (SELECT count(*) FROM vis WHERE vis.first_seen = m.t
           AND (m.prior_w IS NULL OR vis.updated_at > m.prior_w)) AS rows_taken,
@@ -250,7 +250,7 @@ SELECT m.t AS run_at,
 FROM marks m
 """
 
-LATE_ARRIVALS_MISSED_SQL = _SCHEDULE_SQL + """
+LATE_ARRIVALS_MISSED_SQL = SCHEDULE_SQL + """
 SELECT v.Sale_ID, v.updated_at, v.landed_at, m.prior_w AS missed_behind,
        CAST(floor((epoch_us(v.landed_at) - epoch_us(v.updated_at)) / 1000000) AS BIGINT) AS lag_seconds
 FROM vis v LEFT JOIN marks m ON m.t = v.first_seen

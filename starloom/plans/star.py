@@ -11,10 +11,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions import safe_ratio
+from starloom.plans import sql
 from starloom.plans.dimensions import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, STAR_DIMENSIONS, DimensionSpec
-from starloom.plans.incremental import month_end_schedule, updated_range, year_end_schedule
-from starloom.plans.warehouse import FACT_COLUMNS, LoadStopped, Warehouse
+from starloom.plans.incremental import (
+    FIRST_RUN,
+    LAST_RUN,
+    SCHEDULE_SQL,
+    month_end_schedule,
+    replay_schedule,
+    updated_range,
+    year_end_schedule,
+)
+from starloom.plans.warehouse import FACT_COLUMNS, FACT_MEASURES, LATE, LoadStopped, Warehouse
 from starloom.sources import storage
 from starloom.sources.files import read_table
 
@@ -106,6 +117,43 @@ def star_kpi_by_branch_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.kpis(["BranchName"])
 
 
+def load_at_once(wh: Warehouse, sales: DataFrame, batch_id: str = "all") -> Warehouse:
+    """Sales of any number of months as one batch. The fact and the names end as after
+    monthly batches, since the latest month of each tuple wins either way."""
+    _, high = updated_range(sales)
+    wh.load_batch(sales, batch_id, high)
+    return wh
+
+
+def catch_up_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact, with natural IDs, of a warehouse that the monthly schedule has loaded
+    and that has then caught up on the rows that landed too late for it."""
+    sales = _sales(spark, data_dir)
+    _, outcome = replay_schedule(sales, FIRST_RUN, LAST_RUN)
+    wh = load_at_once(_warehouse(spark, "catch-up"), outcome.where("taken").select(*sales.columns), "scheduled")
+    wh.catch_up(sales)
+    return wh.natural_fact().select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", *FACT_MEASURES,
+                                    F.startswith("batch_id", F.lit(LATE)).alias("recovered"))
+
+
+def kpi_by_branch_month_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and revenue per unit per branch name and sale month over the star
+    that the monthly load leaves. The date dimension has no months, so a date ID counts
+    for the earliest month that any sale gives it."""
+    sales = _sales(spark, data_dir)
+    wh = load_at_once(_warehouse(spark, "branch-month"), sales)
+    months = (sales.where("Date_ID IS NOT NULL AND Year IS NOT NULL AND Month IS NOT NULL").groupBy(F.col("Date_ID").alias("Date_Id"))
+              .agg(F.min(F.struct("Year", "Month")).alias("month")).select("Date_Id", "month.*"))
+    dates = wh.read_dimension(DIM_DATE).join(months, "Date_Id", "left").drop("Date_Id")
+    branches = wh.read_dimension(DIM_BRANCH).select("dim_branch_key", "BranchName")
+    sums = [F.sum(c).alias(c) for c in ("Revenue", "Units_Sold")]
+    return (wh.read_fact().groupBy("dim_branch_key", "dim_date_key").agg(*sums)  # few rows are left to join
+            .join(branches, "dim_branch_key", "left").join(dates, "dim_date_key", "left")
+            .groupBy("BranchName", "Year", "Month").agg(*sums)
+            .select("BranchName", "Year", "Month", F.col("Revenue").alias("total_revenue"), F.col("Units_Sold").alias("total_units"),
+                    safe_ratio("Revenue", "Units_Sold").alias("revenue_per_unit")))
+
+
 STOP_BATCH = ("2021-12", "fact")
 
 
@@ -224,6 +272,26 @@ SELECT dimension, members, members AS key_rows, members AS distinct_keys,
 FROM (UNPIVOT m ON branch, dealer, model, date INTO NAME dimension VALUE members)
 """
 
+CATCH_UP_LATE_ARRIVALS_SQL = SCHEDULE_SQL + f"""
+SELECT Branch_ID, Dealer_ID, Model_ID, Date_ID, {sql.REVENUE_BIGINT} AS Revenue, Units_Sold,
+       CASE WHEN Units_Sold <> 0 THEN ({sql.REVENUE_BIGINT})::DOUBLE / Units_Sold END AS Revenue_Per_Unit_Sold,
+       v.first_seen IS NULL OR coalesce(v.updated_at <= m.prior_w, false) AS recovered
+FROM vis v LEFT JOIN marks m ON m.t = v.first_seen
+QUALIFY {MONTH_BATCH} = max({MONTH_BATCH}) OVER (PARTITION BY Branch_ID, Dealer_ID, Model_ID, Date_ID)
+"""
+
+KPI_BY_BRANCH_MONTH_STAR_SQL = f"""
+WITH f AS (SELECT *, {sql.REVENUE_BIGINT} AS amount FROM sale_records
+           QUALIFY {MONTH_BATCH} = max({MONTH_BATCH}) OVER (PARTITION BY Branch_ID, Dealer_ID, Model_ID, Date_ID)),
+names AS (SELECT Branch_ID, BranchName FROM sale_records WHERE Branch_ID IS NOT NULL QUALIFY row_number() OVER
+          (PARTITION BY Branch_ID ORDER BY updated_at DESC, BranchName DESC NULLS LAST) = 1),
+months AS (SELECT Date_ID, min(Year * 100 + Month) AS m FROM sale_records WHERE Date_ID IS NOT NULL GROUP BY 1)
+SELECT n.BranchName, CAST(m // 100 AS INT) AS Year, CAST(m % 100 AS INT) AS Month,
+       CAST(sum(amount) AS BIGINT) AS total_revenue, CAST(sum(Units_Sold) AS BIGINT) AS total_units,
+       CASE WHEN sum(Units_Sold) <> 0 THEN CAST(sum(amount) AS DOUBLE) / sum(Units_Sold) END AS revenue_per_unit
+FROM f LEFT JOIN names n USING (Branch_ID) LEFT JOIN months USING (Date_ID) GROUP BY ALL
+"""
+
 STAR_KPI_BY_BRANCH_NAME_SQL = _dims_sql("0") + """
 SELECT kb.attr AS BranchName, count(*) AS n_rows, CAST(sum(s.rev) AS BIGINT) AS total_revenue,
        CAST(sum(s.Units_Sold) AS BIGINT) AS total_units,

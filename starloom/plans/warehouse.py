@@ -65,6 +65,10 @@ SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
 
 
+#: How the ids of batches with recovered rows begin.
+LATE = "late-"
+
+
 class LoadStopped(RuntimeError):
     """Raised when a load is told to stop after a given step."""
 
@@ -403,6 +407,31 @@ class Warehouse:
             self._in_run = False
             self.register_tables()
 
+    def catch_up(self, source: DataFrame) -> list[BatchResult]:
+        """Load the rows of ``source`` that no batch has taken, as a batch of their own.
+
+        They are the difference between ``source`` and bronze, in which copies of a row
+        count. Since names and fact rows keep their time, the star ends as if the rows had
+        come in time. A catch-up that stopped after landing its rows is finished first.
+        Running it again changes nothing."""
+        self.create_schemas()
+        known = [batch_id for batch_id, _ in self._log() if batch_id.startswith(LATE)]
+        landed = [name.removeprefix("batch_id=") for name in storage.list_names(self.spark, self.bronze_path)]
+        late = [batch_id for batch_id in landed if batch_id.startswith(LATE) and batch_id not in known]
+        missed = source.select(*SALE_COLUMNS)
+        if landed:
+            missed = missed.exceptAll(read_bronze(self.spark, self.bronze_path).select(*SALE_COLUMNS))
+        new = f"{LATE}{len(known) + len(late) + 1:06d}"
+        if self.land(missed, new)["rows"]:
+            late.append(new)
+        results = []
+        for batch_id in late:
+            rows, newest = (read_bronze_batch(self.spark, self.bronze_path, batch_id)
+                            .agg(F.count(F.lit(1)), F.unix_micros(F.max("updated_at"))).first())
+            new_members = self.apply_landed(batch_id, rows)
+            results.append(BatchResult(batch_id, rows, self._advance(batch_id, newest), new_members))
+        return results
+
     def register_tables(self) -> None:
         """Point the session catalog at the published version of every table."""
         self.create_schemas()
@@ -444,6 +473,15 @@ class Warehouse:
         self.fact.publish(fact_version, layout)
 
     # -- reporting --------------------------------------------------------
+    def natural_fact(self) -> DataFrame:
+        """The fact's measures with natural IDs in place of its keys, the period of each
+        row and its batch."""
+        out = self._stored_fact(self.fact.current_path())
+        for spec in STAR_DIMENSIONS:
+            ids = self.read_dimension(spec).select(spec.surrogate, F.col(spec.key_column).alias(spec.source_key))
+            out = out.join(ids, spec.surrogate, "left")
+        return out.select(*[spec.source_key for spec in STAR_DIMENSIONS], *FACT_MEASURES, "period", "batch_id")
+
     def kpis(self, by: Sequence[str]) -> DataFrame:
         """Revenue, units, revenue per unit and row count over the loaded
         star, grouped by dimension attributes (for instance ``BranchName``,
