@@ -94,9 +94,9 @@ class WatermarkStore:
         if batch_max is None:
             return current
         new = batch_max if current is None or batch_max > current else current
-        now = dt.datetime.now(UTC)
-        row = self.spark.createDataFrame([(source, batch_id, new, now)], WATERMARK_SCHEMA)
-        self.record(row)
+        self.record(self.spark.range(1).select(
+            F.lit(source).alias("source"), F.lit(batch_id).alias("batch_id"), F.lit(new).alias("last_value"),
+            F.lit(dt.datetime.now(UTC)).alias("recorded_at")).coalesce(1))
         return new
 
 

@@ -6,6 +6,7 @@ Layout under one root folder::
     silver/carsales/v000001/ ...            the batch being loaded
     gold/dim_branch/v000001/ ...            four Type 1 dimensions
     gold/factsales/v000001/date_bucket=<b>/key_bucket=<k>/  the fact, merged in place
+    gold/factsales_added/batch_id=<id>/     fact rows of batches not merged yet
     control/watermarks/                     append-only watermark log
 
 One batch runs: extract by watermark, land bronze, build silver, refresh
@@ -28,6 +29,7 @@ holds a large share of all rows. A merge that stops half-way loses nothing (see
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -61,6 +63,12 @@ FACT_SCHEMA = ("Revenue bigint, Units_Sold bigint, Revenue_Per_Unit_Sold double,
                "dim_dealer_key bigint, dim_model_key bigint, dim_date_key bigint, period date, batch_id string, "
                "date_bucket bigint, key_bucket bigint")
 FACT_PARTITIONS = ["date_bucket", "key_bucket"]
+ADDED_COLUMNS = [*FACT_COLUMNS, "period", "batch_id"]
+ADDED_SCHEMA = FACT_SCHEMA.partition(", date_bucket")[0]
+#: Names the batches whose fact rows are still to be merged.
+ADDED = "_added"
+#: Batches of a run after which their fact rows are merged.
+MERGE_EVERY = 24
 SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
 
@@ -87,6 +95,10 @@ class BatchResult:
     new_members: dict = field(default_factory=dict)
 
 
+def _of_batches(batch_ids: Sequence[str]) -> Column:
+    return F.coalesce(F.col("batch_id").isin(list(batch_ids)), F.lit(False))
+
+
 def latest_periods(batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """``stored`` and ``batch`` rows together. Of each tuple of the four keys that
     ``batch`` has, only the rows of the latest period stay.
@@ -132,6 +144,7 @@ class Warehouse:
         self.bronze_path = f"{self.root}/bronze/sale_records"
         self.silver = VersionedTable(spark, f"{self.root}/silver/carsales", f"{silver_schema}.carsales")
         self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales")
+        self.added_path = f"{self.root}/gold/factsales_added"
         self.watermarks = WatermarkStore(spark, f"{self.root}/control/watermarks")
 
     def _log(self) -> list[tuple[str, dt.datetime]]:
@@ -150,16 +163,44 @@ class Warehouse:
         return None if stored is None else stored.select(*spec.columns)
 
     def read_fact(self) -> DataFrame | None:
-        path = self.fact.current_path()
-        return None if path is None else self._stored_fact(path).select(*FACT_COLUMNS)
+        rows = self._fact_rows()
+        return None if rows is None else rows.select(*FACT_COLUMNS)
+
+    def _fact_rows(self) -> DataFrame | None:
+        """The fact with the period and batch of each row: what is stored, merged with
+        the batches added since."""
+        path, added = self.fact.current_path(), self._added()
+        stored = None if path is None else self._fact_partitions(path).read().select(*ADDED_COLUMNS)
+        if not added:
+            return stored
+        return latest_periods(self._added_rows(added), stored and stored.where(~_of_batches(added)))
+
+    def _added(self) -> list[str]:
+        """Batches whose fact rows are not merged into the stored fact yet."""
+        return json.loads(storage.read_text(self.spark, f"{self.added_path}/{ADDED}") or "[]")
+
+    def _added_rows(self, batch_ids: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(ADDED_SCHEMA).parquet(self.added_path).where(_of_batches(batch_ids))
+
+    def add_fact_rows(self, silver: DataFrame, batch_id: str) -> None:
+        """Store the fact rows of a silver batch, whose members the dimensions have,
+        beside the fact. Readers merge them; a replay replaces them."""
+        (self.keyed_rows(silver).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.added_path))
+        added = self._added()
+        if batch_id not in added:
+            storage.write_text(self.spark, f"{self.added_path}/{ADDED}", json.dumps([*added, batch_id]))
+
+    def merge_added(self) -> None:
+        """Merge the added batches into the stored fact."""
+        added = self._added()
+        if added:
+            self.merge_fact(self._added_rows(added), added)
+            storage.write_text(self.spark, f"{self.added_path}/{ADDED}", "[]")
 
     def _fact_partitions(self, path: str) -> PartitionedTable:
         return PartitionedTable(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, f"{self.root}/control/merges")
 
-    def _stored_fact(self, path: str) -> DataFrame:
-        """The fact with its periods, batches and partition columns."""
-        return self._fact_partitions(path).read()
-
     def create_schemas(self) -> None:
         if self._schemas_made:
             return
@@ -189,7 +230,7 @@ class Warehouse:
             result, new_max = refresh_dimension(spec, incoming_members(spec, silver, dated=True), current, max_key,
                                                 self.rows_per_range, at_most=batch_rows)
             seen = Observation(f"{spec.name}_keys_{uuid.uuid4().hex}")
-            version = table.write(result.observe(seen, F.max(spec.surrogate).alias("max_key")))
+            version = table.write(result.observe(seen, F.max(spec.surrogate).alias("max_key")), balance=new_max is not None)
             if new_max is None:
                 new_max = max(max_key, seen.get["max_key"] or 0)
             return spec, table, version, new_max, new_max - max_key
@@ -245,10 +286,10 @@ class Warehouse:
             "key_bucket": F.pmod(F.xxhash64(*FACT_KEYS), F.lit(layout["key_buckets"])),
         })
 
-    def merge_fact(self, rows: DataFrame, batch_id: str) -> None:
-        """Merge the fact rows of a batch: of each tuple of the four keys (NULL equal to
-        NULL) that it has, the rows of the latest period stay, stored or new. Rows that
-        are stored from the same batch go first, so a replay changes nothing.
+    def merge_fact(self, rows: DataFrame, batch_ids: Sequence[str]) -> None:
+        """Merge the fact rows of batches: of each tuple of the four keys (NULL equal to
+        NULL) that they have, the rows of the latest period stay, stored or new. Rows that
+        are stored from the same batches go first, so a replay changes nothing.
         ``rows`` must be stored already; they are read more than once.
         """
         path = self.fact.current_path()
@@ -260,7 +301,7 @@ class Warehouse:
         self._finish_merge(path)
         table = self._fact_partitions(path)
         batch = self.with_buckets(rows, self.fact_layout())
-        stored = table.touched_by(batch).where(~F.col("batch_id").eqNullSafe(F.lit(batch_id)))
+        stored = table.touched_by(batch).where(~_of_batches(batch_ids))
         apart = table.prepare(latest_periods(batch, stored))
         self._finish_merge(path)
         storage.remove_scratch(self.spark, apart)
@@ -286,8 +327,15 @@ class Warehouse:
         batch. Every step can be repeated without changing its result; ``after``
         is called with the name of each."""
         self.create_schemas()
-        bronze = read_bronze_batch(self.spark, self.bronze_path, batch_id)
-        return self._load_silver(self._write_silver(bronze), batch_id, batch_rows, with_fact, after)
+        silver = self._write_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id))
+        after("silver")
+        new_members = self.refresh_dimensions(silver, batch_rows=batch_rows)
+        after("dimensions")
+        if with_fact:
+            self.add_fact_rows(silver, batch_id)
+            self.merge_added()
+        after("fact")
+        return new_members
 
     def _write_silver(self, bronze: DataFrame) -> DataFrame:
         """Silver of one or several bronze batches, as one published version."""
@@ -295,18 +343,6 @@ class Warehouse:
         self.silver.publish(version, register=not self._in_run)
         return self.silver.read_written(version)
 
-    def _load_silver(self, silver: DataFrame, batch_id: str, batch_rows: int, with_fact: bool,
-                     after: Callable[[str], None]) -> dict[str, int]:
-        """The dimensions and the fact from one batch of ``silver``."""
-        batch = silver.where(F.col("batch_id") == batch_id)
-        after("silver")
-        new_members = self.refresh_dimensions(batch, batch_rows=batch_rows)
-        after("dimensions")
-        if with_fact:
-            self.merge_fact(stage(self.keyed_rows(batch), "fact-batch"), batch_id)
-        after("fact")
-        return new_members
-
     @staticmethod
     def _stopper(batch_id: str, stop_after: tuple[str, str] | None) -> Callable[[str], None]:
         if stop_after is not None and stop_after[1] not in STEPS:
@@ -377,8 +413,10 @@ class Warehouse:
         Batches that the watermark log has are done and are passed over.
 
         Bronze and silver of all waiting batches come from one job each, keyed by
-        batch. Then each batch in turn refreshes the dimensions, merges the fact and
-        moves the watermark. After a failure the watermark stands at the last batch
+        batch. Then each batch in turn refreshes the dimensions, adds its fact rows and
+        moves the watermark; its rows are written while the next one's members are
+        added, which changes no key that they use. Readers merge added rows; every
+        ``MERGE_EVERY`` batches, and at the end, they are merged for good. After a failure the watermark stands at the last batch
         before it. The session catalog is re-pointed once at the end, also when the
         run stops early."""
         self._stopper("", stop_after)
@@ -393,15 +431,29 @@ class Warehouse:
                 self._refuse_first_load()
                 landed = self.land_together(source, waiting, low)
                 silver = self._write_silver(self._bronze_of(waiting)) if landed else None
-            for batch_id, _ in waiting:
-                if batch_id not in landed:
-                    continue
-                rows, after = landed[batch_id]["rows"], self._stopper(batch_id, stop_after)
-                after("bronze")
-                new_members = self._load_silver(silver, batch_id, rows, with_fact, after)
-                low = self._advance(batch_id, landed[batch_id]["max_updated"])
-                after("watermark")
-                results[batch_id] = BatchResult(batch_id, rows, low, new_members)
+                todo = [batch_id for batch_id, _ in waiting if batch_id in landed]
+                silvers = {batch_id: silver.where(F.col("batch_id") == batch_id) for batch_id in todo}
+                with ThreadPoolExecutor(max_workers=1) as ahead:
+                    def refresh(batch_id: str):
+                        return ahead.submit(self.refresh_dimensions, silvers[batch_id], batch_rows=landed[batch_id]["rows"])
+
+                    members = refresh(todo[0]) if todo else None
+                    for batch_id, following in zip(todo, [*todo[1:], None]):
+                        after = self._stopper(batch_id, stop_after)
+                        after("bronze")
+                        after("silver")
+                        new_members = members.result()
+                        after("dimensions")
+                        members = following and refresh(following)  # while the fact takes this batch
+                        if with_fact:
+                            self.add_fact_rows(silvers[batch_id], batch_id)
+                        after("fact")
+                        low = self._advance(batch_id, landed[batch_id]["max_updated"])
+                        after("watermark")
+                        results[batch_id] = BatchResult(batch_id, landed[batch_id]["rows"], low, new_members)
+                        if len(results) % MERGE_EVERY == 0:
+                            self.merge_added()
+                self.merge_added()
             return [results.get(batch_id, BatchResult(batch_id, 0, low)) for batch_id, _ in batches]
         finally:
             self._in_run = False
@@ -476,7 +528,7 @@ class Warehouse:
     def natural_fact(self) -> DataFrame:
         """The fact's measures with natural IDs in place of its keys, the period of each
         row and its batch."""
-        out = self._stored_fact(self.fact.current_path())
+        out = self._fact_rows()
         for spec in STAR_DIMENSIONS:
             ids = self.read_dimension(spec).select(spec.surrogate, F.col(spec.key_column).alias(spec.source_key))
             out = out.join(ids, spec.surrogate, "left")

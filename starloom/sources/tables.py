@@ -106,16 +106,17 @@ class VersionedTable:
                    if (m := _VERSION.match(n))]
         return f"v{(max(numbers) + 1) if numbers else 1:06d}"
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), balance: bool = True) -> str:
         """Write ``df`` as a new, unpublished version and return its name.
 
         The rows are rebalanced first (by the partition columns, if any), so
         adaptive execution sizes the output files: small tables become few
-        files and a skewed partition is split across tasks."""
+        files and a skewed partition is split across tasks. Rows that lie in one
+        partition anyway need no ``balance``."""
         version = self.next_version()
         if not storage.has_data(self.spark, self.location):
             storage.write_text(self.spark, f"{self.location}/{MARKER}", "")
-        writer = rebalanced(df, partition_by).write.mode("errorifexists")
+        writer = (rebalanced(df, partition_by) if balance else df).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path_of(version))
