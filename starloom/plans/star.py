@@ -118,7 +118,7 @@ def star_kpi_by_branch_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_at_once(wh: Warehouse, sales: DataFrame, batch_id: str = "all") -> Warehouse:
-    """Sales of any number of months as one batch. The fact and the names end as after
+    """Sales of any number of months as one batch of a warehouse by month. The fact and the names end as after
     monthly batches, since the latest month of each tuple wins either way."""
     _, high = updated_range(sales)
     wh.load_batch(sales, batch_id, high)
@@ -130,7 +130,7 @@ def catch_up_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     and that has then caught up on the rows that landed too late for it."""
     sales = _sales(spark, data_dir)
     _, outcome = replay_schedule(sales, FIRST_RUN, LAST_RUN)
-    wh = load_at_once(_warehouse(spark, "catch-up"), outcome.where("taken").select(*sales.columns), "scheduled")
+    wh = load_at_once(_warehouse(spark, "catch-up", period="month"), outcome.where("taken").select(*sales.columns), "scheduled")
     wh.catch_up(sales)
     return wh.natural_fact().select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", *FACT_MEASURES,
                                     F.startswith("batch_id", F.lit(LATE)).alias("recovered"))
@@ -141,7 +141,7 @@ def kpi_by_branch_month_star(spark: SparkSession, data_dir: str) -> DataFrame:
     that the monthly load leaves. The date dimension has no months, so a date ID counts
     for the earliest month that any sale gives it."""
     sales = _sales(spark, data_dir)
-    wh = load_at_once(_warehouse(spark, "branch-month"), sales)
+    wh = load_at_once(_warehouse(spark, "branch-month", period="month"), sales)
     months = (sales.where("Date_ID IS NOT NULL AND Year IS NOT NULL AND Month IS NOT NULL").groupBy(F.col("Date_ID").alias("Date_Id"))
               .agg(F.min(F.struct("Year", "Month")).alias("month")).select("Date_Id", "month.*"))
     dates = wh.read_dimension(DIM_DATE).join(months, "Date_Id", "left").drop("Date_Id")

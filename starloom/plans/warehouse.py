@@ -15,7 +15,7 @@ stop at any step is repaired by running the batch again. A run lands all waiting
 batches and builds their silver in one job each, then loads them in order.
 
 Names and fact rows keep the time they are from. A tuple of the four fact keys
-keeps the rows of its latest period (month or year of the update), whatever batch
+keeps the rows of its latest period (a scheduled batch, a month or a year), whatever batch
 they came in, so batches may come late, in any order and of any size.
 
 Dimensions and silver are rewritten as new versions and published by a
@@ -126,7 +126,7 @@ class Warehouse:
                  gold_schema: str = "gold", dimensions: Sequence[DimensionSpec] = STAR_DIMENSIONS,
                  date_bucket_width: int = 32, key_buckets: int | None = None,
                  rows_per_fact_partition: int = 5_000_000, rows_per_range: int = ROWS_PER_RANGE,
-                 parallel_dimensions: bool = True, period: str = "month"):
+                 parallel_dimensions: bool = True, period: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.silver_schema = silver_schema
@@ -182,10 +182,10 @@ class Warehouse:
     def _added_rows(self, batch_ids: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(ADDED_SCHEMA).parquet(self.added_path).where(_of_batches(batch_ids))
 
-    def add_fact_rows(self, silver: DataFrame, batch_id: str) -> None:
+    def add_fact_rows(self, silver: DataFrame, batch_id: str, high: dt.datetime | None = None) -> None:
         """Store the fact rows of a silver batch, whose members the dimensions have,
         beside the fact. Readers merge them; a replay replaces them."""
-        (self.keyed_rows(silver).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self.keyed_rows(silver, high).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.added_path))
         added = self._added()
         if batch_id not in added:
@@ -245,17 +245,26 @@ class Warehouse:
                 table.publish(version, {"max_key": new_max}, register=not self._in_run)
         return {spec.label: n_new for spec, _, _, _, n_new in done}
 
-    def keyed_rows(self, silver: DataFrame) -> DataFrame:
+    def keyed_rows(self, silver: DataFrame, high: dt.datetime | None = None) -> DataFrame:
         """Silver rows with their natural keys swapped for the published surrogate keys."""
         dims = []
         for spec in STAR_DIMENSIONS:
             dim = self.read_dimension(spec)
             dims.append((dim, spec.key_column, spec.source_key, spec.surrogate))
-        return star_join_left(silver, dims).select(*FACT_COLUMNS, *self._origin())
-
-    def _origin(self) -> list[Column]:
-        """The period of a silver row's update and the batch it came in."""
-        return [F.trunc(utc_date("updated_at"), self.period).alias("period"), F.col("batch_id")]
+        return star_join_left(silver, dims).select(*FACT_COLUMNS, *self._origin(high))
+
+    def _origin(self, high: dt.datetime | None = None) -> list[Column]:
+        """The last day of the period that a silver row's update falls in, and its batch.
+        Without a set ``period`` a scheduled batch is one, up to ``high``; rows that come
+        outside a schedule count by month."""
+        day = utc_date("updated_at")
+        if self.period is None and high is not None:
+            last = F.lit(high.date())
+        elif self.period == "year":
+            last = F.make_date(F.year(day), F.lit(12), F.lit(31))
+        else:
+            last = F.last_day(day)
+        return [last.alias("period"), F.col("batch_id")]
 
     def fact_layout(self) -> dict:
         """The stored fact's partition layout (fixed when the table is made)."""
@@ -322,7 +331,7 @@ class Warehouse:
         return seen.get
 
     def apply_landed(self, batch_id: str, batch_rows: int, with_fact: bool = True,
-                     after: Callable[[str], None] = lambda step: None) -> dict[str, int]:
+                     after: Callable[[str], None] = lambda step: None, high: dt.datetime | None = None) -> dict[str, int]:
         """Silver, the four dimensions and the fact from one landed bronze
         batch. Every step can be repeated without changing its result; ``after``
         is called with the name of each."""
@@ -332,7 +341,7 @@ class Warehouse:
         new_members = self.refresh_dimensions(silver, batch_rows=batch_rows)
         after("dimensions")
         if with_fact:
-            self.add_fact_rows(silver, batch_id)
+            self.add_fact_rows(silver, batch_id, high)
             self.merge_added()
         after("fact")
         return new_members
@@ -379,7 +388,7 @@ class Warehouse:
         if not landed["rows"]:
             return BatchResult(batch_id, 0, mark)
         after("bronze")
-        new_members = self.apply_landed(batch_id, landed["rows"], with_fact, after)
+        new_members = self.apply_landed(batch_id, landed["rows"], with_fact, after, high)
         if use_watermark:
             mark = self._advance(batch_id, landed["max_updated"])
         after("watermark")
@@ -446,7 +455,7 @@ class Warehouse:
                         after("dimensions")
                         members = following and refresh(following)  # while the fact takes this batch
                         if with_fact:
-                            self.add_fact_rows(silvers[batch_id], batch_id)
+                            self.add_fact_rows(silvers[batch_id], batch_id, dict(waiting)[batch_id])
                         after("fact")
                         low = self._advance(batch_id, landed[batch_id]["max_updated"])
                         after("watermark")

@@ -20,8 +20,8 @@ def test_jobs_match_reference_sql(spark, odd, job, sql):
 def test_catching_up_again_or_after_a_stop_changes_nothing(spark, sf001, monkeypatch):
     sales = read_table(spark, sf001, "sale_records")
     late = F.pmod(F.xxhash64("Sale_ID", "updated_at"), F.lit(9)) == 0  # any rows will do
-    on_time = star.load_at_once(Warehouse(spark, storage.new_work_dir(spark, "on-time")), sales)
-    warehouse = star.load_at_once(Warehouse(spark, storage.new_work_dir(spark, "caught-up")), sales.where(~late))
+    on_time = star.load_at_once(Warehouse(spark, storage.new_work_dir(spark, "on-time"), period="month"), sales)
+    warehouse = star.load_at_once(Warehouse(spark, storage.new_work_dir(spark, "caught-up"), period="month"), sales.where(~late))
     keys = {r.Branch_Id: r.dim_branch_key for r in warehouse.read_dimension(DIM_BRANCH).collect()}
     mark = warehouse.watermarks.current("sale_records")
 
@@ -36,7 +36,7 @@ def test_catching_up_again_or_after_a_stop_changes_nothing(spark, sf001, monkeyp
         patch.setattr(Warehouse, "merge_fact", stopped)
         with pytest.raises(OSError, match="stopped"):
             warehouse.catch_up(sales)
-    resumed = Warehouse(spark, warehouse.root)
+    resumed = Warehouse(spark, warehouse.root, period="month")
     assert [r.batch_id for r in resumed.catch_up(sales)] == ["late-000001"]
     assert state(resumed) == state(on_time)
     assert resumed.catch_up(sales) == []
