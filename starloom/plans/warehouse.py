@@ -6,7 +6,8 @@ Layout under one root folder::
     silver/carsales/v000001/ ...            the batch being loaded
     gold/dim_branch/v000001/ ...            four Type 1 dimensions
     gold/factsales/v000001/date_bucket=<b>/key_bucket=<k>/  the fact, merged in place
-    gold/factsales_added/batch_id=<id>/     fact rows of batches not merged yet
+    gold/factsales_added/<version>/batch_id=<id>/  fact rows of batches not merged into it yet
+    control/published/                      the versions of all tables, in one file
     control/watermarks/                     append-only watermark log
 
 One batch runs: extract by watermark, land bronze, build silver, refresh
@@ -18,8 +19,8 @@ Names and fact rows keep the time they are from. A tuple of the four fact keys
 keeps the rows of its latest period (a scheduled batch, a month or a year), whatever batch
 they came in, so batches may come late, in any order and of any size.
 
-Dimensions and silver are rewritten as new versions and published by a
-pointer file; the fact is partitioned by a bucket of the date key and a hash
+Dimensions and silver are rewritten as new versions. One small file names the
+published versions of all tables, so a full refresh replaces the star as one. The fact is partitioned by a bucket of the date key and a hash
 bucket of its four keys, and a batch rewrites only the partitions its rows
 fall in, so the merge cost follows the batch, not the table, even when one date
 holds a large share of all rows. A merge that stops half-way loses nothing (see
@@ -45,7 +46,7 @@ from starloom.functions import safe_ratio, utc_date
 from starloom.operators.keys import ROWS_PER_RANGE
 from starloom.operators.lookup import star_join_left
 from starloom.operators.staging import stage
-from starloom.plans.dimensions import STAR_DIMENSIONS, DimensionSpec, incoming_members, refresh_dimension
+from starloom.plans.dimensions import DIM_DATE, STAR_DIMENSIONS, DimensionSpec, incoming_members, refresh_dimension
 from starloom.plans.incremental import WatermarkStore, batch_low, extract_incremental, from_micros
 from starloom.plans.quality import IntegrityError, check_foreign_keys, surrogate_key_report
 from starloom.plans.silver import build_silver
@@ -54,7 +55,7 @@ from starloom.sources import storage
 from starloom.sources.files import land_bronze, read_bronze, read_bronze_batch
 from starloom.sources.partitions import PENDING as PENDING_MERGE
 from starloom.sources.partitions import PartitionedTable
-from starloom.sources.tables import VersionedTable, rebalanced
+from starloom.sources.tables import SharedPointer, VersionedTable, rebalanced
 
 FACT_MEASURES = ["Revenue", "Units_Sold", "Revenue_Per_Unit_Sold"]
 FACT_KEYS = ["dim_branch_key", "dim_dealer_key", "dim_model_key", "dim_date_key"]
@@ -73,8 +74,8 @@ SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
 
 
-#: How the ids of batches with recovered rows begin.
-LATE = "late-"
+#: How the ids of batches with recovered rows begin, and of those that a full refresh lands.
+LATE, REFRESH = "late-", "refresh-"
 
 
 class LoadStopped(RuntimeError):
@@ -142,9 +143,9 @@ class Warehouse:
         self._schemas_made = False
         self._cached_log: list[tuple[str, dt.datetime]] | None = None
         self.bronze_path = f"{self.root}/bronze/sale_records"
-        self.silver = VersionedTable(spark, f"{self.root}/silver/carsales", f"{silver_schema}.carsales")
-        self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales")
-        self.added_path = f"{self.root}/gold/factsales_added"
+        self.published = SharedPointer(spark, f"{self.root}/control/published")
+        self.silver = VersionedTable(spark, f"{self.root}/silver/carsales", f"{silver_schema}.carsales", self.published)
+        self.fact = VersionedTable(spark, f"{self.root}/gold/factsales", f"{gold_schema}.factsales", self.published)
         self.watermarks = WatermarkStore(spark, f"{self.root}/control/watermarks")
 
     def _log(self) -> list[tuple[str, dt.datetime]]:
@@ -156,7 +157,7 @@ class Warehouse:
 
     # -- tables ---------------------------------------------------------
     def dimension_table(self, spec: DimensionSpec) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/gold/{spec.name}", f"{self.gold_schema}.{spec.name}")
+        return VersionedTable(self.spark, f"{self.root}/gold/{spec.name}", f"{self.gold_schema}.{spec.name}", self.published)
 
     def read_dimension(self, spec: DimensionSpec) -> DataFrame | None:
         stored = self.dimension_table(spec).read()
@@ -175,6 +176,12 @@ class Warehouse:
             return stored
         return latest_periods(self._added_rows(added), stored and stored.where(~_of_batches(added)))
 
+    @property
+    def added_path(self) -> str:
+        """Where fact rows wait for the published fact. A new fact has none waiting."""
+        published = self.fact.published()
+        return f"{self.root}/gold/factsales_added/{published.version if published else 'first'}"
+
     def _added(self) -> list[str]:
         """Batches whose fact rows are not merged into the stored fact yet."""
         return json.loads(storage.read_text(self.spark, f"{self.added_path}/{ADDED}") or "[]")
@@ -193,10 +200,10 @@ class Warehouse:
 
     def merge_added(self) -> None:
         """Merge the added batches into the stored fact."""
-        added = self._added()
+        added, path = self._added(), self.added_path
         if added:
             self.merge_fact(self._added_rows(added), added)
-            storage.write_text(self.spark, f"{self.added_path}/{ADDED}", "[]")
+            storage.write_text(self.spark, f"{path}/{ADDED}", "[]")
 
     def _fact_partitions(self, path: str) -> PartitionedTable:
         return PartitionedTable(self.spark, path, FACT_SCHEMA, FACT_PARTITIONS, f"{self.root}/control/merges")
@@ -241,10 +248,18 @@ class Warehouse:
         else:
             done = [one(spec) for spec in self.dimensions]
         if publish:
-            for spec, table, version, new_max, _ in done:
-                table.publish(version, {"max_key": new_max}, register=not self._in_run)
+            self._publish([(table, version, {"max_key": new_max}) for _, table, version, new_max, _ in done])
         return {spec.label: n_new for spec, _, _, _, n_new in done}
 
+    def _publish(self, written: Iterable[tuple[VersionedTable, str, dict]]) -> None:
+        """Point readers at new versions of several tables at once."""
+        written = list(written)
+        self.published.update({name: entry for table, version, meta in written
+                               for name, entry in table.entry(version, meta).items()})
+        if not self._in_run:
+            for table, _, _ in written:
+                table.register()
+
     def keyed_rows(self, silver: DataFrame, high: dt.datetime | None = None) -> DataFrame:
         """Silver rows with their natural keys swapped for the published surrogate keys."""
         dims = []
@@ -277,14 +292,15 @@ class Warehouse:
         bucket) partition of the first load holds about
         ``rows_per_fact_partition`` rows: one bucket for small tables,
         thousands for very large ones."""
-        width = self.date_bucket_width
         if self.key_buckets is not None:
-            return {"date_bucket_width": width, "key_buckets": self.key_buckets}
-        n_rows, n_dates = rows.agg(F.count(F.lit(1)),
-                                   F.count_distinct(F.floor(F.col("dim_date_key") / width))).first()
-        per_bucket = n_rows / max(1, n_dates)
-        buckets = max(1, math.ceil(per_bucket / self.rows_per_fact_partition))
-        return {"date_bucket_width": width, "key_buckets": buckets}
+            return self._layout(0, 0)
+        return self._layout(*rows.agg(F.count(F.lit(1)), F.count_distinct(
+            F.floor(F.col("dim_date_key") / self.date_bucket_width))).first())
+
+    def _layout(self, n_rows: int, n_date_buckets: int) -> dict:
+        per_bucket = n_rows / max(1, n_date_buckets)
+        buckets = self.key_buckets or max(1, math.ceil(per_bucket / self.rows_per_fact_partition))
+        return {"date_bucket_width": self.date_bucket_width, "key_buckets": buckets}
 
     @staticmethod
     def with_buckets(fact: DataFrame, layout: dict) -> DataFrame:
@@ -479,11 +495,8 @@ class Warehouse:
         known = [batch_id for batch_id, _ in self._log() if batch_id.startswith(LATE)]
         landed = [name.removeprefix("batch_id=") for name in storage.list_names(self.spark, self.bronze_path)]
         late = [batch_id for batch_id in landed if batch_id.startswith(LATE) and batch_id not in known]
-        missed = source.select(*SALE_COLUMNS)
-        if landed:
-            missed = missed.exceptAll(read_bronze(self.spark, self.bronze_path).select(*SALE_COLUMNS))
         new = f"{LATE}{len(known) + len(late) + 1:06d}"
-        if self.land(missed, new)["rows"]:
+        if self.land(self._not_landed(source), new)["rows"]:
             late.append(new)
         results = []
         for batch_id in late:
@@ -493,6 +506,13 @@ class Warehouse:
             results.append(BatchResult(batch_id, rows, self._advance(batch_id, newest), new_members))
         return results
 
+    def _not_landed(self, source: DataFrame) -> DataFrame:
+        """The rows of ``source`` that bronze lacks. Copies of a row count."""
+        rows = source.select(*SALE_COLUMNS)
+        if not storage.has_data(self.spark, self.bronze_path):
+            return rows
+        return rows.exceptAll(read_bronze(self.spark, self.bronze_path).select(*SALE_COLUMNS))
+
     def register_tables(self) -> None:
         """Point the session catalog at the published version of every table."""
         self.create_schemas()
@@ -500,20 +520,27 @@ class Warehouse:
             table.register()
 
     # -- full refresh ---------------------------------------------------------
-    def full_refresh(self, source: DataFrame, full_refresh: bool = False, batch_id: str = "full") -> None:
-        """Rebuild the four dimensions and the fact from all of ``source`` in
-        one batch. Refused on a non-empty location unless ``full_refresh``.
-        New tables are published only after all of them are written.
+    def full_refresh(self, source: DataFrame | None = None, full_refresh: bool = False) -> None:
+        """Rebuild silver, the four dimensions and the fact from all of bronze in one
+        batch, after landing the rows of ``source`` that bronze lacks. Refused on a
+        non-empty location unless ``full_refresh``.
+
+        The new tables replace the old ones as one, after all of them are written, and
+        the watermark follows. A stop before leaves the old star; run it again then.
         """
         self.create_schemas()
-        tables = [self.silver, self.fact] + [self.dimension_table(s) for s in self.dimensions]
         if not full_refresh:
-            for t in tables:
+            for t in [self.silver, self.fact] + [self.dimension_table(s) for s in self.dimensions]:
                 if storage.has_data(self.spark, t.location):
                     raise FirstLoadRefused(f"{t.location} is not empty; request a full refresh to replace it")
-        land_bronze(source.select(*SALE_COLUMNS), self.bronze_path, batch_id)
-        silver_version = self.silver.write(build_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id)))
-        silver = self.spark.read.parquet(self.silver.path_of(silver_version))
+        batch_id = self._next_refresh()
+        if source is not None:
+            self.land(self._not_landed(source), batch_id)
+        seen = Observation(f"refresh_{uuid.uuid4().hex}")
+        rows = build_silver(read_bronze(self.spark, self.bronze_path), keep=["batch_id"]).observe(
+            seen, F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("updated_at")).alias("max_updated"))
+        silver_version = self.silver.write(rows, partition_by=["batch_id"])
+        silver = self.silver.read_written(silver_version)
 
         def one(spec: DimensionSpec):
             table = self.dimension_table(spec)
@@ -523,15 +550,24 @@ class Warehouse:
 
         with ThreadPoolExecutor(max_workers=len(self.dimensions)) as pool:
             written = list(pool.map(one, self.dimensions))
-        dims = [(self.spark.read.parquet(t.path_of(v)), s.key_column, s.source_key, s.surrogate)
-                for s, t, v, _ in written]
-        fact = star_join_left(silver.withColumn("batch_id", F.lit(batch_id)), dims).select(*FACT_COLUMNS, *self._origin())
-        layout = self.choose_layout(fact)
+        dims = [(t.read_written(v), s.key_column, s.source_key, s.surrogate) for s, t, v, _ in written]
+        # All versions stay, each from its own day unless a period is set, so that later batches win.
+        origin = self._origin() if self.period else [utc_date("updated_at").alias("period"), F.col("batch_id")]
+        fact = star_join_left(silver, dims).select(*FACT_COLUMNS, *origin)
+        dates = next(max_key for spec, _, _, max_key in written if spec is DIM_DATE)
+        layout = self._layout(seen.get["rows"], dates // self.date_bucket_width + 1)
         fact_version = self.fact.write(self.with_buckets(fact, layout), partition_by=FACT_PARTITIONS)
-        self.silver.publish(silver_version)
-        for spec, table, version, max_key in written:
-            table.publish(version, {"max_key": max_key})
-        self.fact.publish(fact_version, layout)
+        self._publish([(self.silver, silver_version, {}), *((t, v, {"max_key": k}) for _, t, v, k in written),
+                       (self.fact, fact_version, layout)])
+        if seen.get["max_updated"] is not None:
+            self._advance(batch_id, seen.get["max_updated"])
+
+    def _next_refresh(self) -> str:
+        """An id that neither a landed nor a logged batch has."""
+        names = [name.removeprefix("batch_id=") for name in storage.list_names(self.spark, self.bronze_path)]
+        used = [int(name.removeprefix(REFRESH)) for name in [*names, *(batch_id for batch_id, _ in self._log())]
+                if name.startswith(REFRESH)]
+        return f"{REFRESH}{max(used, default=0) + 1:06d}"
 
     # -- reporting --------------------------------------------------------
     def natural_fact(self) -> DataFrame:

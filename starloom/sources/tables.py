@@ -6,13 +6,15 @@ it is read. So every rewrite goes to a new numbered version folder
 file ``_current`` names the published version. Readers follow the pointer,
 so a failed write leaves the previous version readable, and the session
 catalog is re-pointed with ``ALTER TABLE ... SET LOCATION`` after each
-publish. Old versions are kept; a retention policy may remove them.
+publish. Old versions are kept; a retention policy may remove them. Tables that
+belong together share one pointer, so that they change as one.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,20 +59,58 @@ class Published:
     schema: T.StructType | None = None
 
 
+class SharedPointer:
+    """The published versions of several tables in one small file.
+
+    Every change is a new numbered file with the versions of all tables, and readers
+    take the last whole one, so a stop while it is written leaves them as they were.
+    Threads may publish at once, processes may not."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self._lock = threading.Lock()
+
+    def _numbers(self) -> list[str]:
+        return [name for name in storage.list_names(self.spark, self.folder) if name.isdigit()]
+
+    def read(self) -> dict[str, dict]:
+        """What is published, by table name."""
+        for name in reversed(self._numbers()):
+            try:
+                return json.loads(storage.read_text(self.spark, f"{self.folder}/{name}"))
+            except json.JSONDecodeError:  # a stop cut it off
+                continue
+        return {}
+
+    def update(self, entries: dict[str, dict]) -> None:
+        with self._lock:
+            number = int(max(self._numbers(), default="0")) + 1
+            storage.write_text(self.spark, f"{self.folder}/{number:012d}", json.dumps(self.read() | entries))
+
+
 class VersionedTable:
-    """A Parquet table kept as immutable versions behind a pointer file."""
+    """A Parquet table kept as immutable versions behind a pointer file, its own or one
+    that it shares with other tables under the last part of its location."""
 
-    def __init__(self, spark: SparkSession, location: str, qualified_name: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, qualified_name: str | None = None,
+                 pointer: SharedPointer | None = None):
         self.spark = spark
+        self.pointer = pointer
         self.location = location.rstrip("/")
         self.qualified_name = qualified_name
         self._written: dict[str, T.StructType] = {}
 
+    @property
+    def name(self) -> str:
+        return self.location.rpartition("/")[2]
+
     def published(self) -> Published | None:
-        text = storage.read_text(self.spark, f"{self.location}/{POINTER}")
-        if text is None:
+        if self.pointer is not None:
+            info = self.pointer.read().get(self.name)
+        else:
+            info = json.loads(storage.read_text(self.spark, f"{self.location}/{POINTER}") or "null")
+        if info is None:
             return None
-        info = json.loads(text)
         schema = info.get("schema")
         return Published(info["version"], info.get("meta", {}), schema and T.StructType.fromJson(schema))
 
@@ -127,12 +167,18 @@ class VersionedTable:
         """Point readers at ``version``. The pointer file is what readers
         follow; ``register=False`` leaves re-pointing the session catalog to
         ``register()``, for loops that publish many versions in a row."""
-        schema = self._written.get(version)
-        storage.write_text(self.spark, f"{self.location}/{POINTER}", json.dumps(
-            {"version": version, "meta": meta or {}, "schema": schema and schema.jsonValue()}))
+        if self.pointer is not None:
+            self.pointer.update(self.entry(version, meta))
+        else:
+            storage.write_text(self.spark, f"{self.location}/{POINTER}", json.dumps(self.entry(version, meta)[self.name]))
         if register:
             self.register()
 
+    def entry(self, version: str, meta: dict | None = None) -> dict[str, dict]:
+        """What a pointer says of this table once ``version`` is published."""
+        schema = self._written.get(version)
+        return {self.name: {"version": version, "meta": meta or {}, "schema": schema and schema.jsonValue()}}
+
     def register(self) -> None:
         """Register the published version in the session catalog."""
         path = self.current_path()
