@@ -46,12 +46,12 @@ class ChunkEncoder:
         known = self._known
         if len(known) + len(rest) > REMEMBERED:
             known.clear()
-        new = list(set(rest).difference(known))
-        known.update((c, None) for c in new if not c or c[0].isspace() or c[-1].isspace())
-        new = [c for c in new if c not in known]
+        unknown = set(rest).difference(known)
+        known.update(dict.fromkeys(unknown))
+        new = [c for c in unknown if c and not c[0].isspace() and not c[-1].isspace()]
         known.update(zip(new, self._encode_all([" " + c for c in new])))
         encoded = list(map(known.__getitem__, rest))
-        for chunk in new:
+        for chunk in unknown:
             if len(chunk) > SHORT:
                 del known[chunk]
         if rest and (None in encoded or not first or first[-1].isspace()):
