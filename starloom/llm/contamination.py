@@ -6,8 +6,9 @@ template words are joined by equality, and so are windows of the plain words in
 lower case, since capitals and the word before decide what is a name. A match counts when enough of its words
 are those of the question, whatever became of the others, or when every value of
 the question is replaced by one value throughout, as in a re-parameterised copy.
-A question shorter than a window is one window of plain words: as a template it
-would fit too much.
+A template needs plain words to say anything: without them, every row of numbers
+would be a copy of every other. A question shorter than a window is one window of
+plain words for the same reason.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ WINDOW = 8
 #: Matched words from which a document counts as contaminated, or the whole
 #: question if it is shorter.
 MIN_WORDS = 13
+#: Plain words that a window needs to count as a template, and the share of a
+#: match by templates that plain words must make up.
+WINDOW_PLAIN, MATCH_PLAIN = 3, 0.4
 #: Units of measure that may follow a number.
 UNITS = frozenset("""mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters
     mg g kg t oz lb lbs gram grams kilogram kilograms ton tons pound pounds ounce ounces
@@ -128,7 +132,8 @@ def _windows(text: bytes | None, size: int, short: Set[int], filled: np.ndarray
     if len(words) < size:
         return
     *_, patterns = _mixed(template, size)
-    for start, slot in chosen(patterns):
+    plain_words = np.convolve(kinds == PLAIN, np.ones(size, int), "valid")
+    for start, slot in chosen(patterns, plain_words >= min(WINDOW_PLAIN, size)):
         span = list(zip(kinds[start:start + size].tolist(), cores(start, size)))
         yield (start, len(words), slot, " ".join(PLACEHOLDERS[k] or core for k, core in span),
                [f"{PLACEHOLDERS[k]}{core}" if k != PLAIN else None for k, core in span])
@@ -206,8 +211,10 @@ def find_questions(docs: DataFrame, questions: DataFrame, id_col: str = "doc_id"
     values = F.array_distinct(F.transform("slots", lambda slot: F.struct(slot["item"], slot["copy"])))
     consistent = F.size(values) == F.size(F.array_distinct(F.transform("slots", lambda slot: slot["item"])))
     needed = F.least(F.lit(min_words), F.col("item_words"))
+    by_template = _covered("template_starts", size)
+    filled = F.size(F.array_distinct(F.transform("slots", lambda slot: slot["at"])))
     return (judged.where((F.col("matched_words") - F.col("changes") >= needed)
-                         | (consistent & (_covered("template_starts", size) >= needed)))
+                         | (consistent & (by_template >= needed) & (by_template - filled >= MATCH_PLAIN * by_template)))
             .withColumn("changed", F.col("changes") > 0)
             .groupBy("id", "text_hash", "item_id")
             .agg(F.max("matched_words").alias("matched_words"), F.min("changed").alias("changed")))
