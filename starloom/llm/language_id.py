@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm.text import read_documents
 
-#: Labelled characters kept for each language, from up to ``SAMPLE_TEXTS`` texts
-#: chosen by hash. Each worker holds about 0.5 kB for each of them.
+#: Labelled characters kept for each language, a piece from each of up to
+#: ``SAMPLE_TEXTS`` texts chosen by hash. Each worker holds about 0.5 kB for each.
 SAMPLE_CHARACTERS = 30_000
 SAMPLE_TEXTS = 64
-#: Distinct letters told apart, the most frequent of all references. Code 0 is a
-#: letter that no reference has.
+#: Letters that a language tells apart. Rarer ones share the code of a more frequent
+#: one, so a language knows every letter of its reference. 0 is a letter it lacks.
 ALPHABET = 62
 GAP = 1
 #: Characters parsed in step with others. A phrase that crosses the border of a
@@ -68,14 +68,20 @@ class CrossParser:
     def __init__(self, references: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in references]
         texts = [text.lower() for _, text in references]
-        letters = Counter(c for text in texts for c in text if c.isalpha() and ord(c) < 1 << 16)
-        self.codes = np.array([0 if chr(i).isalpha() else GAP for i in range(1 << 16)], np.uint8)
-        for code, (letter, _) in enumerate(letters.most_common(ALPHABET), GAP + 1):
-            self.codes[ord(letter)] = code
+        letters = [Counter(c for c in text if c.isalpha() and ord(c) < 1 << 16) for text in texts]
+        self.codes = np.array([0 if chr(i).isalpha() else GAP for i in range(1 << 16)], np.uint16)
+        every = sorted(set().union(*letters))
+        self.codes[[ord(letter) for letter in every]] = np.arange(len(every)) + GAP + 1
+        #: The code of each letter in each language.
+        self.own = np.zeros((len(texts), len(every) + GAP + 1), np.uint8)
+        self.own[:, GAP] = GAP
+        for own, counts in zip(self.own, letters):
+            for rank, (letter, _) in enumerate(counts.most_common()):
+                own[self.codes[ord(letter)]] = rank % ALPHABET + GAP + 1
         self.bits = np.log2([len(text) + 2.0 for text in texts])
         tables, self.roots, first = [np.zeros((1, ALPHABET + 2), np.int32)], [], 1
-        for text in texts:
-            moves = suffix_automaton(self._encode(text).tolist())
+        for text, own in zip(texts, self.own):
+            moves = suffix_automaton(own[self._encode(text)].tolist())
             table = np.zeros((len(moves), ALPHABET + 2), np.int32)
             for state, targets in enumerate(moves):
                 for code, target in targets.items():
@@ -109,7 +115,7 @@ class CrossParser:
     def _parse(self, blocks: list[np.ndarray]) -> np.ndarray:
         """Phrases of each block; the longest blocks come first."""
         width, lengths = len(blocks[0]), np.array([len(b) for b in blocks])
-        codes = np.zeros((width, len(blocks)), np.uint8)
+        codes = np.zeros((width, len(blocks)), np.uint16)
         for i, block in enumerate(blocks):
             codes[:len(block), i] = block
         roots = np.array(self.roots, np.int32)[:, None]
@@ -117,7 +123,7 @@ class CrossParser:
         found = np.ones(states.shape, np.int64)
         for at in range(width):
             active = int(np.searchsorted(-lengths, -at))  # blocks longer than this position
-            code = codes[at, :active]
+            code = self.own[:, codes[at, :active]]
             after = self.moves[states[:, :active], code]
             ended = after == 0
             found[:, :active] += ended
@@ -147,14 +153,20 @@ def _parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
 def sample_references(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> tuple[tuple[str, str], ...]:
     """A bounded sample of text for each language, the same for the same rows.
     Texts are dealt to ``SAMPLE_TEXTS`` buckets by hash, and the smallest hash
-    of each is taken, so no language's texts are ever gathered."""
+    of each is taken, so no language's texts are ever gathered. Each gives an equal
+    share of ``SAMPLE_CHARACTERS``, from a place that the hash picks."""
     hashed = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
     chosen = hashed.groupBy("lang", F.pmod("hash", F.lit(SAMPLE_TEXTS)).alias("bucket")).agg(F.min("hash").alias("hash"))
-    hashes = [row.hash for row in chosen.collect()]
-    each = SAMPLE_CHARACTERS // 10
+    taken = [(row.lang, row.hash) for row in chosen.collect()]
+    shares = {lang: SAMPLE_CHARACTERS // n for lang, n in Counter(lang for lang, _ in taken).items()}
+    if not taken:
+        return ()
+    share = F.element_at(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)), F.col("lang"))
+    start = F.pmod(F.shiftright("hash", 8), F.greatest(F.length("text") - share, F.lit(0)) + 1) + 1
     texts: dict[str, list[str]] = {}
-    for row in (hashed.where(F.col("hash").isin(hashes)).select("lang", "hash", F.left("text", F.lit(each)).alias("text"))
+    for row in (hashed.where(F.col("hash").isin([h for _, h in taken]))
+                .select("lang", "hash", F.substring("text", start, share).alias("text"))
                 .distinct().orderBy("lang", "hash").collect()):
         texts.setdefault(row.lang, []).append(row.text)
     return tuple((lang, "\n".join(parts)[:SAMPLE_CHARACTERS]) for lang, parts in sorted(texts.items()))
