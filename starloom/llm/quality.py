@@ -7,6 +7,7 @@ their ratios, compiled into one projection. No Python runs on the executors.
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,14 @@ from starloom.llm.text import read_documents
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of the languages kept. A text in any of them has some.
-STOP_WORDS = ("the", "of", "and", "to", "in", "is", "that", "for", "with",
-              "le", "la", "les", "de", "des", "et", "un", "une", "que", "dans",
-              "der", "die", "das", "und", "von", "zu", "mit", "ist", "ein",
-              "el", "los", "las", "del", "y", "en", "por", "con", "para", "una")
+#: Frequent function words of the languages kept. A text in any of them has some,
+#: one in another language may have none and fail: give the words of all wanted ones.
+STOP_WORDS = {
+    "en": ("the", "of", "and", "to", "in", "is", "that", "for", "with"),
+    "fr": ("le", "la", "les", "de", "des", "et", "un", "une", "que", "dans"),
+    "de": ("der", "die", "das", "und", "von", "zu", "mit", "ist", "ein"),
+    "es": ("el", "los", "las", "del", "y", "en", "por", "con", "para", "una"),
+}
 
 #: Rule name, measure, over which other measure it is taken, least and greatest
 #: ratio allowed. A text whose divisor is 0 has ratio 0.
@@ -64,7 +68,7 @@ def _covered(positions: str) -> Column:
     return F.aggregate(F.transform(positions, new_words), F.lit(0), lambda total, n: total + n)
 
 
-def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def measure(docs: DataFrame, text_col: str = "text", stop_words: Mapping[str, Sequence[str]] = STOP_WORDS) -> DataFrame:
     """``row`` (all columns of ``docs``, so none can clash) and ``measures``, a
     struct of long counts: n_words, word_chars, n_symbols, n_marks (``!`` and
     the symbols), n_stop_words, n_lines (with a word), n_dup_lines (equal to an
@@ -82,7 +86,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"))
     repeats = (split.withColumn("windows", _repeated_windows("words"))
                .withColumn("positions", _positions_of_repeats("windows")))
-    stop = F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS))
+    stop = F.filter("words", lambda word: F.lower(word).isin(*sorted({w for words in stop_words.values() for w in words})))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(_without("text", WHITE_SPACE)),
@@ -116,10 +120,11 @@ def broken_rules(measures: str = "measures", rules=RULES) -> Column:
     return F.array_compact(F.array(*(broken(*rule) for rule in rules)))
 
 
-def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, text_col: str = "text", stop_words: Mapping[str, Sequence[str]] = STOP_WORDS) -> DataFrame:
     """The rows of ``docs`` that pass the base rules and the threshold table,
-    with all their columns. NULL and empty texts are too short and go."""
-    return measure(docs, text_col).where(~base_failed() & (F.size(broken_rules()) == 0)).select("row.*")
+    with all their columns. NULL and empty texts are too short and go, and so do
+    texts in languages that ``stop_words`` (words by language) does not cover."""
+    return measure(docs, text_col, stop_words).where(~base_failed() & (F.size(broken_rules()) == 0)).select("row.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
