@@ -105,11 +105,25 @@ class Vocabulary:
         return at, classes
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The count from which on there are at most ``FREQUENT`` tokens, to about 5%. Read off a
+    histogram of a few hundred bars, so that only those tokens go to the driver."""
+    bar = F.floor(F.log2("count") * 16)
+    bars = counts.groupBy(bar.alias("bar")).agg(F.count("*").alias("tokens"), F.min("count").alias("least"))
+    least, taken = 1 << 62, 0
+    for _, tokens, count in sorted(bars.collect(), reverse=True):
+        taken += tokens
+        if taken > FREQUENT:
+            break
+        least = count
+    return least
+
+
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """What tasks need to know of ``counts``; its size is bounded."""
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(r.token), r["count"]) for r in
-                counts.orderBy(F.col("token") != F.lit(END), F.desc("count"), "token").limit(FREQUENT).collect()]
+    above = counts.where((F.col("count") >= _least_count(counts)) | (F.col("token") == F.lit(END))).collect()
+    frequent = sorted(((bytes(r.token), r["count"]) for r in above), key=lambda t: (t[0] != END, -t[1], t[0]))
     own = [token for token, _ in frequent[:TOKEN_CLASSES]]
     endings = stage(counts.where(~F.col("token").isin(own)).groupBy(F.substring("token", -ENDING, ENDING).alias("ending"))
                     .agg(F.sum("count").alias("count"), F.count("*").alias("size")), "endings")
