@@ -347,10 +347,12 @@ class Warehouse:
         return seen.get
 
     def apply_landed(self, batch_id: str, batch_rows: int, with_fact: bool = True,
-                     after: Callable[[str], None] = lambda step: None, high: dt.datetime | None = None) -> dict[str, int]:
+                     after: Callable[[str], None] = lambda step: None, high: dt.datetime | None = None,
+                     merge_every: int = 1) -> dict[str, int]:
         """Silver, the four dimensions and the fact from one landed bronze
         batch. Every step can be repeated without changing its result; ``after``
-        is called with the name of each."""
+        is called with the name of each. Fact rows are merged for good once
+        ``merge_every`` batches wait; until then readers merge them."""
         self.create_schemas()
         silver = self._write_silver(read_bronze_batch(self.spark, self.bronze_path, batch_id))
         after("silver")
@@ -358,13 +360,15 @@ class Warehouse:
         after("dimensions")
         if with_fact:
             self.add_fact_rows(silver, batch_id, high)
-            self.merge_added()
+            if len(self._added()) >= merge_every:
+                self.merge_added()
         after("fact")
         return new_members
 
     def _write_silver(self, bronze: DataFrame) -> DataFrame:
-        """Silver of one or several bronze batches, as one published version."""
-        version = self.silver.write(build_silver(bronze, keep=["batch_id"]), partition_by=["batch_id"])
+        """Silver of one or several bronze batches, as one published version. Bronze lies
+        by batch already, so no row moves to another task."""
+        version = self.silver.write(build_silver(bronze, keep=["batch_id"]), partition_by=["batch_id"], balance=False)
         self.silver.publish(version, register=not self._in_run)
         return self.silver.read_written(version)
 
@@ -539,7 +543,7 @@ class Warehouse:
         seen = Observation(f"refresh_{uuid.uuid4().hex}")
         rows = build_silver(read_bronze(self.spark, self.bronze_path), keep=["batch_id"]).observe(
             seen, F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("updated_at")).alias("max_updated"))
-        silver_version = self.silver.write(rows, partition_by=["batch_id"])
+        silver_version = self.silver.write(rows, partition_by=["batch_id"], balance=False)
         silver = self.silver.read_written(silver_version)
 
         def one(spec: DimensionSpec):

@@ -62,11 +62,13 @@ def land_bronze(df: DataFrame, path: str, batch_id: str, batch_column: str = "ba
     """Store extracted rows unchanged under their batch id.
 
     The bronze folder is partitioned by batch id and written with dynamic
-    partition overwrite, so a rerun replaces only its own batch. Returns the
-    frame that was written, with the batch id column.
+    partition overwrite, so a rerun replaces only its own batch. Rows are written
+    where they are read: all go to one folder, so a shuffle would only add traffic
+    and mix rows that compress well together. Returns the frame that was written,
+    with the batch id column.
     """
     out = df.withColumn(batch_column, F.lit(batch_id))
-    (out.hint("rebalance").write.mode("overwrite")
+    (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_column)
         .parquet(path))
