@@ -10,6 +10,10 @@ from starloom.plans import sql
 from starloom.sources.files import read_table
 
 
+#: Into how many parts rows without a name to look up are dealt.
+SPREAD = 10_000
+
+
 def _only_id(rows: DataFrame, label: Column, key: str, out: str) -> DataFrame:
     """``_label`` and the one ID that occurs with it; labels with several IDs
     are left out."""
@@ -24,7 +28,7 @@ def repair_keys(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
     An ID is restored only when the name stands for exactly one. The lists of
     names are small beside the sales; should they be too large to broadcast,
-    adaptive execution splits the rows that need no repair."""
+    the rows that need no repair are spread over all tasks, apart from the others."""
     model = F.col("Model_ID")
     listed = catalog.select(model.alias("_listed")).distinct()
     out = sales.join(listed, model == F.col("_listed"), "left")
@@ -35,7 +39,9 @@ def repair_keys(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     ]
     for name, key, needed, label, known in repairs:
         ids = _only_id(known, label, key, f"_{name}").withColumnRenamed("_label", f"_{name}_label")
-        out = out.join(ids, F.when(needed, label) == F.col(f"_{name}_label"), "left")
+        # Labels are in upper case, so the text of a row with nothing to look up matches none.
+        wanted = F.coalesce(F.when(needed, label), F.concat(F.lit("none"), F.pmod(F.xxhash64("Sale_ID", "updated_at"), F.lit(SPREAD))))
+        out = out.join(ids, wanted == F.col(f"_{name}_label"), "left")
     changed = F.array_compact(F.array(*[F.when(F.col(f"_{name}").isNotNull(), name) for name, *_ in repairs]))
     return out.select("Sale_ID", "updated_at",
                       *[F.coalesce(f"_{name}", key).alias(key) for name, key, *_ in repairs],
