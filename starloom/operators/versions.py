@@ -1,9 +1,10 @@
 """Row identity and versioning of extracted sales.
 
 A sale (``Sale_ID``) can arrive several times: as an exact copy of an earlier
-row, or as a restated version with a later ``updated_at``. Every operator
-here aggregates with partial (map-side) aggregation, so a single hot key
-never lands whole in one task before it has been reduced.
+row, or as a restated version with a later ``updated_at``. Whole rows hardly
+shrink before they meet the others of their key, so they are shuffled first and
+reduced after: a task then holds one shuffle partition, whatever the size of the
+files. Summaries of few columns are reduced on both sides of the shuffle.
 """
 
 from __future__ import annotations
@@ -19,19 +20,18 @@ def dedupe_exact(df: DataFrame) -> DataFrame:
 
     Versions that differ in any column are all kept.
     """
-    return df.distinct()
+    return df.repartition(*df.columns).distinct()
 
 
 def latest_versions(df: DataFrame, key: str = "Sale_ID", order: str = "updated_at") -> DataFrame:
     """One row per ``key``: its row with the greatest ``order`` value.
 
     Arrival order is irrelevant. Rows that share ``key`` and ``order`` must be
-    identical, so there is nothing to break a tie on. The aggregate keeps a
-    single running row per key on each map task, which makes a key with
-    millions of versions as cheap as any other.
+    identical, so there is nothing to break a tie on. The versions of a key meet
+    in one task, which sorts them, on disk if they are many, and keeps one row.
     """
     others = [c for c in df.columns if c != key]
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
+    latest = df.repartition(key).groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
     return latest.select(key, "_latest.*").select(*df.columns)
 
 
