@@ -283,6 +283,7 @@ def master_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     names = _sales(spark, data_dir).select("updated_at", F.expr(
         "stack(2, 'branch', Branch_ID, BranchName, 'dealer', Dealer_ID, DealerName) AS (entity, natural_key, name)"))
     latest = (names.where(F.col("natural_key").isNotNull() & F.col("name").isNotNull())
+              .groupBy("entity", "natural_key", "name").agg(F.max("updated_at").alias("updated_at"))  # few names
               .groupBy("entity", "natural_key")
               .agg(F.max(F.struct("updated_at", "name")).alias("_l"))
               .select("entity", "natural_key", normalize_name("_l.name").alias("sales_name")))
