@@ -108,6 +108,7 @@ def scd1_changes_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     names = sales.select("batch_month", "updated_at", F.expr(
         "stack(2, 'branch', Branch_ID, BranchName, 'dealer', Dealer_ID, DealerName) AS (dimension, id, name)"))
     incoming = (names.where(F.col("id").isNotNull())
+                .groupBy("dimension", "id", "batch_month", "name").agg(F.max("updated_at").alias("updated_at"))  # few names
                 .groupBy("dimension", "id", "batch_month")
                 .agg(F.max(F.struct("updated_at", "name")).alias("_latest"))
                 .select("dimension", "id", "batch_month", F.col("_latest.name").alias("name")))

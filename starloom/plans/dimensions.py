@@ -56,14 +56,15 @@ def incoming_members(spec: DimensionSpec, silver: DataFrame, order: str = "updat
     """One row per non-NULL natural key of the batch with its latest attributes,
     and if ``dated`` with their time, ``AS_OF``.
 
-    ``max(struct(updated_at, attributes))`` is a partial aggregate, so the
-    hot dealer's rows are reduced on every map task before the shuffle.
+    Rows are reduced to the latest time of each attribute tuple first. There are few
+    of those, and hashing finds them without sorting the batch.
     """
     rows = silver.where(F.col(spec.source_key).isNotNull())
     if not spec.attributes:
         return rows.select(F.col(spec.source_key).alias(spec.key_column)).distinct()
-    latest = rows.groupBy(spec.source_key).agg(
-        F.max(F.struct(F.col(order).alias(AS_OF), *[F.col(a) for a in spec.attributes])).alias("_latest"))
+    named = rows.groupBy(spec.source_key, *spec.attributes).agg(F.max(order).alias(AS_OF))
+    latest = named.groupBy(spec.source_key).agg(
+        F.max(F.struct(AS_OF, *[F.col(a) for a in spec.attributes])).alias("_latest"))
     return latest.select(F.col(spec.source_key).alias(spec.key_column),
                          *[F.col("_latest." + a).alias(a) for a in (*spec.attributes, *[AS_OF] * dated)])
 
