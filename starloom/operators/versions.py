@@ -23,16 +23,20 @@ def dedupe_exact(df: DataFrame) -> DataFrame:
     return df.repartition(*df.columns).distinct()
 
 
-def latest_versions(df: DataFrame, key: str = "Sale_ID", order: str = "updated_at") -> DataFrame:
+def latest_versions(df: DataFrame, key: str = "Sale_ID", order: str = "updated_at",
+                    within: str | None = None) -> DataFrame:
     """One row per ``key``: its row with the greatest ``order`` value.
 
     Arrival order is irrelevant. Rows that share ``key`` and ``order`` must be
     identical, so there is nothing to break a tie on. The versions of a key meet
     in one task, which sorts them, on disk if they are many, and keeps one row.
+    ``within`` names a column that follows from ``key``, such as a range of it: each
+    of its values then ends up in one task, ready to be written as one partition.
     """
-    others = [c for c in df.columns if c != key]
-    latest = df.repartition(key).groupBy(key).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
-    return latest.select(key, "_latest.*").select(*df.columns)
+    keys = [within, key] if within else [key]
+    others = [c for c in df.columns if c not in keys]
+    latest = df.repartition(keys[0]).groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*df.columns)
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str] | None = None,

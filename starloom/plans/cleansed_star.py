@@ -27,7 +27,7 @@ from starloom.operators.versions import latest_versions
 from starloom.plans import sql
 from starloom.plans.dimensions import DIM_BRANCH, DIM_DEALER, DIM_MODEL
 from starloom.plans.incremental import extract_incremental, updated_range, year_end_schedule
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import MERGE_EVERY, Warehouse
 from starloom.schema import SALE_COLUMNS, SALE_SCHEMA
 from starloom.sources import storage
 from starloom.sources.files import read_table
@@ -76,35 +76,54 @@ class CleansedStar:
 
     def load_batch(self, sales: DataFrame, batch_id: str) -> None:
         """Merge a batch of raw sales. Every step can be repeated."""
+        if self.take(sales, batch_id):
+            self.merge([batch_id])
+
+    def take(self, sales: DataFrame, batch_id: str) -> bool:
+        """Check a batch and bring its members into the dimensions. Returns whether it
+        has rows; they wait to be merged."""
         rows = self.check(sales, batch_id)
-        if not rows:
-            return
-        # Names are taken from all rows: an ID's latest row need not be the latest of its sale.
-        members = standardize_categories(sales, self.aliases).withColumns(
-            {c: normalize_name(c) for c in ("BranchName", "DealerName")})
-        self.gold.refresh_dimensions(members, batch_rows=rows)
+        if rows:
+            # Names are taken from all rows: an ID's latest row need not be the latest of its sale.
+            members = standardize_categories(sales, self.aliases).withColumns(
+                {c: normalize_name(c) for c in ("BranchName", "DealerName")})
+            self.gold.refresh_dimensions(members, batch_rows=rows)
+        return rows > 0
+
+    def keyed_versions(self, batch_ids: Sequence[str]) -> DataFrame:
+        """The checked versions of batches as fact rows. Members keep their keys, so these
+        do not depend on how many batches the dimensions have taken since."""
         revenue = parse_whole_number("Revenue")
-        versions = self._checked().where(F.col("batch_id") == batch_id).withColumns({
+        versions = self._checked().where(F.col("batch_id").isin(list(batch_ids))).withColumns({
             "Sale_Date": sale_date("Year", "Month", "Day"), "Revenue": revenue,
             "Revenue_Per_Unit_Sold": revenue_per_unit(revenue, F.col("Units_Sold"))})
         dims = [(self.gold.read_dimension(s), s.key_column, s.source_key, s.surrogate) for s in DIMENSIONS]
-        self.merge(star_join_left(versions, dims).select(*FACT_COLUMNS))
+        return star_join_left(versions, dims).select(*FACT_COLUMNS)
 
-    def merge(self, versions: DataFrame) -> None:
-        """Keep the newest version of each sale, in the partitions of ``versions`` only."""
-        batch = versions.withColumn("id_range", F.floor(F.col("Sale_ID") / self.ids_per_partition))
+    def merge(self, batch_ids: Sequence[str]) -> None:
+        """Keep the newest version of each sale, in the partitions that the batches have
+        sales in only."""
+        rows = self.keyed_versions(batch_ids).withColumn("id_range", F.floor(F.col("Sale_ID") / self.ids_per_partition))
         if self.fact.exists():
             self.fact.finish()
-            batch = stage(batch, "sale-versions")
-            batch = latest_versions(self.fact.touched_by(batch).unionByName(batch))
-        self.fact.replace(batch)
+            rows = stage(rows, "sale-versions")
+            rows = self.fact.touched_by(rows).unionByName(rows)
+        self.fact.replace(latest_versions(rows, within="id_range"), balance=False)
 
     def run(self, sales: DataFrame, batches: Sequence[tuple[str, dt.datetime]]) -> None:
-        """Load batches in order, each from the end of the one before to its ``high``."""
-        low = None
+        """Load batches in order, each from the end of the one before to its ``high``. Since
+        a merge rewrites stored sales, ``MERGE_EVERY`` batches are merged at once, and
+        the others at the end."""
+        low, waiting = None, []
         for batch_id, high in batches:
-            self.load_batch(extract_incremental(sales, "updated_at", low, high), batch_id)
+            if self.take(extract_incremental(sales, "updated_at", low, high), batch_id):
+                waiting.append(batch_id)
+            if len(waiting) == MERGE_EVERY:
+                self.merge(waiting)
+                waiting = []
             low = high
+        if waiting:
+            self.merge(waiting)
 
     def read(self) -> DataFrame:
         """The valid sales with the attributes of their branch, dealer and model."""

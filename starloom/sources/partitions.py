@@ -45,10 +45,11 @@ class PartitionedTable:
         rows = self._scan(self.path)
         return rows if pending is None else replace_by_keys(rows, self._scan(pending), self.partition_by)
 
-    def prepare(self, rows: DataFrame) -> str:
-        """Store ``rows``, whole partitions, apart and record them. Returns where."""
+    def prepare(self, rows: DataFrame, balance: bool = True) -> str:
+        """Store ``rows``, whole partitions, apart and record them. Returns where. Rows
+        that lie by partition already need no ``balance``."""
         apart = f"{self.scratch}/{uuid.uuid4().hex}"
-        rebalanced(rows, self.partition_by).write.partitionBy(*self.partition_by).parquet(apart)
+        (rebalanced(rows, self.partition_by) if balance else rows).write.partitionBy(*self.partition_by).parquet(apart)
         storage.write_text(self.spark, f"{self.path}/{PENDING}", apart)
         return apart
 
@@ -61,9 +62,9 @@ class PartitionedTable:
          .partitionBy(*self.partition_by).parquet(self.path))
         storage.write_text(self.spark, f"{self.path}/{PENDING}", "")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, balance: bool = True) -> None:
         """Replace the partitions that ``rows`` fall in by ``rows``."""
-        apart = self.prepare(rows)
+        apart = self.prepare(rows, balance)
         self.finish()
         storage.remove_scratch(self.spark, apart)
 

@@ -49,3 +49,15 @@ def test_sales_are_restated_invalidated_and_replayed_in_any_order(spark):
     assert sales() == {**second, 2: (230, "NORTH ONE")}
     plan = star.fact.touched_by(star.fact.read().where(F.col("Sale_ID") == 1))._jdf.queryExecution().toString()
     assert "dynamicpruning" in plan
+
+
+def test_a_run_rewrites_the_stored_sales_once_for_all_its_batches(spark, monkeypatch):
+    aliases = spark.createDataFrame([("Arc", "Arc")], "raw_label string, canonical_label string")
+    star = cleansed_star.CleansedStar(spark, storage.new_work_dir(spark, "merge-once"), aliases, ids_per_partition=10)
+    sales = spark.createDataFrame([_sale(1, 1, "100"), _sale(2, 1, "200"), _sale(1, 2, "110"), _sale(25, 3, "5"),
+                                   _sale(2, 3, "n/a")], SALE_SCHEMA)
+    written, replace = [], star.fact.replace
+    monkeypatch.setattr(star.fact, "replace", lambda *args, **kwargs: written.append(replace(*args, **kwargs)))
+    star.run(sales, [(str(month), dt.datetime(2021, month, 15, tzinfo=dt.timezone.utc)) for month in (1, 2, 3)])
+    assert {r.Sale_ID: r.Revenue for r in star.read().collect()} == {1: 110, 25: 5}
+    assert len(written) == 1
