@@ -117,11 +117,11 @@ def star_kpi_by_branch_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.kpis(["BranchName"])
 
 
-def load_at_once(wh: Warehouse, sales: DataFrame, batch_id: str = "all") -> Warehouse:
+def load_at_once(wh: Warehouse, sales: DataFrame, batch_id: str = "all", merge_every: int = 1) -> Warehouse:
     """Sales of any number of months as one batch of a warehouse by month. The fact and the names end as after
     monthly batches, since the latest month of each tuple wins either way."""
     _, high = updated_range(sales)
-    wh.load_batch(sales, batch_id, high)
+    wh.load_batch(sales, batch_id, high, merge_every=merge_every)
     return wh
 
 
@@ -130,7 +130,8 @@ def catch_up_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     and that has then caught up on the rows that landed too late for it."""
     sales = _sales(spark, data_dir)
     _, outcome = replay_schedule(sales, FIRST_RUN, LAST_RUN)
-    wh = load_at_once(_warehouse(spark, "catch-up", period="month"), outcome.where("taken").select(*sales.columns), "scheduled")
+    wh = load_at_once(_warehouse(spark, "catch-up", period="month"), outcome.where("taken").select(*sales.columns), "scheduled",
+                      merge_every=2)  # the late rows follow at once
     wh.catch_up(sales)
     return wh.natural_fact().select("Branch_ID", "Dealer_ID", "Model_ID", "Date_ID", *FACT_MEASURES,
                                     F.startswith("batch_id", F.lit(LATE)).alias("recovered"))

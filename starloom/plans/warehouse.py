@@ -70,6 +70,8 @@ ADDED_SCHEMA = FACT_SCHEMA.partition(", date_bucket")[0]
 ADDED = "_added"
 #: Batches of a run after which their fact rows are merged.
 MERGE_EVERY = 24
+#: Digests of rows that every executor may hold: some 200 MB.
+MOST_DIGESTS = 5_000_000
 SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
 
@@ -388,13 +390,14 @@ class Warehouse:
 
     def load_batch(self, source: DataFrame, batch_id: str, high: dt.datetime,
                    low: dt.datetime | None = None, use_watermark: bool = True, with_fact: bool = True,
-                   stop_after: tuple[str, str] | None = None) -> BatchResult:
+                   stop_after: tuple[str, str] | None = None, merge_every: int = 1) -> BatchResult:
         """Load the rows of ``source`` with ``low < updated_at <= high``.
 
         ``low`` defaults to the stored watermark, or for a batch loaded before
         to where it started then, so that a rerun keeps all its rows. A batch
         with no rows changes no table. ``stop_after=(batch_id, step)`` raises
-        ``LoadStopped`` after that step, to exercise recovery.
+        ``LoadStopped`` after that step, to exercise recovery. ``merge_every`` is that
+        of ``apply_landed``.
         """
         after = self._stopper(batch_id, stop_after)
         self.create_schemas()
@@ -408,7 +411,7 @@ class Warehouse:
         if not landed["rows"]:
             return BatchResult(batch_id, 0, mark)
         after("bronze")
-        new_members = self.apply_landed(batch_id, landed["rows"], with_fact, after, high)
+        new_members = self.apply_landed(batch_id, landed["rows"], with_fact, after, high, merge_every)
         if use_watermark:
             mark = self._advance(batch_id, landed["max_updated"])
         after("watermark")
@@ -515,7 +518,16 @@ class Warehouse:
         rows = source.select(*SALE_COLUMNS)
         if not storage.has_data(self.spark, self.bronze_path):
             return rows
-        return rows.exceptAll(read_bronze(self.spark, self.bronze_path).select(*SALE_COLUMNS))
+        stored = read_bronze(self.spark, self.bronze_path).select(*SALE_COLUMNS)
+        # Digests tell which rows can differ, so that the others are not shuffled. NULLs are
+        # marked, since a digest passes over them.
+        digest = F.xxhash64(*SALE_COLUMNS, *[F.col(c).isNull() for c in SALE_COLUMNS]).alias("_digest")
+        counts = rows.select(digest, F.lit(1).alias("_n")).unionByName(stored.select(digest, F.lit(-1).alias("_n")))
+        lacking = stage(counts.groupBy("_digest").agg(F.sum("_n").alias("_n")).where("_n > 0").select("_digest"), "not-landed")
+        if lacking.count() > MOST_DIGESTS:
+            return rows.exceptAll(stored)
+        some, known = [df.join(F.broadcast(lacking), digest == lacking["_digest"], "left_semi") for df in (rows, stored)]
+        return some.exceptAll(known)
 
     def register_tables(self) -> None:
         """Point the session catalog at the published version of every table."""

@@ -1,11 +1,14 @@
 """Rows that landed too late for the schedule end up where they belong."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import star
 from starloom.plans.dimensions import DIM_BRANCH
 from starloom.plans.warehouse import Warehouse
+from starloom.schema import SALE_SCHEMA
 from starloom.sources import storage
 from starloom.sources.files import read_bronze, read_table
 from tests.helpers import assert_same_rows, duck
@@ -44,3 +47,24 @@ def test_catching_up_again_or_after_a_stop_changes_nothing(spark, sf001, monkeyp
     assert read_bronze(spark, resumed.bronze_path).count() == sales.count()
     now = {r.Branch_Id: r.dim_branch_key for r in resumed.read_dimension(DIM_BRANCH).collect()}
     assert now.items() >= keys.items()
+
+
+def test_only_rows_that_bronze_may_lack_are_compared_in_full(spark):
+    """Made-up sales: copies count, and a NULL in one column is not one in the next."""
+    at = dt.datetime(2021, 1, 5)
+
+    def sale(sale_id, branch="B1", dealer="D1"):
+        return (sale_id, branch, dealer, "Arc-M1", "100", 2, "T1", 5, 1, 2021, "North", "Hale", "Arc", at, at)
+
+    warehouse = Warehouse(spark, storage.new_work_dir(spark, "lacking"))
+    warehouse.land(spark.createDataFrame([sale(1), sale(2), sale(3, None, "X"), sale(9)], SALE_SCHEMA), "first")
+    lacking = warehouse._not_landed(spark.createDataFrame([sale(1), sale(2), sale(2), sale(2), sale(3, "X", None)], SALE_SCHEMA))
+    assert sorted((r.Sale_ID, r.Branch_ID) for r in lacking.collect()) == [(2, "B1"), (2, "B1"), (3, "X")]
+    assert lacking._jdf.queryExecution().executedPlan().toString().count("LeftSemi") >= 2
+
+
+def test_late_rows_are_merged_with_the_scheduled_ones(spark, sf001, monkeypatch):
+    merged, merge = [], Warehouse.merge_fact
+    monkeypatch.setattr(Warehouse, "merge_fact", lambda wh, rows, ids: merged.append(ids) or merge(wh, rows, ids))
+    star.catch_up_late_arrivals(spark, sf001)
+    assert merged == [["scheduled", "late-000001"]]
