@@ -70,8 +70,26 @@ def _encoder(tokenizer_path: str) -> ChunkEncoder:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
-    return ChunkEncoder(lambda texts: [np.array(e.ids, np.uint32).tobytes() for e in
-                                       tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    vocabulary = tokenizer.get_vocab()
+    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each token; a sign stands for a byte
+    n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_each(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_all(texts: list[str]) -> list[bytes]:
+        """Chunks are encoded as one text, which saves most of the cost of a call, and
+        its ids cut where the bytes of a chunk end."""
+        if len(texts) > 1:
+            ids = encode_each(["".join(texts)])[0]
+            ends = np.cumsum([len(text.encode()) for text in texts])
+            reached = np.cumsum(n_bytes[ids])
+            cuts = np.searchsorted(reached, ends)
+            if reached[-1] == ends[-1] and (reached[cuts] == ends).all():
+                return [part.tobytes() for part in np.split(ids, cuts[:-1] + 1)]
+        return [ids.tobytes() for ids in encode_each(texts)]
+
+    return ChunkEncoder(encode_all)
 
 
 def _write(tokenizer_path: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
