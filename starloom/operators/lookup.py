@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def bounded_broadcast(side: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(side: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, n_rows: int | None = None) -> DataFrame:
     """Mark ``side`` for broadcast if it has at most ``row_limit`` rows.
 
-    The count is one cheap action over a small table; a side that turns out
-    larger is joined by the normal shuffle path instead.
+    Unless ``n_rows`` is known, the count is one cheap action over a small table; a
+    side that turns out larger is joined by the normal shuffle path instead.
     """
-    if side.limit(row_limit + 1).count() <= row_limit:
+    if (side.limit(row_limit + 1).count() if n_rows is None else n_rows) <= row_limit:
         return F.broadcast(side)
     return side
 

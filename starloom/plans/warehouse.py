@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import safe_ratio, utc_date
 from starloom.operators.keys import ROWS_PER_RANGE
-from starloom.operators.lookup import star_join_left
+from starloom.operators.lookup import bounded_broadcast, star_join_left
 from starloom.operators.staging import stage
 from starloom.plans.dimensions import DIM_DATE, STAR_DIMENSIONS, DimensionSpec, incoming_members, refresh_dimension
 from starloom.plans.incremental import WatermarkStore, batch_low, extract_incremental, from_micros
@@ -72,6 +72,8 @@ ADDED = "_added"
 MERGE_EVERY = 24
 #: Digests of rows that every executor may hold: some 200 MB.
 MOST_DIGESTS = 5_000_000
+#: Members, each an ID or a name and a key, that every executor may hold to join them: some 100 MB.
+MOST_MEMBERS = 1_000_000
 SOURCE_NAME = "sale_records"
 STEPS = ("bronze", "silver", "dimensions", "fact", "watermark")
 
@@ -165,6 +167,15 @@ class Warehouse:
         stored = self.dimension_table(spec).read()
         return None if stored is None else stored.select(*spec.columns)
 
+    def members(self, spec: DimensionSpec, details: DataFrame | None = None) -> DataFrame:
+        """A published dimension to join fact rows to, with ``details`` by its natural key.
+        Its greatest key is the number of its members; unless they are very many, they go to
+        the rows, which then stay where they are."""
+        dim = self.read_dimension(spec)
+        if details is not None:
+            dim = dim.join(details, spec.key_column, "left")
+        return bounded_broadcast(dim, MOST_MEMBERS, int(self.dimension_table(spec).published().meta["max_key"]))
+
     def read_fact(self) -> DataFrame | None:
         rows = self._fact_rows()
         return None if rows is None else rows.select(*FACT_COLUMNS)
@@ -264,10 +275,7 @@ class Warehouse:
 
     def keyed_rows(self, silver: DataFrame, high: dt.datetime | None = None) -> DataFrame:
         """Silver rows with their natural keys swapped for the published surrogate keys."""
-        dims = []
-        for spec in STAR_DIMENSIONS:
-            dim = self.read_dimension(spec)
-            dims.append((dim, spec.key_column, spec.source_key, spec.surrogate))
+        dims = [(self.members(spec), spec.key_column, spec.source_key, spec.surrogate) for spec in STAR_DIMENSIONS]
         return star_join_left(silver, dims).select(*FACT_COLUMNS, *self._origin(high))
 
     def _origin(self, high: dt.datetime | None = None) -> list[Column]:
@@ -566,7 +574,8 @@ class Warehouse:
 
         with ThreadPoolExecutor(max_workers=len(self.dimensions)) as pool:
             written = list(pool.map(one, self.dimensions))
-        dims = [(t.read_written(v), s.key_column, s.source_key, s.surrogate) for s, t, v, _ in written]
+        dims = [(bounded_broadcast(t.read_written(v), MOST_MEMBERS, k), s.key_column, s.source_key, s.surrogate)
+                for s, t, v, k in written]
         # All versions stay, each from its own day unless a period is set, so that later batches win.
         origin = self._origin() if self.period else [utc_date("updated_at").alias("period"), F.col("batch_id")]
         fact = star_join_left(silver, dims).select(*FACT_COLUMNS, *origin)
@@ -591,7 +600,7 @@ class Warehouse:
         row and its batch."""
         out = self._fact_rows()
         for spec in STAR_DIMENSIONS:
-            ids = self.read_dimension(spec).select(spec.surrogate, F.col(spec.key_column).alias(spec.source_key))
+            ids = self.members(spec).select(spec.surrogate, F.col(spec.key_column).alias(spec.source_key))
             out = out.join(ids, spec.surrogate, "left")
         return out.select(*[spec.source_key for spec in STAR_DIMENSIONS], *FACT_MEASURES, "period", "batch_id")
 
@@ -604,8 +613,7 @@ class Warehouse:
         for spec in STAR_DIMENSIONS:
             wanted = [c for c in by if c in (spec.key_column, *spec.attributes)]
             if wanted:
-                dim = self.read_dimension(spec).select(spec.surrogate, *wanted)
-                out = out.join(dim, spec.surrogate, "left")
+                out = out.join(self.members(spec).select(spec.surrogate, *wanted), spec.surrogate, "left")
         agg = out.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"),
                                    F.sum("Revenue").alias("total_revenue"),
                                    F.sum("Units_Sold").alias("total_units"))
