@@ -145,11 +145,11 @@ def kpi_by_branch_month_star(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = load_at_once(_warehouse(spark, "branch-month", period="month"), sales)
     months = (sales.where("Date_ID IS NOT NULL AND Year IS NOT NULL AND Month IS NOT NULL").groupBy(F.col("Date_ID").alias("Date_Id"))
               .agg(F.min(F.struct("Year", "Month")).alias("month")).select("Date_Id", "month.*"))
-    dates = wh.read_dimension(DIM_DATE).join(months, "Date_Id", "left").drop("Date_Id")
-    branches = wh.read_dimension(DIM_BRANCH).select("dim_branch_key", "BranchName")
+    dates = wh.members(DIM_DATE, months).drop("Date_Id")
+    branches = wh.members(DIM_BRANCH).select("dim_branch_key", "BranchName")
     sums = [F.sum(c).alias(c) for c in ("Revenue", "Units_Sold")]
-    return (wh.read_fact().groupBy("dim_branch_key", "dim_date_key").agg(*sums)  # few rows are left to join
-            .join(branches, "dim_branch_key", "left").join(dates, "dim_date_key", "left")
+    return (wh.read_fact().join(dates, "dim_date_key", "left").groupBy("dim_branch_key", "Year", "Month").agg(*sums)
+            .join(branches, "dim_branch_key", "left")
             .groupBy("BranchName", "Year", "Month").agg(*sums)
             .select("BranchName", "Year", "Month", F.col("Revenue").alias("total_revenue"), F.col("Units_Sold").alias("total_units"),
                     safe_ratio("Revenue", "Units_Sold").alias("revenue_per_unit")))

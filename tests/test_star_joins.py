@@ -25,3 +25,8 @@ def test_fact_rows_are_not_shuffled_to_find_their_members(spark, sf001, no_small
     wh.full_refresh(read_table(spark, sf001, "sale_records"), full_refresh=True)
     for rows in (wh.keyed_rows(wh.silver.read()), wh.natural_fact(), wh.kpis(["BranchName"])):
         assert "BroadcastHashJoin" in _plan(rows) and "SortMergeJoin" not in _plan(rows)
+
+
+def test_fact_rows_are_not_shuffled_to_find_their_month_and_branch(spark, sf001, no_small_tables):
+    plan = _plan(star.kpi_by_branch_month_star(spark, sf001))
+    assert plan.count("SortMergeJoin") == 1  # of date IDs with their months
