@@ -9,11 +9,15 @@ files. Summaries of few columns are reduced on both sides of the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Whole rows that one task sorts when their number is known: some 100 MB.
+ROWS_PER_TASK = 250_000
+
 
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """One row per distinct row over all columns, NULL equal to NULL.
@@ -24,7 +28,7 @@ def dedupe_exact(df: DataFrame) -> DataFrame:
 
 
 def latest_versions(df: DataFrame, key: str = "Sale_ID", order: str = "updated_at",
-                    within: str | None = None) -> DataFrame:
+                    within: str | None = None, n_rows: int = 0) -> DataFrame:
     """One row per ``key``: its row with the greatest ``order`` value.
 
     Arrival order is irrelevant. Rows that share ``key`` and ``order`` must be
@@ -32,10 +36,13 @@ def latest_versions(df: DataFrame, key: str = "Sale_ID", order: str = "updated_a
     in one task, which sorts them, on disk if they are many, and keeps one row.
     ``within`` names a column that follows from ``key``, such as a range of it: each
     of its values then ends up in one task, ready to be written as one partition.
+    With ``n_rows``, the number of rows, more rows make more tasks, not larger ones.
     """
     keys = [within, key] if within else [key]
     others = [c for c in df.columns if c not in keys]
-    latest = df.repartition(keys[0]).groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
+    n_tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    dealt = [n_tasks] if n_tasks > df.sparkSession.sparkContext.defaultParallelism else []
+    latest = df.repartition(*dealt, keys[0]).groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(order)).alias("_latest"))
     return latest.select(*keys, "_latest.*").select(*df.columns)
 
 

@@ -66,7 +66,7 @@ def cleanse_silver(sales: DataFrame, aliases: DataFrame) -> tuple[DataFrame, Dat
     was valid. Valid rows are typed, their names normalized, their category
     standardized, and the date and revenue per unit derived.
     """
-    current = latest_versions(sales)
+    current = latest_versions(sales, n_rows=sales.count())
     # Both outputs come from one validated pass, written once.
     annotated = stage(validate_rows(current, sales_row_checks()), "validated")
     valid, rejected = split_valid(annotated)
