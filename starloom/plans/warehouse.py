@@ -434,8 +434,9 @@ class Warehouse:
 
     def land_together(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]],
                       low: dt.datetime | None) -> dict[str, dict]:
-        """Land several batches in bronze by one job. Each takes the rows above the end
-        of the one before it. Returns ``rows`` and ``max_updated`` of those with any."""
+        """Land several batches, at most ``MERGE_EVERY``, in bronze by one job. Each takes the
+        rows above the end of the one before it. Returns ``rows`` and ``max_updated`` of
+        those with any."""
         rows = extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, batches[-1][1])
         batch = F.coalesce(*[F.when(F.col("updated_at") <= F.lit(high), F.lit(batch_id)) for batch_id, high in batches])
         (rebalanced(rows.withColumn("batch_id", batch), ["batch_id"]).write.mode("overwrite")
@@ -452,13 +453,13 @@ class Warehouse:
         """Load batches in order, each bounded above by its ``high`` instant.
         Batches that the watermark log has are done and are passed over.
 
-        Bronze and silver of all waiting batches come from one job each, keyed by
-        batch. Then each batch in turn refreshes the dimensions, adds its fact rows and
-        moves the watermark; its rows are written while the next one's members are
-        added, which changes no key that they use. Readers merge added rows; every
-        ``MERGE_EVERY`` batches, and at the end, they are merged for good. After a failure the watermark stands at the last batch
-        before it. The session catalog is re-pointed once at the end, also when the
-        run stops early."""
+        Bronze and silver of up to ``MERGE_EVERY`` waiting batches come from one job each,
+        keyed by batch, so a restart repeats no more than those. Then each batch in turn
+        refreshes the dimensions, adds its fact rows and moves the watermark; its rows are
+        written while the next one's members are added, which changes no key that they use.
+        Readers merge added rows until they are merged for good, before the next batches
+        are landed. After a failure the watermark stands at the last batch before it. The
+        session catalog is re-pointed once at the end, also when the run stops early."""
         self._stopper("", stop_after)
         self.create_schemas()
         log = list(self._log())
@@ -469,36 +470,43 @@ class Warehouse:
         try:
             if waiting:
                 self._refuse_first_load()
-                landed = self.land_together(source, waiting, low)
-                silver = self._write_silver(self._bronze_of(waiting)) if landed else None
-                todo = [batch_id for batch_id, _ in waiting if batch_id in landed]
-                silvers = {batch_id: silver.where(F.col("batch_id") == batch_id) for batch_id in todo}
-                with ThreadPoolExecutor(max_workers=1) as ahead:
-                    def refresh(batch_id: str):
-                        return ahead.submit(self.refresh_dimensions, silvers[batch_id], batch_rows=landed[batch_id]["rows"])
-
-                    members = refresh(todo[0]) if todo else None
-                    for batch_id, following in zip(todo, [*todo[1:], None]):
-                        after = self._stopper(batch_id, stop_after)
-                        after("bronze")
-                        after("silver")
-                        new_members = members.result()
-                        after("dimensions")
-                        members = following and refresh(following)  # while the fact takes this batch
-                        if with_fact:
-                            self.add_fact_rows(silvers[batch_id], batch_id, dict(waiting)[batch_id])
-                        after("fact")
-                        low = self._advance(batch_id, landed[batch_id]["max_updated"])
-                        after("watermark")
-                        results[batch_id] = BatchResult(batch_id, landed[batch_id]["rows"], low, new_members)
-                        if len(results) % MERGE_EVERY == 0:
-                            self.merge_added()
-                self.merge_added()
+            for start in range(0, len(waiting), MERGE_EVERY):
+                self._run_together(source, waiting[start:start + MERGE_EVERY], with_fact, stop_after, results)
+            low = max((mark for _, mark in self._log()), default=None)
             return [results.get(batch_id, BatchResult(batch_id, 0, low)) for batch_id, _ in batches]
         finally:
             self._in_run = False
             self.register_tables()
 
+    def _run_together(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]], with_fact: bool,
+                      stop_after: tuple[str, str] | None, results: dict[str, BatchResult]) -> None:
+        """Land some batches of a run at once and load them one by one into ``results``."""
+        landed = self.land_together(source, batches, max((mark for _, mark in self._log()), default=None))
+        if not landed:
+            return
+        silver = self._write_silver(self._bronze_of(batches))
+        todo = [(batch_id, high) for batch_id, high in batches if batch_id in landed]
+        silvers = {batch_id: silver.where(F.col("batch_id") == batch_id) for batch_id, _ in todo}
+        with ThreadPoolExecutor(max_workers=1) as ahead:
+            def refresh(batch_id: str):
+                return ahead.submit(self.refresh_dimensions, silvers[batch_id], batch_rows=landed[batch_id]["rows"])
+
+            members = refresh(todo[0][0])
+            for (batch_id, high), following in zip(todo, [*todo[1:], None]):
+                after = self._stopper(batch_id, stop_after)
+                after("bronze")
+                after("silver")
+                new_members = members.result()
+                after("dimensions")
+                members = following and refresh(following[0])  # while the fact takes this batch
+                if with_fact:
+                    self.add_fact_rows(silvers[batch_id], batch_id, high)
+                after("fact")
+                mark = self._advance(batch_id, landed[batch_id]["max_updated"])
+                after("watermark")
+                results[batch_id] = BatchResult(batch_id, landed[batch_id]["rows"], mark, new_members)
+        self.merge_added()
+
     def catch_up(self, source: DataFrame) -> list[BatchResult]:
         """Load the rows of ``source`` that no batch has taken, as a batch of their own.
 
