@@ -55,7 +55,7 @@ from starloom.sources import storage
 from starloom.sources.files import land_bronze, read_bronze, read_bronze_batch
 from starloom.sources.partitions import PENDING as PENDING_MERGE
 from starloom.sources.partitions import PartitionedTable
-from starloom.sources.tables import SharedPointer, VersionedTable, rebalanced
+from starloom.sources.tables import SharedPointer, VersionedTable
 
 FACT_MEASURES = ["Revenue", "Units_Sold", "Revenue_Per_Unit_Sold"]
 FACT_KEYS = ["dim_branch_key", "dim_dealer_key", "dim_model_key", "dim_date_key"]
@@ -435,11 +435,11 @@ class Warehouse:
     def land_together(self, source: DataFrame, batches: Sequence[tuple[str, dt.datetime]],
                       low: dt.datetime | None) -> dict[str, dict]:
         """Land several batches, at most ``MERGE_EVERY``, in bronze by one job. Each takes the
-        rows above the end of the one before it. Returns ``rows`` and ``max_updated`` of
-        those with any."""
+        rows above the end of the one before it. Rows are written where they are read, a
+        file for each task and batch. Returns ``rows`` and ``max_updated`` of those with any."""
         rows = extract_incremental(source.select(*SALE_COLUMNS), "updated_at", low, batches[-1][1])
         batch = F.coalesce(*[F.when(F.col("updated_at") <= F.lit(high), F.lit(batch_id)) for batch_id, high in batches])
-        (rebalanced(rows.withColumn("batch_id", batch), ["batch_id"]).write.mode("overwrite")
+        (rows.withColumn("batch_id", batch).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.bronze_path))
         landed = self._bronze_of(batches).groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("updated_at")).alias("max_updated"))
