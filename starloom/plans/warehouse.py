@@ -12,8 +12,8 @@ Layout under one root folder::
 
 One batch runs: extract by watermark, land bronze, build silver, refresh
 the four dimensions, merge the fact, and advance the watermark last, so a
-stop at any step is repaired by running the batch again. A run lands all waiting
-batches and builds their silver in one job each, then loads them in order.
+stop at any step is repaired by running the batch again. A run lands up to 24 waiting
+batches and builds their silver in one job each, loads them in order, and goes on.
 
 Names and fact rows keep the time they are from. A tuple of the four fact keys
 keeps the rows of its latest period (a scheduled batch, a month or a year), whatever batch
