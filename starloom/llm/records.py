@@ -21,17 +21,18 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.text import ChunkEncoder, read_documents, tokenizer_file
+from starloom.llm.text import read_documents, tokenizer_file
 from starloom.sources.storage import new_work_dir
 
 END_ID = 0
@@ -64,36 +65,95 @@ def read_record(file) -> np.ndarray:
     return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
+#: Bytes of text that are encoded at once, and words in one call of the tokenizer.
+LOT, CALL = 1 << 24, 256
+
+
+class WordEncoder:
+    """Encodes a column of texts so that each different word goes through the tokenizer
+    once a lot. A space with other signs on both sides must always start a piece of the
+    tokenizer: texts are split there. Texts with other white space next to a space are
+    encoded as a whole."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each token; a sign stands for a byte
+        self._n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def __call__(self, text: str) -> bytes:
+        return next(self.encode_column(pa.array([text]))).tobytes()
+
+    def encode_column(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; NULL counts as empty."""
+        texts = pc.fill_null(texts, "")
+        lots = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // LOT
+        cuts = [0, *(np.flatnonzero(np.diff(lots)) + 1).tolist(), len(texts)]
+        for start, end in pairwise(cuts):
+            yield from self._encode_lot(texts.slice(start, end - start))
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each with a space before it, and how many each has.
+        Words are encoded as one text, which saves most of the cost of a call, and its
+        ids counted up to where the bytes of a word end."""
+        text = " " + pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        ids = self._encode([text])[0]
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        reached = np.cumsum(self._n_bytes[ids])
+        last = np.searchsorted(reached, ends)
+        if reached[-1] == ends[-1] and (reached[last] == ends).all():
+            return ids, np.diff(last, prepend=-1)
+        each = self._encode([f" {word}" for word in words.to_pylist()])
+        return np.concatenate(each), np.array(list(map(len, each)))
+
+    def _encode_lot(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        if not len(texts):
+            return
+        split = pc.split_pattern(texts, " ")
+        chunks = split.flatten()
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        starts = np.concatenate([[0], ends[:-1]])
+        follows = np.ones(len(chunks), bool)  # a space
+        follows[starts] = False
+        coded = chunks.filter(pa.array(follows)).dictionary_encode()
+        words, codes = coded.dictionary, coded.indices.to_numpy()
+        n_bytes = pc.binary_length(words).to_numpy()
+        plain = (n_bytes > 0) & (pc.binary_length(pc.utf8_trim_whitespace(words)).to_numpy() == n_bytes)
+        usable = words.filter(pa.array(plain))
+        found = [self._encode_words(usable.slice(i, CALL)) for i in range(0, len(usable), CALL)]
+        counts = np.zeros(len(words), np.int64)
+        if found:
+            counts[plain] = np.concatenate([n for _, n in found])
+        ids = np.concatenate([np.empty(0, np.uint32), *(i for i, _ in found)])
+        by_word = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
+        encoded = by_word.take(coded.indices).flatten().to_numpy()
+
+        borders = np.append(0, ends - np.arange(1, len(ends) + 1))  # of the texts among the chunks after a space
+        reached = np.append(0, np.cumsum(counts[codes]))[borders].tolist()
+        odd = np.diff(np.append(0, np.cumsum(~plain[codes]))[borders]) > 0
+        firsts = chunks.take(pa.array(starts)).to_pylist()
+        for i, (first, own) in enumerate(zip(firsts, self._encode(firsts))):
+            more = borders[i + 1] > borders[i]
+            if more and (odd[i] or not first or first[-1].isspace()):
+                yield self._encode([texts[i].as_py()])[0]
+            else:
+                yield np.concatenate([own, encoded[reached[i]:reached[i + 1]]])
+
+
 @lru_cache(2)
-def _encoder(tokenizer_path: str) -> ChunkEncoder:
+def _encoder(tokenizer_path: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
-    vocabulary = tokenizer.get_vocab()
-    n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # of each token; a sign stands for a byte
-    n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode_each(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_all(texts: list[str]) -> list[bytes]:
-        """Chunks are encoded as one text, which saves most of the cost of a call, and
-        its ids cut where the bytes of a chunk end."""
-        if len(texts) > 1:
-            ids = encode_each(["".join(texts)])[0]
-            ends = np.cumsum([len(text.encode()) for text in texts])
-            reached = np.cumsum(n_bytes[ids])
-            cuts = np.searchsorted(reached, ends)
-            if reached[-1] == ends[-1] and (reached[cuts] == ends).all():
-                return [part.tobytes() for part in np.split(ids, cuts[:-1] + 1)]
-        return [ids.tobytes() for ids in encode_each(texts)]
-
-    return ChunkEncoder(encode_all)
+    return WordEncoder(tokenizer)
 
 
 def _write(tokenizer_path: str, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encode = _encoder(tokenizer_path)
+    encoder = _encoder(tokenizer_path)
     store, path = fs.FileSystem.from_uri(folder)
     part = TaskContext.get().partitionId()
     name = f"part-{part:05d}-{uuid.uuid4().hex}.records"
@@ -102,8 +162,8 @@ def _write(tokenizer_path: str, folder: str, batches: Iterator[pa.RecordBatch])
     with store.open_output_stream(f"{path}/{name}") as out:
         for batch in batches:
             rows = []
-            for text in batch.column(1):
-                ids = np.append(np.frombuffer(encode(text.as_py() or ""), np.uint32), np.uint32(END_ID))
+            for found in encoder.encode_column(batch.column(1)):
+                ids = np.append(found, np.uint32(END_ID))
                 record = frame(ids)
                 out.write(record)
                 rows.append((part, name, offset, before, len(ids)))
